@@ -41,7 +41,11 @@ def render_literal(arr) -> Column:
 
 
 def windows(text, size: int = 3) -> Column:
-    """Distinct ``size``-character substrings of a text (code points); empty if shorter."""
+    """Distinct ``size``-character substrings of a text (code points); empty if shorter.
+
+    Pass a plain column reference: the text is read once per window, so an
+    expensive expression should be computed in an earlier projection.
+    """
     t = _c(text)
     n = F.length(t) - F.lit(size - 1)
     grams = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(t, i, size))
@@ -83,22 +87,26 @@ def python_windows(text: str, size: int = 3) -> list[str]:
     return out
 
 
-def best_similarity(arr, term: str) -> Column:
+def best_similarity(arr, term: str, threshold_num: int = 3, threshold_den: int = 10) -> Column:
     """Largest trigram similarity of a matching element to ``term``, NULL if none matches.
 
-    An element matches when its trigram set and the term's share at least 3/10
-    of their union (compared as 10*inter >= 3*union, exact) and the union is
-    non-empty.
+    An element matches when ``den * |A and B| >= num * |A or B|`` (exact integer
+    comparison; 3/10 by default) and the union is non-empty. Each element's
+    trigram set is built once: the nested ``transform`` steps only refer to
+    lambda variables, never re-evaluate an outer expression per element.
     """
     term_grams = python_word_trigrams(term)
     term_arr = F.array(*[F.lit(g) for g in term_grams]) if term_grams else F.array().cast("array<string>")
     n_term = F.lit(len(term_grams))
-
-    def score(x: Column) -> Column:
-        g = word_trigrams(x)
-        inter = F.size(F.array_intersect(g, term_arr))
-        union = F.size(g) + n_term - inter
-        return F.when(x.isNotNull() & (union > 0) & (F.lit(10) * inter >= F.lit(3) * union),
-                      inter.cast("double") / union.cast("double"))
-
-    return F.array_max(F.transform(_c(arr), score))
+    grams = F.transform(_c(arr), lambda x: F.when(x.isNotNull(), word_trigrams(x)))
+    stats = F.transform(grams, lambda g: F.when(
+        g.isNotNull(),
+        F.struct(F.size(F.array_intersect(g, term_arr)).alias("i"), F.size(g).alias("n"))))
+
+    def score(s: Column) -> Column:
+        inter = s.getField("i")
+        union = s.getField("n") + n_term - inter
+        ok = s.isNotNull() & (union > 0) & (F.lit(threshold_den) * inter >= F.lit(threshold_num) * union)
+        return F.when(ok, inter.cast("double") / union.cast("double"))
+
+    return F.array_max(F.transform(stats, score))
