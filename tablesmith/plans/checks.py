@@ -224,7 +224,8 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
         path = f"{base}/{table}"
         if table == "persona":
             checked = checked.withColumn("bucket", bucket_of("dni", width))
-            write_table(checked.repartition("status", "bucket"), path, ["status", "bucket"])
+            balanced = checked.hint("rebalance", "status", "bucket").sortWithinPartitions("status", "bucket", "dni")
+            write_table(balanced, path, ["status", "bucket"])
         else:
             write_table(checked, path, ["status"])
         reads.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(table).alias("table_name"),

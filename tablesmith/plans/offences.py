@@ -112,6 +112,19 @@ def late_offences(offences: DataFrame, lag_days: int = 30) -> DataFrame:
                     .withColumn("delay_days", F.floor(elapsed / F.lit(DAY_MICROS)).cast("int")))
 
 
+def offences_per_day(offences: DataFrame, lag_days: int = 30) -> DataFrame:
+    """(fecha, gravedad, offences, late): rows per offence day and severity, split by load delay.
+
+    A row is late when loaded ``lag_days`` or more days after midnight UTC of
+    its day. One partial aggregation; the batch counterpart of the stream counts.
+    """
+    day_start = F.unix_date("fecha").cast("bigint") * F.lit(DAY_MICROS)
+    late = (F.unix_micros("cargado") - day_start) >= F.lit(lag_days * DAY_MICROS)
+    return offences.groupBy("fecha", "gravedad").agg(
+        F.sum(F.when(late, 0).otherwise(1)).cast("bigint").alias("offences"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"))
+
+
 def number_offences(offences: DataFrame) -> DataFrame:
     """Every offence numbered densely from 1 in load-time order."""
     return assign_serial(offences, [F.col("cargado")], out="serial")
@@ -159,6 +172,10 @@ def late_offences_job(spark: SparkSession, tables_dir: str, lag_days: int = 30)
     return late_offences(read_table(spark, tables_dir, "infraccion"), lag_days)
 
 
+def offences_per_day_job(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    return offences_per_day(read_table(spark, tables_dir, "infraccion"), lag_days)
+
+
 def assign_serial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_offences(read_table(spark, tables_dir, "infraccion")).select(
         "patente", "fecha", "gravedad", "cargado", "serial")

@@ -57,18 +57,17 @@ def bucket_value(value: int, width: int) -> int:
 
 
 def write_range_partitioned(df: DataFrame, key: str, width: int, path: str,
-                            bucket_col: str = "bucket", num_partitions: int | None = None) -> str:
+                            bucket_col: str = "bucket") -> str:
     """Write rows into folders ``bucket=key div width``, created as rows need them.
 
-    Rows are range-partitioned on (bucket, key) before the write, so a bucket
-    holding a large share of the rows is split over several tasks instead of
-    landing in one, each task writes few folders, and the rows inside each file
-    are sorted by key so Parquet statistics skip row groups on point lookups.
+    The rows are rebalanced on the bucket column before the write: adaptive
+    execution sizes the partitions from the data and splits a bucket holding a
+    large share of the rows over several tasks, while each ordinary bucket is
+    written by one task as few files. Rows inside each file are sorted by key,
+    so Parquet statistics skip row groups on point lookups.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = df.withColumn(bucket_col, bucket_of(key, width))
-    (bucketed.repartitionByRange(n, bucket_col, key)
+    (bucketed.hint("rebalance", bucket_col)
              .sortWithinPartitions(bucket_col, key)
              .write.mode("overwrite")
              .partitionBy(bucket_col)
