@@ -28,6 +28,20 @@ def _cols(cols) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
 
 
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least as many partitions as the cluster has cores.
+
+    For CPU-heavy per-row work (text windows, similarity, stemming) on an input
+    stored as a few small files: a scan splits by bytes, which can leave all
+    rows in one task. Inputs that already have enough partitions are returned
+    unchanged, so large tables pay no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def assign_serial(df: DataFrame, order_by: Sequence[Column | str], out: str = "serial",
                   start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Number every row densely from ``start`` in ``order_by`` order.

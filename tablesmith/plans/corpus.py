@@ -14,7 +14,7 @@ from tablesmith.functions.draws import ROUNDED, draw_int, uniform
 from tablesmith.functions.text import render_joined, render_literal
 from tablesmith.operators import lexemes, search
 from tablesmith.operators.generators import random_words
-from tablesmith.operators.relational import assign_serial
+from tablesmith.operators.relational import assign_serial, spread_rows
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.series import integer_series
@@ -64,7 +64,12 @@ def array_postings(corpus: DataFrame) -> DataFrame:
     return search.trigram_postings(corpus, "id", render_literal("array_column"))
 
 
-# Jobs over a folder of tables.
+# Jobs over a folder of tables. Corpus tables are spread over the cores first: the
+# per-row text work is CPU-bound, and a small corpus file is otherwise one task.
+
+def _corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spread_rows(read_table(spark, tables_dir, name))
+
 
 def load_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_dictionary(read_table(spark, tables_dir, "word_list"))
@@ -72,57 +77,57 @@ def load_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionary = load_dictionary(read_table(spark, tables_dir, "word_list"))
-    return dictionary_size(dictionary, read_table(spark, tables_dir, "testgin"))
+    return dictionary_size(dictionary, _corpus(spark, tables_dir, "testgin"))
 
 
 def render_array_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rendered(read_table(spark, tables_dir, "testgin"))
+    return rendered(_corpus(spark, tables_dir, "testgin"))
 
 
 def build_trigram_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings of the rendered arrays, clustered by trigram, and read them back."""
     out = out_dir or work_dir(spark, "testgin_postings")
-    postings = array_postings(read_table(spark, tables_dir, "testgin"))
+    postings = array_postings(_corpus(spark, tables_dir, "testgin"))
     write_table(postings.repartitionByRange("trigram").sortWithinPartitions("trigram", "id"), out)
     return spark.read.parquet(out)
 
 
 def substring_search_job(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
-    corpus = read_table(spark, tables_dir, "testgin")
+    corpus = _corpus(spark, tables_dir, "testgin")
     return search.substring_search(corpus, "id", render_literal("array_column"), needle).select("id")
 
 
 def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "response") -> DataFrame:
-    corpus = read_table(spark, tables_dir, "testgin")
+    corpus = _corpus(spark, tables_dir, "testgin")
     return search.regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
 
 def fuzzy_search_any_job(spark: SparkSession, tables_dir: str, term: str = "response",
                          threshold: float = 0.3) -> DataFrame:
-    corpus = read_table(spark, tables_dir, "testgin")
+    corpus = _corpus(spark, tables_dir, "testgin")
     return search.fuzzy_search_any(corpus, "id", "array_column", term, threshold)
 
 
 def fuzzy_regex_search_job(spark: SparkSession, tables_dir: str, term: str = "response",
                            pattern: str = "response", threshold: float = 0.3) -> DataFrame:
-    corpus = read_table(spark, tables_dir, "testgin")
+    corpus = _corpus(spark, tables_dir, "testgin")
     return search.fuzzy_regex_search(corpus, "id", "array_column", render_literal("array_column"), term,
                                      pattern, threshold)
 
 
 def phrase_substring_search(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
-    phrases = read_table(spark, tables_dir, "randomtable")
+    phrases = _corpus(spark, tables_dir, "randomtable")
     return search.substring_search(phrases, "id", "description", needle).select("id")
 
 
 def lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lexemes.lexeme_vectors(read_table(spark, tables_dir, "randomtable"), "id", "description")
+    return lexemes.lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
 
 
 def lexeme_postings_job(spark: SparkSession, tables_dir: str, terms=None, out_dir: str | None = None) -> DataFrame:
     """Write the lexeme postings of the phrases, clustered by lexeme, and read them back."""
     out = out_dir or work_dir(spark, "randomtable_lexemes")
-    postings = lexemes.lexeme_postings(read_table(spark, tables_dir, "randomtable"), "id", "description", terms)
+    postings = lexemes.lexeme_postings(_corpus(spark, tables_dir, "randomtable"), "id", "description", terms)
     write_table(postings.repartitionByRange("lexeme").sortWithinPartitions("lexeme", "id"), out)
     return spark.read.parquet(out)
 
@@ -130,7 +135,7 @@ def lexeme_postings_job(spark: SparkSession, tables_dir: str, terms=None, out_di
 def lexeme_search_job(spark: SparkSession, tables_dir: str, terms=None) -> DataFrame:
     """Phrases holding every lexeme of the terms; by default the terms are the dictionary's
     first two non-stop words, so the query always has something to find."""
-    phrases = read_table(spark, tables_dir, "randomtable")
+    phrases = _corpus(spark, tables_dir, "randomtable")
     if terms is None:
         terms = [r[0] for r in phrases.where(F.col("description").isNotNull())
                  .orderBy("id").select("description").limit(1).collect()]

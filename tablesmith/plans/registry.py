@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,25 +205,26 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
                       width: int = V.BUCKET_WIDTH, strict: bool = False) -> DataFrame:
     """Build, validate and publish the six registry tables; return the validation report.
 
-    Tables are generated in dependency order and pinned with a reliable
-    checkpoint, so validation and the final writes read the same rows without
-    regenerating them. With ``strict`` the job raises before writing anything
+    Tables are generated in dependency order and persisted, so validation and
+    the final writes reuse them; every value is a function of the seed, so a
+    partition lost with an executor is recomputed to the same rows. With ``strict`` the job raises before writing anything
     when any rule is broken. Outputs are replaced on every run: people under
     ``out_dir/persona/bucket=<dni div width>``, the others as plain tables.
     """
-    people = generate_people(spark, as_of, seed, people_lo, people_hi).checkpoint(eager=True)
-    makers_df = makers_table(spark, makers).checkpoint(eager=True)
-    models_df = generate_car_models(makers_df, models, seed).checkpoint(eager=True)
-    plates_df = generate_plates(models_df, as_of, plates, seed, people_lo, people_hi).checkpoint(eager=True)
+    keep = StorageLevel.MEMORY_AND_DISK
+    people = generate_people(spark, as_of, seed, people_lo, people_hi).persist(keep)
+    makers_df = makers_table(spark, makers).persist(keep)
+    models_df = generate_car_models(makers_df, models, seed).persist(keep)
+    plates_df = generate_plates(models_df, as_of, plates, seed, people_lo, people_hi).persist(keep)
     tables = {
         "persona": people,
         "empresas": makers_df,
         "coche": models_df,
         "patentes": plates_df,
-        "infraccion": generate_offences(plates_df, as_of, offences, seed).checkpoint(eager=True),
-        "veraz": generate_credit_listings(people, as_of, listings, seed).checkpoint(eager=True),
+        "infraccion": generate_offences(plates_df, as_of, offences, seed).persist(keep),
+        "veraz": generate_credit_listings(people, as_of, listings, seed).persist(keep),
     }
-    report = registry_report(tables, as_of).checkpoint(eager=True)
+    report = registry_report(tables, as_of).persist(keep)
     if strict:
         broken = report.where(F.col("violations") > 0).select("table_name", "rule").limit(20).collect()
         if broken:
@@ -231,4 +233,7 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
     write_range_partitioned(tables["persona"], "dni", width, f"{base}/persona")
     for name in ("empresas", "coche", "patentes", "infraccion", "veraz"):
         write_table(tables[name], f"{base}/{name}")
+    report.count()
+    for df in tables.values():
+        df.unpersist()
     return report
