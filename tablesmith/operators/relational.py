@@ -21,7 +21,7 @@ from tablesmith.functions.draws import uniform
 from tablesmith.session import checkpoint_root
 
 _PID, _MID, _TIE, _OFF, _U = "_ts_pid", "_ts_mid", "_ts_tie", "_ts_off", "_ts_u"
-TOPK_LIMIT = 200_000
+TOPK_MERGE_ROWS = 2_000_000
 
 
 def _cols(cols) -> list[Column]:
@@ -68,21 +68,25 @@ def assign_serial(df: DataFrame, order_by: Sequence[Column | str], out: str = "s
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[Column | str],
-                stream: str = "sample", topk_limit: int = TOPK_LIMIT) -> DataFrame:
+                stream: str = "sample", merge_limit: int = TOPK_MERGE_ROWS) -> DataFrame:
     """Exactly ``min(n, count)`` rows chosen uniformly without replacement.
 
     Every row gets a seeded draw from its key (which must tell rows apart); the
-    rows with the ``n`` smallest draws are kept. A small ``n`` is a top-k
-    (each partition keeps its best ``n``, then one merge); a large ``n`` keeps
-    rows under a draw threshold a little above ``n/count`` and ranks only
-    those with dense numbering, so no task ever holds more than its share.
+    rows with the ``n`` smallest draws are kept. A top-k sends up to ``n`` rows
+    per input partition to one final task, so it is used only while
+    ``n * partitions`` stays under ``merge_limit``. Otherwise rows are first
+    filtered on a draw threshold a little above ``n / count`` (pinned with a
+    checkpoint, widened in the rare case it keeps too few), and only those
+    candidates are ranked: by a top-k when ``n`` is small, else by dense
+    numbering, so no task ever holds more than its share.
     """
     if n <= 0:
         return df.limit(0)
     key_cols = _cols(key)
+    order = [F.col(_U), *key_cols]
     scored = df.withColumn(_U, uniform(seed, stream, *key_cols))
-    if n <= topk_limit:
-        return scored.orderBy(F.col(_U), *key_cols).limit(n).drop(_U)
+    if n * max(df.rdd.getNumPartitions(), 1) <= merge_limit:
+        return scored.orderBy(*order).limit(n).drop(_U)
     total = df.count()
     if n >= total:
         return df
@@ -92,7 +96,9 @@ def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[Column | str],
         if fraction >= 1.0 or candidates.count() >= n:
             break
         fraction = min(1.0, fraction * 1.5)
-    ranked = assign_serial(candidates, [F.col(_U), *key_cols], out="_ts_rank")
+    if n <= merge_limit:
+        return candidates.orderBy(*order).limit(n).drop(_U)
+    ranked = assign_serial(candidates, order, out="_ts_rank")
     return ranked.where(F.col("_ts_rank") <= n).drop("_ts_rank", _U)
 
 

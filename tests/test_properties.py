@@ -35,11 +35,13 @@ def test_assign_serial_is_dense_and_ordered_with_ties_and_a_hot_key(spark):
 def test_sample_rows_exact_and_stable_on_both_paths(spark):
     df = spark.range(0, 5000).withColumn("k", F.col("id") % 3)
     small = sample_rows(df, 700, 42, ["id"])
-    large = sample_rows(df, 700, 42, ["id"], topk_limit=10)
+    filtered = sample_rows(df, 700, 42, ["id"], merge_limit=1000)
+    ranked = sample_rows(df, 700, 42, ["id"], merge_limit=10)
     a = sorted(r.id for r in small.collect())
-    b = sorted(r.id for r in large.collect())
+    b = sorted(r.id for r in filtered.collect())
+    c = sorted(r.id for r in ranked.collect())
     assert len(a) == 700 and len(set(a)) == 700
-    assert a == b
+    assert a == b == c
     assert a == sorted(r.id for r in sample_rows(df.repartition(7), 700, 42, ["id"]).collect())
     assert sample_rows(df, 10_000, 42, ["id"]).count() == 5000
     assert "TakeOrderedAndProject" in _plan(small)
