@@ -118,3 +118,28 @@ def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], count_col: str
 def number_distinct(df: DataFrame, key: str, out: str = "_ts_k") -> DataFrame:
     """Distinct non-null values of ``key`` numbered densely from 1 in value order."""
     return assign_serial(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], out=out)
+
+
+def semi_join_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key tuple occurs in ``other``; NULL never matches."""
+    return df.join(other.select(*keys), list(keys), "left_semi")
+
+
+def collect_array(df: DataFrame, keys: Sequence[str], col: str, order_by: str | None = None,
+                  out: str | None = None) -> DataFrame:
+    """One row per key with the group's values as an array, in ``order_by`` order (value order
+    by default). Partial arrays are built map-side before the shuffle."""
+    name = out or col
+    if order_by is None or order_by == col:
+        return df.groupBy(*keys).agg(F.array_sort(F.collect_list(col)).alias(name))
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("o"), F.col(col).alias("v"))))
+    return df.groupBy(*keys).agg(pairs.alias("_ts_pairs")).select(
+        *keys, F.col("_ts_pairs.v").alias(name))
+
+
+def collect_text(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",", order_by: str | None = None,
+                 out: str | None = None) -> DataFrame:
+    """One row per key with the group's values joined by ``sep`` in order."""
+    name = out or col
+    arrays = collect_array(df, keys, col, order_by, "_ts_arr")
+    return arrays.select(*keys, F.array_join("_ts_arr", sep).alias(name))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators.relational import assign_serial, sample_rows
+from tablesmith.operators.relational import assign_serial, collect_array, collect_text, sample_rows
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.sinks import partition_lookup, write_range_partitioned
@@ -26,14 +26,13 @@ def plates_by_owner(plates: DataFrame) -> DataFrame:
     ``collect_list`` is partially aggregated map-side; the result row of an
     owner still holds all of that owner's plates, as the output requires.
     """
-    return (plates.where(F.col("dni").isNotNull())
-                  .groupBy("dni").agg(F.array_sort(F.collect_list("patente")).alias("plates"))
-                  .select("dni", "plates", F.size("plates").cast("bigint").alias("plate_count")))
+    owned = collect_array(plates.where(F.col("dni").isNotNull()), ["dni"], "patente", out="plates")
+    return owned.select("dni", "plates", F.size("plates").cast("bigint").alias("plate_count"))
 
 
 def owner_plate_text(plates: DataFrame) -> DataFrame:
     """(dni, plate_list): each owner's plates, sorted, joined by commas."""
-    return plates_by_owner(plates).select("dni", F.array_join("plates", ",").alias("plate_list"))
+    return collect_text(plates.where(F.col("dni").isNotNull()), ["dni"], "patente", ",", out="plate_list")
 
 
 def offences_of_listed_owners(offences: DataFrame, plates: DataFrame, listings: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def append_table(df: DataFrame, path: str, schema: T.StructType) -> str:
+    """Append rows to the table at ``path``, aligned to its schema by name (missing columns NULL)."""
+    align_to_schema(df, schema).write.mode("append").parquet(path)
+    return path
+
+
 def write_batch(df: DataFrame, path: str, batch_col: str, batch: int) -> str:
     """Add one numbered batch to a table partitioned by ``batch_col``.
 

@@ -177,3 +177,31 @@ def test_random_words_count_zero_is_null(spark):
     got = {r.id: r.w for r in G.random_words(ids, "id", F.col("n"), dictionary, 42, out="w").collect()}
     assert got[1] is None and got[3] is None
     assert len(got[2]) == 3 and set(got[2]) <= {"uno", "dos"}
+
+
+def test_conform_schema_reports_misfits(spark):
+    from tablesmith.operators.quality import conform_schema
+    # Raw text rows made up for the test.
+    rows = [("12", "ABC123 ", "x"), ("abc", "AB123CD", "y"), (None, None, "z")]
+    df = spark.createDataFrame(rows, "n string, p string, other string")
+    got = conform_schema(df, [("n", "bigint", None), ("p", "string", 6)]).orderBy("other").collect()
+    assert [(r.n, r.p, r.misfits) for r in got] == [(12, "ABC123", []), (None, None, ["n", "p"]), (None, None, [])]
+
+
+def test_composite_key_and_orphans(spark):
+    from tablesmith.operators.quality import composite_key, orphan_rows
+    df = composite_key(spark.createDataFrame([("DNI", 123455)], "t string, n bigint"), "documento", ["t", "n"],
+                       ["tipo", "num"])
+    assert df.select("documento.tipo", "documento.num").first() == ("DNI", 123455)
+    child = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k bigint")
+    parent = spark.createDataFrame([(1,), (None,)], "k bigint")
+    assert sorted(r.k for r in orphan_rows(child, F.col("k"), parent, F.col("k")).collect()) == [2, 2]
+
+
+def test_collect_in_order(spark):
+    from tablesmith.operators.relational import collect_array, collect_text
+    df = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, "c", 1), (2, "z", 1)], "k int, v string, o int")
+    by_value = {r.k: r.v for r in collect_array(df, ["k"], "v").collect()}
+    by_order = {r.k: r.v for r in collect_text(df, ["k"], "v", "-", order_by="o").collect()}
+    assert by_value == {1: ["a", "b", "c"], 2: ["z"]}
+    assert by_order == {1: "c-b-a", 2: "z"}
