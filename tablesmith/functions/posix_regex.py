@@ -1,0 +1,203 @@
+"""POSIX advanced regular expressions (ARE) rewritten as Java patterns.
+
+Word arrays rendered as text may be searched with patterns written for SQL
+databases that speak the POSIX ARE dialect. This module rewrites such a
+pattern once, on the driver, into an equivalent Java pattern for ``rlike``;
+matching still runs in the JVM. Supported: the ``***=`` (literal) and
+``***:`` prefixes, leading embedded options ``(?bceimnpqstwx)`` (b and e,
+basic and extended syntax, are refused), word-boundary escapes ``\\m \\M \\y \\Y``,
+``\\A \\Z``, class escapes ``\\d \\s \\w`` and their negations, character-entry
+escapes, bracket expressions with ``[:class:]`` names and ``[[:<:]]`` /
+``[[:>:]]``, and the newline-sensitivity rules for ``.``, ``^``, ``$`` and
+negated brackets.
+"""
+
+from __future__ import annotations
+
+WORD = r"[\p{L}\p{Nd}_]"
+NOT_WORD = r"[^\p{L}\p{Nd}_]"
+WORD_START = rf"(?<!{WORD})(?={WORD})"
+WORD_END = rf"(?<={WORD})(?!{WORD})"
+
+# Bracket class names and their Java class bodies.
+CLASSES = {
+    "alpha": r"\p{L}", "digit": "0-9", "alnum": r"\p{L}\p{Nd}", "upper": r"\p{Lu}", "lower": r"\p{Ll}",
+    "space": r" \t\n\r\x0B\f", "blank": r" \t", "punct": r"\p{P}", "xdigit": "0-9A-Fa-f",
+    "cntrl": r"\p{Cc}", "word": r"\p{L}\p{Nd}_",
+}
+# Class escapes outside and inside brackets.
+ESCAPE_CLASSES = {"d": ("[0-9]", "0-9"), "s": (r"[ \t\n\r\x0B\f]", r" \t\n\r\x0B\f"),
+                  "w": (WORD, r"\p{L}\p{Nd}_")}
+NEGATED_ESCAPES = {"D": "[^0-9]", "S": r"[^ \t\n\r\x0B\f]", "W": NOT_WORD}
+# Character-entry escapes and the characters they stand for.
+ENTRIES = {"a": "\x07", "b": "\x08", "B": "\\", "e": "\x1b", "f": "\f", "n": "\n", "r": "\r", "t": "\t",
+           "v": "\x0b"}
+
+
+def _java_char(ch: str) -> str:
+    return f"\\x{{{ord(ch):x}}}"
+
+
+def _entry_escape(p: str, i: int) -> tuple[str, int] | None:
+    """A character-entry escape at p[i] (after the backslash): (character, next index)."""
+    c = p[i]
+    if c in ENTRIES:
+        return ENTRIES[c], i + 1
+    if c in "xuU":
+        width = {"x": None, "u": 4, "U": 8}[c]
+        j = i + 1
+        while j < len(p) and p[j] in "0123456789abcdefABCDEF" and (width is None or j - i - 1 < width):
+            j += 1
+        if j == i + 1 or (width is not None and j - i - 1 != width):
+            raise ValueError(f"bad \\{c} escape in pattern")
+        return chr(int(p[i + 1:j], 16)), j
+    if c == "c" and i + 1 < len(p):
+        return chr(ord(p[i + 1]) & 0x1F), i + 2
+    if c == "0":
+        j = i + 1
+        while j < len(p) and j < i + 3 and p[j] in "01234567":
+            j += 1
+        return chr(int(p[i:j], 8)), j
+    return None
+
+
+def _bracket(p: str, i: int, newline_sensitive: bool) -> tuple[str, int]:
+    """Translate the bracket expression starting at p[i] == '['; return (java, next index)."""
+    if p.startswith("[[:<:]]", i):
+        return WORD_START, i + 7
+    if p.startswith("[[:>:]]", i):
+        return WORD_END, i + 7
+    j = i + 1
+    negate = j < len(p) and p[j] == "^"
+    if negate:
+        j += 1
+    body: list[str] = []
+    first = True
+    while True:
+        if j >= len(p):
+            raise ValueError("unterminated bracket expression")
+        c = p[j]
+        if c == "]" and not first:
+            break
+        first = False
+        if p.startswith("[:", j):
+            end = p.find(":]", j + 2)
+            name = p[j + 2:end]
+            if end < 0 or name not in CLASSES:
+                raise ValueError(f"unknown character class [:{name}:]")
+            body.append(CLASSES[name])
+            j = end + 2
+        elif p.startswith("[.", j) or p.startswith("[=", j):
+            close = p[j + 1] + "]"
+            end = p.find(close, j + 2)
+            if end < 0 or end - j - 2 != 1:
+                raise ValueError("only single-character collating elements are supported")
+            body.append(_java_char(p[j + 2]))
+            j = end + 2
+        elif c == "\\" and j + 1 < len(p):
+            esc = p[j + 1]
+            if esc in ESCAPE_CLASSES:
+                body.append(ESCAPE_CLASSES[esc][1])
+                j += 2
+            else:
+                entry = _entry_escape(p, j + 1)
+                if entry:
+                    body.append(_java_char(entry[0]))
+                    j = entry[1]
+                else:
+                    body.append(_java_char(esc))
+                    j += 2
+        elif c == "-" and body and j + 1 < len(p) and p[j + 1] != "]":
+            body.append("-")
+            j += 1
+        else:
+            body.append(_java_char(c) if c in "[]&^\\-" else c)
+            j += 1
+    if negate and newline_sensitive:
+        body.append(r"\n")
+    return ("[^" if negate else "[") + "".join(body) + "]", j + 1
+
+
+def to_java(pattern: str) -> str:
+    """Rewrite a POSIX ARE pattern as a Java pattern with the same matches."""
+    p = pattern
+    if p.startswith("***="):
+        return "".join(_java_char(c) for c in p[4:])
+    if p.startswith("***:"):
+        p = p[4:]
+    opts = ""
+    if p.startswith("(?"):
+        end = p.find(")")
+        if end > 2 and set(p[2:end]) <= set("bceimnpqstwx"):
+            opts = p[2:end]
+            p = p[end + 1:]
+    if set(opts) & {"b", "e"}:
+        raise ValueError("basic and extended (non-advanced) syntax is not supported")
+    if "q" in opts:
+        return "".join(_java_char(c) for c in p)
+    case_insensitive, dot_newline, anchors_at_lines = False, True, False
+    for f in opts:
+        if f in "ci":
+            case_insensitive = f == "i"
+        elif f in "nmspw":
+            dot_newline = f in ("s", "w")
+            anchors_at_lines = f in ("n", "m", "w")
+    expanded = "x" in opts
+    out: list[str] = ["(?d)"]
+    if case_insensitive:
+        out.append("(?iu)")
+    if dot_newline:
+        out.append("(?s)")
+    if anchors_at_lines:
+        out.append("(?m)")
+    i = 0
+    while i < len(p):
+        c = p[i]
+        if expanded and c in " \t\n\r\x0b\f":
+            i += 1
+            continue
+        if expanded and c == "#":
+            nl = p.find("\n", i)
+            i = len(p) if nl < 0 else nl + 1
+            continue
+        if c == "[":
+            text, i = _bracket(p, i, not dot_newline)
+            out.append(text)
+            continue
+        if c == "$":
+            out.append("$" if anchors_at_lines else r"\z")
+            i += 1
+            continue
+        if c == "\\":
+            if i + 1 >= len(p):
+                raise ValueError("pattern ends with a backslash")
+            e = p[i + 1]
+            simple = {"m": WORD_START, "M": WORD_END, "y": f"(?:{WORD_START}|{WORD_END})",
+                      "Y": f"(?:(?<={WORD})(?={WORD})|(?<!{WORD})(?!{WORD}))", "A": r"\A", "Z": r"\z"}
+            if e in simple:
+                out.append(simple[e])
+                i += 2
+            elif e in ESCAPE_CLASSES:
+                out.append(ESCAPE_CLASSES[e][0])
+                i += 2
+            elif e in NEGATED_ESCAPES:
+                out.append(NEGATED_ESCAPES[e])
+                i += 2
+            elif e.isdigit() and e != "0":
+                j = i + 1
+                while j < len(p) and p[j].isdigit():
+                    j += 1
+                out.append("\\" + p[i + 1:j])
+                i = j
+            else:
+                entry = _entry_escape(p, i + 1)
+                if entry:
+                    out.append(_java_char(entry[0]))
+                    i = entry[1]
+                else:
+                    out.append("\\" + e if not e.isalnum() else _java_char(e))
+                    i += 2
+            continue
+        out.append(c)
+        i += 1
+    return "".join(out)

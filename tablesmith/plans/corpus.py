@@ -102,6 +102,14 @@ def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "respo
     return search.regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
 
+def posix_regex_search_job(spark: SparkSession, tables_dir: str,
+                           pattern: str = r"\mll[[:alpha:]]+\M") -> DataFrame:
+    """Word arrays whose literal rendering matches a POSIX advanced regular expression;
+    by default, any element word that starts with ``ll``."""
+    corpus = _corpus(spark, tables_dir, "testgin")
+    return search.posix_regex_search(corpus, render_literal("array_column"), pattern).select("id")
+
+
 def fuzzy_search_any_job(spark: SparkSession, tables_dir: str, term: str = "response",
                          threshold: float = 0.3) -> DataFrame:
     corpus = _corpus(spark, tables_dir, "testgin")

@@ -1,0 +1,59 @@
+"""POSIX advanced regular expressions rewritten for Spark's regex matching."""
+
+import pytest
+import regex
+from pyspark.sql import functions as F
+
+from tablesmith.functions.posix_regex import to_java
+from tablesmith.functions.text import render_literal
+from tablesmith.operators.search import posix_regex_search
+from tablesmith.sources.tables import read_table
+
+# Texts made up for the test.
+TEXTS = ["{responses,other}", "{irresponsible}", "{Response}", "{a.b}", "{axb}", "{x_y,z9}", "{line\nnext}",
+         "{ünicode,wörd}", "{tab\there}", "{end\n}"]
+
+
+@pytest.mark.parametrize("pattern,expected", [
+    (r"\mresp", [0]),                       # word start: not inside "irresponsible"
+    (r"resp", [0, 1]),
+    (r"(?i)\mresp", [0, 2]),
+    (r"[[:<:]]resp[[:alpha:]]*[[:>:]]", [0]),
+    (r"\yother\y", [0]),
+    (r"\Yspon", [0, 1, 2]),                 # not at a boundary
+    (r"***=a.b", [3]),                      # literal: the dot is a dot
+    (r"a.b", [3, 4]),
+    (r"\mx_y\M", [5]),                      # underscore is a word character
+    (r"[[:digit:]]\}", [5]),
+    (r"line.next", [6]),                    # dot matches a newline by default
+    (r"(?n)line.next", []),                 # newline-sensitive: it does not
+    (r"(?n)^next", [6]),                    # ... and ^ matches after a newline
+    (r"^next", []),
+    (r"\mwörd\M", [7]),
+    (r"[[:upper:]]", [2]),
+    (r"\t", [8]),
+    (r"\n\}$", [9]),
+    (r"\n$", []),                           # $ is only the very end
+    (r"(?x) resp  # a comment", [0, 1]),
+])
+def test_matches(spark, pattern, expected):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "id int, t string")
+    assert sorted(r.id for r in posix_regex_search(df, "t", pattern).collect()) == expected
+
+
+def test_rejects_other_syntaxes():
+    with pytest.raises(ValueError):
+        to_java("(?b)a")
+    with pytest.raises(ValueError):
+        to_java("[[:nonsense:]]")
+
+
+def test_search_over_stored_arrays_matches_a_scan_in_python(spark, sf01):
+    corpus = read_table(spark, sf01, "testgin")
+    rendered = corpus.select("id", render_literal("array_column").alias("t")).where(F.col("t").isNotNull())
+    pattern = r"\mll[[:alpha:]]+\M"
+    got = sorted(r.id for r in posix_regex_search(rendered, "t", pattern).collect())
+    word = r"[\p{L}\p{Nd}_]"
+    py = regex.compile(rf"(?<!{word})(?={word})ll\p{{L}}+(?<={word})(?!{word})")
+    expected = sorted(r.id for r in rendered.collect() if py.search(r.t))
+    assert got == expected and got
