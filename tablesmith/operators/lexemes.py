@@ -93,3 +93,38 @@ def lexeme_search(df: DataFrame, id_col: str, text: Column | str, terms: Sequenc
     lex = lexeme_tokens(df, id_col, text, stop_words, use_stem).where(F.col("lexeme").isin(*wanted))
     return (lex.groupBy(F.col(id_col).alias("id")).agg(F.count_distinct("lexeme").alias("_ts_n"))
                .where(F.col("_ts_n") == F.lit(len(wanted))).select("id"))
+
+
+# Tokens of the full-text parser: hyphenated compounds, then numbers with dots or exponents
+# (decimals, versions, scientific), then plain runs of letters or digits.
+PARSER_TOKEN = (r"[\p{L}\p{Nd}]+(?:-[\p{L}\p{Nd}]+)+"
+                r"|\p{Nd}+(?:\.\p{Nd}+)*[eE][+-]?\p{Nd}+"
+                r"|\p{Nd}+(?:\.\p{Nd}+)+"
+                r"|[\p{L}\p{Nd}]+")
+
+
+def parser_tokens(df: DataFrame, id_col: str, text: Column | str) -> DataFrame:
+    """(id, pos, token, plain): tokens as the English full-text configuration numbers them.
+
+    A hyphenated compound takes one position and each of its parts the next
+    ones. ``plain`` marks tokens that hold a digit: they are kept as they are,
+    while letter-only words and parts go through stop words and stemming.
+    """
+    t = text if isinstance(text, Column) else F.col(text)
+    found = df.select(F.col(id_col), F.regexp_extract_all(F.lower(t), F.lit(PARSER_TOKEN), 0).alias("_ts_t"))
+    expanded = found.select(id_col, F.flatten(F.transform(
+        "_ts_t", lambda w: F.when(w.contains("-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
+    )).alias("_ts_t"))
+    return (expanded.select(id_col, F.posexplode("_ts_t").alias("pos", "token"))
+                    .select(id_col, (F.col("pos") + 1).cast("int").alias("pos"), "token",
+                            F.col("token").rlike(r"\p{Nd}").alias("plain")))
+
+
+def parser_lexeme_vectors(df: DataFrame, id_col: str, text: Column | str,
+                          stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """(id, lexeme, positions) with the full-text parser's tokens and dictionary choice."""
+    toks = parser_tokens(df, id_col, text)
+    kept = toks.where(F.col("plain") | ~F.col("token").isin(*stop_words))
+    lexeme = F.when(F.col("plain"), F.col("token")).otherwise(stem_tokens(F.col("token")))
+    return (kept.select(id_col, "pos", lexeme.alias("lexeme"))
+                .groupBy(id_col, "lexeme").agg(F.array_sort(F.collect_list("pos")).alias("positions")))

@@ -132,6 +132,12 @@ def lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexemes.lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
 
 
+def parser_lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexeme vectors of the phrases with the full-text parser's tokens: hyphenated compounds
+    and their parts, numbers with dots, and digit-bearing tokens kept unstemmed."""
+    return lexemes.parser_lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
+
+
 def lexeme_postings_job(spark: SparkSession, tables_dir: str, terms=None, out_dir: str | None = None) -> DataFrame:
     """Write the lexeme postings of the phrases, clustered by lexeme, and read them back."""
     out = out_dir or work_dir(spark, "randomtable_lexemes")

@@ -205,3 +205,18 @@ def test_collect_in_order(spark):
     by_order = {r.k: r.v for r in collect_text(df, ["k"], "v", "-", order_by="o").collect()}
     assert by_value == {1: ["a", "b", "c"], 2: ["z"]}
     assert by_order == {1: "c-b-a", 2: "z"}
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("a fat cat sat on a mat and ate a fat rat",
+     {"ate": [9], "cat": [3], "fat": [2, 11], "mat": [7], "rat": [12], "sat": [4]}),
+    ("a fat  cat sat on a mat - it ate a fat rats",
+     {"ate": [9], "cat": [3], "fat": [2, 11], "mat": [7], "rat": [12], "sat": [4]}),
+    ("foo-bar-beta1", {"foo-bar-beta1": [1], "foo": [2], "bar": [3], "beta1": [4]}),
+    ("state-of-the-art designs", {"state-of-the-art": [1], "state": [2], "art": [5], "design": [6]}),
+    ("Version 8.3.0 costs 2.5 units", {"version": [1], "8.3.0": [2], "cost": [3], "2.5": [4], "unit": [5]}),
+])
+def test_parser_lexemes(spark, text, expected):
+    df = spark.createDataFrame([(1, text)], "id int, d string")
+    got = {r.lexeme: r.positions for r in lexemes.parser_lexeme_vectors(df, "id", "d").collect()}
+    assert got == expected
