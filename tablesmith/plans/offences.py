@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators.relational import assign_serial, collect_array, collect_text, sample_rows
+from tablesmith.operators.relational import (assign_serial, collect_array, collect_text, sample_distinct,
+                                             sample_rows)
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.sinks import partition_lookup, write_range_partitioned
@@ -148,9 +149,12 @@ def owner_plate_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_plate_text(read_table(spark, tables_dir, "patentes"))
 
 
+def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, n) for n in names]
+
+
 def offences_of_listed_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = lambda n: read_table(spark, tables_dir, n)
-    return offences_of_listed_owners(r("infraccion"), r("patentes"), r("veraz"))
+    return offences_of_listed_owners(*_tables(spark, tables_dir, "infraccion", "patentes", "veraz"))
 
 
 def owner_offence_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +167,7 @@ def top_plates_by_offences(spark: SparkSession, tables_dir: str, k: int = 100) -
 
 
 def offences_by_maker_severity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = lambda n: read_table(spark, tables_dir, n)
-    return offences_by_maker_severity(r("infraccion"), r("patentes"), r("coche"), r("empresas"))
+    return offences_by_maker_severity(*_tables(spark, tables_dir, "infraccion", "patentes", "coche", "empresas"))
 
 
 def late_offences_job(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
@@ -188,7 +191,6 @@ def sample_offences(spark: SparkSession, tables_dir: str, n: int = 10_000, seed:
 
 def sample_plate_owners(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = V.DEFAULT_SEED) -> DataFrame:
     """An exact number of distinct owners, uniform over owners rather than plates."""
-    from tablesmith.operators.relational import sample_distinct
     return sample_distinct(read_table(spark, tables_dir, "patentes"), ["dni"], n, seed, stream="owners.sample")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.checks import char_fits
 from tablesmith.functions.draws import ROUNDED, UNIFORM, choice, draw_int, uniform
 from tablesmith.operators.generators import code_from_index, past_date, random_foreign_key
-from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, orphan_counts
+from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, orphan_counts, tag_duplicates
 from tablesmith.operators.relational import sample_distinct
 from tablesmith.plans import values as V
 from tablesmith.sources.series import integer_series
@@ -63,8 +63,6 @@ def generate_car_models(makers: DataFrame, n: int = 200, seed: int = V.DEFAULT_S
     The model number is 0..1000 in the rounded shape, as decimal text; then every
     row of a repeated (maker, model) pair gets ``C`` appended.
     """
-    from tablesmith.operators.quality import tag_duplicates
-
     spark = makers.sparkSession
     ids = integer_series(spark, 1, n, "id_coche")
     with_maker = random_foreign_key(ids, "id_emp", makers, "id_emp", seed, "id_coche", stream="coche.id_emp")
