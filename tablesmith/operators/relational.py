@@ -143,3 +143,36 @@ def collect_text(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",", o
     name = out or col
     arrays = collect_array(df, keys, col, order_by, "_ts_arr")
     return arrays.select(*keys, F.array_join("_ts_arr", sep).alias(name))
+
+
+def lag_within_key(df: DataFrame, key: Column | str, order_by: Sequence[Column | str], col: str, out: str,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add the previous row's ``col`` within each key in ``order_by`` order (NULL for a key's first row).
+
+    Equivalent to ``lag(col) over (partition by key order by ...)`` but safe when
+    one key holds a large share of the rows: rows are range-partitioned on
+    (key, order, tie-breaker) so a hot key is spread over many partitions, the
+    layout is pinned with a checkpoint, the lag is taken inside each
+    (partition, key) piece, and each piece's first row takes the last value of
+    the same key from the nearest earlier partition, found over a small table
+    with one row per (partition, key). ``order_by`` must make ``col``'s last value
+    in a piece the one of its last row (e.g. ``col`` is the first order column);
+    order columns are plain ascending columns (NULLs first).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    k = key if isinstance(key, Column) else F.col(key)
+    order = _cols(order_by)
+    keyed = df.withColumn("_ts_key", k).withColumn(_TIE, F.monotonically_increasing_id())
+    full = [F.col("_ts_key"), *order, F.col(_TIE)]
+    ranged = keyed.repartitionByRange(n, *full).sortWithinPartitions(*full).checkpoint(eager=True)
+    tagged = ranged.withColumn(_PID, F.spark_partition_id())
+    piece = Window.partitionBy(_PID, "_ts_key").orderBy(*order, F.col(_TIE))
+    local = tagged.withColumn(out, F.lag(col).over(piece))
+    last = tagged.groupBy(_PID, "_ts_key").agg(F.max_by(col, F.struct(*order, F.col(_TIE))).alias("_ts_last"))
+    carry = last.select(_PID, "_ts_key", F.lag("_ts_last").over(
+        Window.partitionBy("_ts_key").orderBy(_PID)).alias("_ts_carry"))
+    return (local.join(carry, [_PID, "_ts_key"], "left")
+                 .withColumn(out, F.coalesce(F.col(out), F.col("_ts_carry")))
+                 .drop(_PID, _TIE, "_ts_key", "_ts_carry"))

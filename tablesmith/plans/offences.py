@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators.relational import (assign_serial, collect_array, collect_text, sample_distinct,
-                                             sample_rows)
+from tablesmith.operators.relational import (assign_serial, collect_array, collect_text, lag_within_key,
+                                             sample_distinct, sample_rows)
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.sinks import partition_lookup, write_range_partitioned
@@ -125,6 +125,49 @@ def offences_per_day(offences: DataFrame, lag_days: int = 30) -> DataFrame:
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"))
 
 
+def offence_gaps(offences: DataFrame) -> DataFrame:
+    """Each offence with a plate, with the previous offence day of the same (trimmed) plate and
+    the gap in days; offences are ordered by day, load time, severity and stored plate."""
+    with_plate = offences.where(F.col("patente").isNotNull())
+    order = [F.col("fecha"), F.col("cargado"), F.col("gravedad"), F.col("patente")]
+    history = lag_within_key(with_plate, F.rtrim("patente"), order, "fecha", "prev_fecha")
+    return history.select("patente", "fecha", "gravedad", "cargado", "prev_fecha",
+                          F.datediff("fecha", "prev_fecha").alias("gap_days"))
+
+
+def single_value(df: DataFrame, key: str, col: str, out: str | None = None) -> DataFrame:
+    """(key, value): the value of ``col`` for each key when exactly one distinct value is stored."""
+    name = out or col
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.when(F.count_distinct(col) == 1, F.max(col)).alias(name))
+
+
+def age_on(day: str, born: str) -> F.Column:
+    """Whole years between a birth date and a day."""
+    before_birthday = (F.month(day) < F.month(born)) | \
+        ((F.month(day) == F.month(born)) & (F.dayofmonth(day) < F.dayofmonth(born)))
+    return F.year(day) - F.year(born) - before_birthday.cast("int")
+
+
+def offences_by_owner_age(offences: DataFrame, plates: DataFrame, people: DataFrame, band: int = 10) -> DataFrame:
+    """(age_band, gravedad, offences): offences by the owner's age on the offence day.
+
+    A plate resolves to its owner when its rows name exactly one owner, and an
+    owner to a birth date when exactly one is stored; otherwise the band is
+    NULL. Offences are counted per (plate, day, severity) before the joins.
+    """
+    per_plate_day = (offences.groupBy(F.rtrim("patente").alias("_ts_key"), "fecha", "gravedad")
+                             .agg(F.count(F.lit(1)).alias("_ts_n")))
+    owners = single_value(plates.withColumn("_ts_key", F.rtrim("patente")), "_ts_key", "dni")
+    births = single_value(people, "dni", "fecha_nac")
+    joined = (per_plate_day.join(owners, "_ts_key", "left")
+                           .join(births, "dni", "left"))
+    age = age_on("fecha", "fecha_nac")
+    return joined.groupBy(
+        (F.floor(age / F.lit(band)) * F.lit(band)).cast("int").alias("age_band"), "gravedad"
+    ).agg(F.sum("_ts_n").cast("bigint").alias("offences"))
+
+
 def number_offences(offences: DataFrame) -> DataFrame:
     """Every offence numbered densely from 1 in load-time order."""
     return assign_serial(offences, [F.col("cargado")], out="serial")
@@ -178,6 +221,14 @@ def offences_per_day_job(spark: SparkSession, tables_dir: str, lag_days: int = 3
     return offences_per_day(read_table(spark, tables_dir, "infraccion"), lag_days)
 
 
+def offence_gaps_by_plate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offence_gaps(read_table(spark, tables_dir, "infraccion"))
+
+
+def offences_by_owner_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offences_by_owner_age(*_tables(spark, tables_dir, "infraccion", "patentes", "persona"))
+
+
 def assign_serial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_offences(read_table(spark, tables_dir, "infraccion")).select(
         "patente", "fecha", "gravedad", "cargado", "serial")

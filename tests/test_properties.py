@@ -142,3 +142,15 @@ def test_scans_stay_in_the_jvm(spark, sf01):
     from tablesmith.operators.search import fuzzy_search_any
     plan = _plan(fuzzy_search_any(arrays, "id", "array_column", "response"))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_lag_within_key_matches_a_plain_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tablesmith.operators.relational import lag_within_key
+    # One key holds most rows, with repeated order values; rows made up for the test.
+    rows = [("hot", i // 3, i % 5) for i in range(900)] + [(f"k{i % 13}", i, i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
+    got = lag_within_key(df, "k", ["t", "v"], "t", "prev", num_partitions=12)
+    expected = df.withColumn("prev", F.lag("t").over(Window.partitionBy("k").orderBy("t", "v")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -27,6 +27,8 @@ CASES = [
     (offences.offences_by_maker_severity_job, "offences_per_maker_severity"),
     (offences.late_offences_job, "late_loaded_offences"),
     (offences.offences_per_day_job, "offences_per_day"),
+    (offences.offence_gaps_by_plate, "offence_gaps"),
+    (offences.offences_by_owner_age_job, "offences_by_owner_age"),
     (offences.sample_plate_owners, "sampled_plate_owners"),
     (offences.lookup_person_by_document, "people_holding_document"),
     (offences.write_persona_partitioned, "people_with_bucket"),
