@@ -115,9 +115,24 @@ def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], count_col: str
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str = "serial", start: int = 1,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Dense numbering that counts first: a table proven to hold at most
+    ``single_task_rows`` rows is numbered by one ordered window in one task;
+    anything larger goes through :func:`assign_serial`. Meant for tables that are
+    usually small (parent keys, dictionaries)."""
+    if df.count() > single_task_rows:
+        return assign_serial(df, order_by, out, start)
+    rank = F.row_number().over(Window.orderBy(*_cols(order_by)))
+    return df.withColumn(out, (rank + F.lit(start - 1)).cast("bigint"))
+
+
 def number_distinct(df: DataFrame, key: str, out: str = "_ts_k") -> DataFrame:
     """Distinct non-null values of ``key`` numbered densely from 1 in value order."""
-    return assign_serial(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], out=out)
+    return number_rows(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], out=out)
 
 
 def semi_join_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tablesmith.functions.draws import ROUNDED, draw_int, uniform
 from tablesmith.functions.text import render_joined, render_literal
 from tablesmith.operators import lexemes, search
 from tablesmith.operators.generators import random_words
-from tablesmith.operators.relational import assign_serial, spread_rows
+from tablesmith.operators.relational import number_rows, spread_rows
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.series import integer_series
@@ -28,7 +28,7 @@ BLANK_LINE = r"^[ \t\n\r\x0B\f]*$"
 def load_dictionary(words: DataFrame) -> DataFrame:
     """(pos, word): non-blank lines kept exactly as stored, numbered 1.. by line number."""
     kept = words.where(~F.col("word").rlike(BLANK_LINE)).select("line_no", "word")
-    return assign_serial(kept, ["line_no"], out="pos").select("pos", "word")
+    return number_rows(kept, ["line_no"], out="pos").select("pos", "word")
 
 
 def dictionary_size(dictionary: DataFrame, corpus: DataFrame, id_col: str = "id") -> DataFrame:

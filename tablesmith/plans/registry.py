@@ -53,8 +53,10 @@ def generate_people(spark: SparkSession, as_of: date, seed: int = V.DEFAULT_SEED
 
 
 def makers_table(spark: SparkSession, makers=V.MAKERS) -> DataFrame:
-    """The literal makers table (id_emp, nombre_emp, pais)."""
-    return spark.createDataFrame(list(makers), "id_emp string, nombre_emp string, pais string")
+    """The literal makers table (id_emp, nombre_emp, pais), built inside the JVM."""
+    rows = [F.struct(F.lit(a).alias("id_emp"), F.lit(b).alias("nombre_emp"), F.lit(c).alias("pais"))
+            for a, b, c in makers]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def generate_car_models(makers: DataFrame, n: int = 200, seed: int = V.DEFAULT_SEED) -> DataFrame:
