@@ -154,3 +154,19 @@ def test_lag_within_key_matches_a_plain_window_with_a_hot_key(spark):
     got = lag_within_key(df, "k", ["t", "v"], "t", "prev", num_partitions=12)
     expected = df.withColumn("prev", F.lag("t").over(Window.partitionBy("k").orderBy("t", "v")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_validated_load_publishes_and_reruns_in_place(spark, odd):
+    from tablesmith.plans.checks import load_registry
+    out = work_dir(spark, "load-test")
+    first = {r.table_name: tuple(r) for r in load_registry(spark, odd, out).collect()}
+    again = {r.table_name: tuple(r) for r in load_registry(spark, odd, out).collect()}
+    assert first == again
+    people = spark.read.parquet(f"{out}/persona")
+    assert {"status", "bucket"} <= set(people.columns)
+    rejected = spark.read.parquet(f"{out}/persona/status=rejected")
+    assert rejected.count() == first["persona"][3] > 0
+    assert rejected.where(F.size("rules") == 0).count() == 0
+    clean = spark.read.parquet(f"{out}/patentes/status=clean")
+    assert clean.count() == first["patentes"][2]
+    assert clean.where(F.size("rules") > 0).count() == 0

@@ -19,6 +19,7 @@ CASES = [
     (checks.duplicate_model_groups, "repeated_model_pairs"),
     (checks.tag_duplicate_models, "tagged_models"),
     (checks.dedupe_offences, "distinct_offences"),
+    (checks.load_registry_job, "validated_load_counts"),
     (offences.plates_by_owner_job, "plates_per_owner"),
     (offences.owner_plate_text_job, "owner_plate_lists"),
     (offences.offences_of_listed_owners_job, "offences_of_listed_owners"),
