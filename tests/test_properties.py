@@ -170,3 +170,24 @@ def test_validated_load_publishes_and_reruns_in_place(spark, odd):
     clean = spark.read.parquet(f"{out}/patentes/status=clean")
     assert clean.count() == first["patentes"][2]
     assert clean.where(F.size("rules") > 0).count() == 0
+
+
+def test_time_grid_batches_are_idempotent(spark):
+    from tablesmith.plans.grid import time_grid, write_grid_batch
+    as_of = datetime(2024, 6, 15, 12)
+    grid = time_grid(spark, as_of)
+    assert grid.count() == 153_000
+    assert grid.select("datein", "anumber").distinct().count() == 153_000
+    labels = dict(grid.groupBy("arandomtext").count().collect())
+    assert labels["Gandalf"] < 0.6 * labels["Theodore"] and labels["Cigar"] < 0.6 * labels["Theodore"]
+    out = work_dir(spark, "grid-test")
+    write_grid_batch(spark, out, as_of, 1, hi=50)
+    write_grid_batch(spark, out, as_of, 2, hi=50)
+    first = sorted(map(tuple, spark.read.parquet(out).collect()))
+    write_grid_batch(spark, out, as_of, 2, hi=50)
+    table = spark.read.parquet(out)
+    assert table.count() == 2 * 153 * 50
+    assert sorted(map(tuple, table.collect())) == first
+    b1 = {(r.datein, r.anumber): r.arandomtext for r in table.where("batch = 1").collect()}
+    b2 = {(r.datein, r.anumber): r.arandomtext for r in table.where("batch = 2").collect()}
+    assert b1.keys() == b2.keys() and b1 != b2
