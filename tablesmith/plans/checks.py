@@ -250,10 +250,12 @@ def registry_tables(spark: SparkSession, tables_dir: str, names=("persona", "emp
 # Jobs over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 def check_person_constraints(spark: SparkSession, tables_dir: str, as_of: date = V.TABLES_AS_OF) -> DataFrame:
+    """People rows breaking a declared column rule, with the names of every rule broken."""
     return person_violations(read_table(spark, tables_dir, "persona"), as_of)
 
 
 def validate_cuil(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's labour ID flagged valid or not by its weighted modulo-11 check digit."""
     return cuil_validity(read_table(spark, tables_dir, "persona"))
 
 
@@ -265,36 +267,44 @@ def impute_sex_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def encode_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offence rows per severity label, with the label's declared rank (0 for unknown labels)."""
     return label_report(read_table(spark, tables_dir, "infraccion"), "gravedad", V.SEVERITIES, "severity_rank")
 
 
 def encode_document_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity documents per type label, with the label's declared rank (0 for unknown labels)."""
     docs = read_table(spark, tables_dir, "documento").select(F.col("documento.tipo").alias("tipo"))
     return label_report(docs, "tipo", V.DOCUMENT_TYPES, "type_rank")
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values breaking the registry's primary keys and the listings' unique key."""
     return unique_key_report(registry_tables(spark, tables_dir, ("persona", "empresas", "coche", "patentes",
                                                                  "veraz")))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child rows and orphans for each declared or intended registry reference."""
     return foreign_key_report(registry_tables(spark, tables_dir))
 
 
 def conform_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates and origins conformed to their fixed widths, with whether both fit."""
     return conform_plate_rows(read_table(spark, tables_dir, "patentes"))
 
 
 def check_document_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity-document rows breaking the composite (type, number) primary key."""
     return document_key_violations(read_table(spark, tables_dir, "documento"))
 
 
 def document_key_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type and number fields of each identity document's composite key."""
     return document_key_fields(read_table(spark, tables_dir, "documento"))
 
 
 def duplicate_model_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maker and model pairs held by more than one car-model row."""
     return model_pair_groups(read_table(spark, tables_dir, "coche"))
 
 
@@ -313,4 +323,5 @@ def dedupe_offences(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def load_registry_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and publish the raw registry with a quarantine; rows read, clean and rejected per table."""
     return load_registry(spark, tables_dir, out_dir or work_dir(spark, "registry_load"))

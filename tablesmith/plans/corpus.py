@@ -72,15 +72,18 @@ def _corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word file as a numbered dictionary, blank lines dropped."""
     return load_dictionary(read_table(spark, tables_dir, "word_list"))
 
 
 def attach_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary size, computed once, on every word-array row."""
     dictionary = load_dictionary(read_table(spark, tables_dir, "word_list"))
     return dictionary_size(dictionary, _corpus(spark, tables_dir, "testgin"))
 
 
 def render_array_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word array rendered as blank-joined words and as an array literal."""
     return rendered(_corpus(spark, tables_dir, "testgin"))
 
 
@@ -93,11 +96,13 @@ def build_trigram_postings(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def substring_search_job(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
+    """Word arrays whose literal rendering contains the needle, ignoring case."""
     corpus = _corpus(spark, tables_dir, "testgin")
     return search.substring_search(corpus, "id", render_literal("array_column"), needle).select("id")
 
 
 def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "response") -> DataFrame:
+    """Word arrays whose literal rendering matches a regular expression."""
     corpus = _corpus(spark, tables_dir, "testgin")
     return search.regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
@@ -112,23 +117,27 @@ def posix_regex_search_job(spark: SparkSession, tables_dir: str,
 
 def fuzzy_search_any_job(spark: SparkSession, tables_dir: str, term: str = "response",
                          threshold: float = 0.3) -> DataFrame:
+    """Word arrays holding an element trigram-similar to the term, with the best similarity."""
     corpus = _corpus(spark, tables_dir, "testgin")
     return search.fuzzy_search_any(corpus, "id", "array_column", term, threshold)
 
 
 def fuzzy_regex_search_job(spark: SparkSession, tables_dir: str, term: str = "response",
                            pattern: str = "response", threshold: float = 0.3) -> DataFrame:
+    """Word arrays matching the pattern and holding an element similar to the term."""
     corpus = _corpus(spark, tables_dir, "testgin")
     return search.fuzzy_regex_search(corpus, "id", "array_column", render_literal("array_column"), term,
                                      pattern, threshold)
 
 
 def phrase_substring_search(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
+    """Phrases containing the needle, ignoring case."""
     phrases = _corpus(spark, tables_dir, "randomtable")
     return search.substring_search(phrases, "id", "description", needle).select("id")
 
 
 def lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each phrase's English lexemes with the token positions where they occur."""
     return lexemes.lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
 
 

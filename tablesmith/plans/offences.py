@@ -185,10 +185,12 @@ def people_with_document(documents: DataFrame, people: DataFrame, tipo, num) ->
 # Jobs over a folder of tables.
 
 def plates_by_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's plates as a sorted array, with their number."""
     return plates_by_owner(read_table(spark, tables_dir, "patentes"))
 
 
 def owner_plate_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's plates sorted and joined by commas."""
     return owner_plate_text(read_table(spark, tables_dir, "patentes"))
 
 
@@ -197,39 +199,48 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 
 
 def offences_of_listed_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences made with plates of owners in the credit-bureau listing."""
     return offences_of_listed_owners(*_tables(spark, tables_dir, "infraccion", "patentes", "veraz"))
 
 
 def owner_offence_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner: offences, distinct plates involved and latest offence day."""
     return owner_offence_summary(read_table(spark, tables_dir, "infraccion"),
                                  read_table(spark, tables_dir, "patentes"))
 
 
 def top_plates_by_offences(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k plates with most offences, ties broken by plate code."""
     return top_plates(read_table(spark, tables_dir, "infraccion"), k)
 
 
 def offences_by_maker_severity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences per car maker, reached through plate and model, and severity."""
     return offences_by_maker_severity(*_tables(spark, tables_dir, "infraccion", "patentes", "coche", "empresas"))
 
 
 def late_offences_job(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    """Offences loaded lag_days or more after their day, with the delay in days."""
     return late_offences(read_table(spark, tables_dir, "infraccion"), lag_days)
 
 
 def offences_per_day_job(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    """Offences per day and severity, split into on-time and late loads."""
     return offences_per_day(read_table(spark, tables_dir, "infraccion"), lag_days)
 
 
 def offence_gaps_by_plate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each offence with the previous offence day of its plate and the gap in days."""
     return offence_gaps(read_table(spark, tables_dir, "infraccion"))
 
 
 def offences_by_owner_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences per owner age band on the offence day and severity."""
     return offences_by_owner_age(*_tables(spark, tables_dir, "infraccion", "patentes", "persona"))
 
 
 def assign_serial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every offence numbered densely from 1 in load-time order."""
     return number_offences(read_table(spark, tables_dir, "infraccion")).select(
         "patente", "fecha", "gravedad", "cargado", "serial")
 
