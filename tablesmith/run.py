@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m tablesmith.run check_foreign_keys s3://bucket/raw s3://bucket/reports/fk
+    spark-submit --py-files tablesmith.zip tablesmith/run.py check_foreign_keys s3://bucket/raw s3://bucket/fk
     python -m tablesmith.run --list
 
 Each job reads the tables of TABLES_DIR (one ``<table>.parquet`` per table);
