@@ -39,7 +39,7 @@ def python_lexemes(words: Iterable[str], stop_words: Sequence[str] = STOP_WORDS,
     stops = set(stop_words)
     out: list[str] = []
     for term in words:
-        for tok in regex.findall(WORD_PATTERN, term.lower()):
+        for tok in (t.lower() for t in regex.findall(WORD_PATTERN, term)):
             if tok in stops:
                 continue
             lex = stem(tok) if use_stem else tok
@@ -49,10 +49,11 @@ def python_lexemes(words: Iterable[str], stop_words: Sequence[str] = STOP_WORDS,
 
 
 def tokens(df: DataFrame, id_col: str, text: Column | str) -> DataFrame:
-    """(id, pos, token): lower-cased tokens with 1-based positions."""
+    """(id, pos, token): tokens with 1-based positions, each lower-cased after it is found."""
     t = text if isinstance(text, Column) else F.col(text)
-    return df.select(F.col(id_col), F.posexplode(F.regexp_extract_all(F.lower(t), F.lit(WORD_PATTERN), 0))
-                     .alias("pos", "token")).withColumn("pos", (F.col("pos") + 1).cast("int"))
+    found = F.transform(F.regexp_extract_all(t, F.lit(WORD_PATTERN), 0), lambda w: F.lower(w))
+    return df.select(F.col(id_col), F.posexplode(found).alias("pos", "token")).withColumn(
+        "pos", (F.col("pos") + 1).cast("int"))
 
 
 def lexeme_tokens(df: DataFrame, id_col: str, text: Column | str, stop_words: Sequence[str] = STOP_WORDS,
@@ -111,7 +112,8 @@ def parser_tokens(df: DataFrame, id_col: str, text: Column | str) -> DataFrame:
     while letter-only words and parts go through stop words and stemming.
     """
     t = text if isinstance(text, Column) else F.col(text)
-    found = df.select(F.col(id_col), F.regexp_extract_all(F.lower(t), F.lit(PARSER_TOKEN), 0).alias("_ts_t"))
+    found = df.select(F.col(id_col), F.transform(F.regexp_extract_all(t, F.lit(PARSER_TOKEN), 0),
+                                                 lambda w: F.lower(w)).alias("_ts_t"))
     expanded = found.select(id_col, F.flatten(F.transform(
         "_ts_t", lambda w: F.when(w.contains("-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
     )).alias("_ts_t"))

@@ -23,3 +23,13 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql_name):
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir), tables_dir, reference_sql(sql_name))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_unstemmed_lexemes_match_sql(spark, request, folder):
+    from tablesmith.operators.lexemes import lexeme_vectors
+    from tablesmith.sources.tables import read_table
+    tables_dir = request.getfixturevalue(folder)
+    phrases = read_table(spark, tables_dir, "randomtable")
+    got = lexeme_vectors(phrases, "id", "description", use_stem=False)
+    assert_same(got, tables_dir, reference_sql("unstemmed_phrase_lexemes"))
