@@ -220,3 +220,26 @@ def test_parser_lexemes(spark, text, expected):
     df = spark.createDataFrame([(1, text)], "id int, d string")
     got = {r.lexeme: r.positions for r in lexemes.parser_lexeme_vectors(df, "id", "d").collect()}
     assert got == expected
+
+
+STEM_PAIRS = (
+    "consign consign|consigned consign|consigning consign|consignment consign|consist consist|consisted consist|"
+    "consistency consist|consistent consist|consistently consist|consisting consist|consists consist|"
+    "consolation consol|consolations consol|consolatory consolatori|console consol|consoled consol|consoles consol|"
+    "consolidate consolid|consolidated consolid|consolidating consolid|consoling consol|consolingly consol|"
+    "consols consol|consonant conson|consort consort|consorted consort|consorting consort|conspicuous conspicu|"
+    "conspicuously conspicu|conspiracy conspiraci|conspirator conspir|conspirators conspir|conspire conspir|"
+    "conspired conspir|conspiring conspir|constable constabl|constables constabl|constance constanc|"
+    "constancy constanc|constant constant|knack knack|knackeries knackeri|knacks knack|knag knag|knave knave|"
+    "knaves knave|knavish knavish|kneaded knead|kneading knead|knee knee|kneel kneel|kneeled kneel|"
+    "kneeling kneel|kneels kneel|knees knee|knell knell|knelt knelt|knew knew|knick knick|knif knif|knife knife|"
+    "knight knight|knightly knight|knights knight|knit knit|knits knit|knitted knit|knitting knit|knives knive|"
+    "knob knob|knobs knob|knock knock|knocked knock|knocker knocker|knockers knocker|knocking knock|knocks knock|"
+    "knopp knopp|knot knot|knots knot|generously generous|running run|cats cat|skies sky|dying die|news news"
+)
+
+
+def test_stemmer_sample_pairs():
+    from tablesmith.functions.english import stem
+    wrong = [(w, want, stem(w)) for w, want in (p.split() for p in STEM_PAIRS.split("|")) if stem(w) != want]
+    assert wrong == []
