@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.checks import char_fits
 from tablesmith.functions.draws import ROUNDED, UNIFORM, choice, draw_int, uniform
 from tablesmith.operators.generators import code_from_index, past_date, random_foreign_key
-from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, orphan_counts, tag_duplicates
+from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, reference_totals, tag_duplicates
 from tablesmith.operators.relational import sample_distinct
 from tablesmith.plans import values as V
 from tablesmith.sources.series import integer_series
@@ -147,11 +147,11 @@ def _key_rule(df: DataFrame, table: str, key: Column, primary: bool) -> DataFram
 
 
 def _reference_rule(child: DataFrame, table: str, rule: str, child_key: Column,
-                    parent: DataFrame, parent_key: Column, row_count: DataFrame) -> DataFrame:
-    counts = orphan_counts(child, child_key, parent, parent_key, rule)
-    return counts.select(F.lit(table).alias("table_name"), F.col("reference").alias("rule"),
-                         "orphan_rows").join(row_count, "table_name").select(
-        "table_name", "rule", "row_count", F.col("orphan_rows").alias("violations"))
+                    parent: DataFrame, parent_key: Column) -> DataFrame:
+    """(table_name, rule, row_count, violations) for a reference: orphans among the child rows."""
+    totals = reference_totals(child, child_key, parent, parent_key)
+    return totals.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                         F.col("total_rows").alias("row_count"), F.col("orphan_rows").alias("violations"))
 
 
 def registry_report(tables: dict[str, DataFrame], as_of: date) -> DataFrame:
@@ -179,19 +179,12 @@ def registry_report(tables: dict[str, DataFrame], as_of: date) -> DataFrame:
         _key_rule(v, "veraz", F.col("dni"), False),
         _rule_counts(v, "veraz", [("dni_positive", ~(F.col("dni") > 0))]),
     ]
-    counts = {name: df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                        .select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in tables.items()}
     parts += [
-        _reference_rule(c, "coche", "references_empresas", F.rtrim("id_emp"), e, F.rtrim("id_emp"),
-                        counts["coche"]),
-        _reference_rule(pl, "patentes", "references_coche", F.col("id_coche"), c, F.col("id_coche"),
-                        counts["patentes"]),
-        _reference_rule(o, "infraccion", "references_patentes", F.rtrim("patente"), pl, F.rtrim("patente"),
-                        counts["infraccion"]),
-        _reference_rule(pl, "patentes", "references_persona", F.col("dni"), p, F.col("dni"),
-                        counts["patentes"]),
-        _reference_rule(v, "veraz", "references_persona", F.col("dni"), p, F.col("dni"), counts["veraz"]),
+        _reference_rule(c, "coche", "references_empresas", F.rtrim("id_emp"), e, F.rtrim("id_emp")),
+        _reference_rule(pl, "patentes", "references_coche", F.col("id_coche"), c, F.col("id_coche")),
+        _reference_rule(o, "infraccion", "references_patentes", F.rtrim("patente"), pl, F.rtrim("patente")),
+        _reference_rule(pl, "patentes", "references_persona", F.col("dni"), p, F.col("dni")),
+        _reference_rule(v, "veraz", "references_persona", F.col("dni"), p, F.col("dni")),
     ]
     report = parts[0]
     for part in parts[1:]:
