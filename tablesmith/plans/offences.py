@@ -50,6 +50,20 @@ def offences_of_listed_owners(offences: DataFrame, plates: DataFrame, listings:
     return keyed.join(listed_plates, "_ts_key", "left_semi").drop("_ts_key")
 
 
+def offences_after_listing(offences: DataFrame, plates: DataFrame, listings: DataFrame) -> DataFrame:
+    """Offences committed on or after the day the plate's owner was listed by the credit bureau.
+
+    A semi-join on the trimmed plate with the date condition attached: each
+    offence is kept once however many plate rows or listings match.
+    """
+    listed = (plates.where(F.col("dni").isNotNull() & F.col("patente").isNotNull())
+                    .join(listings.where(F.col("dni").isNotNull() & F.col("desde").isNotNull()), "dni")
+                    .groupBy(F.rtrim("patente").alias("_ts_key")).agg(F.min("desde").alias("_ts_since")))
+    keyed = offences.withColumn("_ts_key", F.rtrim("patente"))
+    cond = (keyed["_ts_key"] == listed["_ts_key"]) & (keyed["fecha"] >= listed["_ts_since"])
+    return keyed.join(listed, cond, "left_semi").drop("_ts_key")
+
+
 def owner_offence_summary(offences: DataFrame, plates: DataFrame) -> DataFrame:
     """(dni, offences, plates, last_fecha) per owner with at least one matched offence."""
     per_plate = (offences.where(F.col("patente").isNotNull())
@@ -203,6 +217,11 @@ def offences_of_listed_owners_job(spark: SparkSession, tables_dir: str) -> DataF
     return offences_of_listed_owners(*_tables(spark, tables_dir, "infraccion", "patentes", "veraz"))
 
 
+def offences_after_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences committed on or after the day the plate's owner was listed."""
+    return offences_after_listing(*_tables(spark, tables_dir, "infraccion", "patentes", "veraz"))
+
+
 def owner_offence_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner: offences, distinct plates involved and latest offence day."""
     return owner_offence_summary(read_table(spark, tables_dir, "infraccion"),

@@ -40,6 +40,7 @@ JOBS = {
     "offences_by_maker_severity": offences.offences_by_maker_severity_job,
     "late_offences": offences.late_offences_job,
     "offences_per_day": offences.offences_per_day_job,
+    "offences_after_listing": offences.offences_after_listing_job,
     "offence_gaps_by_plate": offences.offence_gaps_by_plate,
     "offences_by_owner_age": offences.offences_by_owner_age_job,
     "assign_serial": offences.assign_serial_job,

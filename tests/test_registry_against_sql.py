@@ -28,6 +28,7 @@ CASES = [
     (offences.offences_by_maker_severity_job, "offences_per_maker_severity"),
     (offences.late_offences_job, "late_loaded_offences"),
     (offences.offences_per_day_job, "offences_per_day"),
+    (offences.offences_after_listing_job, "offences_after_listing"),
     (offences.offence_gaps_by_plate, "offence_gaps"),
     (offences.offences_by_owner_age_job, "offences_by_owner_age"),
     (offences.sample_plate_owners, "sampled_plate_owners"),
