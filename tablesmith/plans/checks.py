@@ -23,9 +23,6 @@ from tablesmith.session import work_dir
 from tablesmith.sources.sinks import bucket_of, write_table
 from tablesmith.sources.tables import read_table
 
-PERSON_COLUMNS = ("dni", "nombre", "apellido", "sexo", "fecha_nac", "observ", "salario", "cuil")
-
-
 def sex_code_ok(col: str = "sexo") -> Column:
     """At most one character after trailing blanks, and upper case F, M or I."""
     return char_fits(col, V.SEX_WIDTH) & F.upper(F.rtrim(F.col(col))).isin(*V.SEX_CODES)

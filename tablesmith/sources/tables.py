@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REGISTRY_TABLES = ("persona", "empresas", "coche", "patentes", "infraccion", "veraz", "documento")
-CORPUS_TABLES = ("testgin", "randomtable", "word_list")
-GRID_TABLES = ("randtableii",)
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
