@@ -239,6 +239,36 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
         F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"))
 
 
+def column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
+    """(table_name, column_name, row_count, null_count, approx_distinct) for every column.
+
+    One aggregation per table: NULL counts are exact, distinct counts come from
+    HyperLogLog sketches (relative standard deviation ``rsd``) combined map-side,
+    so no column needs a shuffle of its values. Struct columns are profiled
+    field by field; array columns count NULL arrays only.
+    """
+    columns: list[tuple[str, Column]] = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() == "struct":
+            columns += [(f"{field.name}.{sub.name}", F.col(field.name).getField(sub.name))
+                        for sub in field.dataType.fields]
+        columns.append((field.name, F.col(field.name)))
+    aggs = [F.count(F.lit(1)).alias("_ts_rows")]
+    for i, (name, col) in enumerate(columns):
+        aggs.append(F.sum(col.isNull().cast("bigint")).alias(f"_ts_n{i}"))
+        typed = F.to_json(col) if name in {f.name for f in df.schema.fields
+                                           if f.dataType.typeName() in ("array", "struct", "map")} else col
+        aggs.append(F.approx_count_distinct(typed, rsd).alias(f"_ts_d{i}"))
+    one = df.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"_ts_n{i}").alias("null_count"),
+                              F.col(f"_ts_d{i}").alias("approx_distinct"))
+                     for i, (name, _) in enumerate(columns)])
+    return one.select(F.col("_ts_rows").alias("row_count"), F.inline(rows)).select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("row_count").cast("bigint"),
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
+        F.col("approx_distinct").cast("bigint"))
+
+
 def registry_tables(spark: SparkSession, tables_dir: str, names=("persona", "empresas", "coche", "patentes",
                                                                   "infraccion", "veraz", "documento")):
     return {n: read_table(spark, tables_dir, n) for n in names}
@@ -319,6 +349,15 @@ def dedupe_offences(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def profile_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and approximate distinct values of every column of the registry tables."""
+    profiles = [column_profile(df, name) for name, df in registry_tables(spark, tables_dir).items()]
+    out = profiles[0]
+    for p in profiles[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def load_registry_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and publish the raw registry with a quarantine; rows read, clean and rejected per table."""
     return load_registry(spark, tables_dir, out_dir or work_dir(spark, "registry_load"))

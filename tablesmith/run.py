@@ -31,6 +31,7 @@ JOBS = {
     "tag_duplicate_models": checks.tag_duplicate_models,
     "dedupe_offences": checks.dedupe_offences,
     "load_registry": checks.load_registry_job,
+    "profile_registry": checks.profile_registry,
     # owners, plates and offences
     "plates_by_owner": offences.plates_by_owner_job,
     "owner_plate_text": offences.owner_plate_text_job,

@@ -44,3 +44,18 @@ def test_job_matches_sql(spark, request, folder, job, sql_name):
     tables_dir = request.getfixturevalue(folder)
     n = assert_same(job(spark, tables_dir), tables_dir, reference_sql(sql_name))
     assert n >= 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_profile_counts_nulls_exactly_and_distincts_closely(spark, request, folder):
+    from tests.oracle import duck_rows
+    tables_dir = request.getfixturevalue(folder)
+    got = {(r.table_name, r.column_name): r for r in checks.profile_registry(spark, tables_dir).collect()}
+    for table, column in [("persona", "dni"), ("persona", "nombre"), ("infraccion", "patente"),
+                          ("infraccion", "gravedad"), ("patentes", "region"), ("documento", "documento.tipo")]:
+        _, rows = duck_rows(tables_dir, f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) "
+                                        f"FROM {table}")
+        total, nulls, distinct = rows[0]
+        r = got[(table, column)]
+        assert (r.row_count, r.null_count) == (total, nulls)
+        assert abs(r.approx_distinct - distinct) <= max(2, 0.06 * distinct)
