@@ -243,3 +243,16 @@ def test_stemmer_sample_pairs():
     from tablesmith.functions.english import stem
     wrong = [(w, want, stem(w)) for w, want in (p.split() for p in STEM_PAIRS.split("|")) if stem(w) != want]
     assert wrong == []
+
+
+def test_month_steps_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = timestamp_series(spark, datetime(2024, 1, 31, 23, 30), datetime(2024, 12, 31, 23, 30), "1 month") \
+            .select(F.unix_micros("ts").alias("us")).orderBy("us").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    from tablesmith.sources.series import add_months, epoch_micros, to_utc
+    start = to_utc(datetime(2024, 1, 31, 23, 30))
+    assert [r.us for r in rows] == [epoch_micros(add_months(start, i)) for i in range(12)]
