@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tablesmith.functions.draws import draw_int, uniform
 from tablesmith.operators import generators as G
 from tablesmith.operators.relational import assign_serial, sample_rows
 from tablesmith.plans import corpus, registry
@@ -191,3 +192,31 @@ def test_time_grid_batches_are_idempotent(spark):
     b1 = {(r.datein, r.anumber): r.arandomtext for r in table.where("batch = 1").collect()}
     b2 = {(r.datein, r.anumber): r.arandomtext for r in table.where("batch = 2").collect()}
     assert b1.keys() == b2.keys() and b1 != b2
+
+
+def test_generator_shares_at_one_hundred_thousand_rows(spark, sf01):
+    from tablesmith.plans.values import FIRST_NAMES
+    people = registry.generate_people(spark, date(2024, 6, 15), 42, 1, 100_000)
+    shares = {r.nombre: r["count"] / 100_000 for r in people.groupBy("nombre").count().collect()}
+    k = len(FIRST_NAMES)
+    expected = {n: (0.5 if i in (0, k - 1) else 1.0) / (k - 1) for i, n in enumerate(FIRST_NAMES)}
+    assert all(abs(shares[n] - expected[n]) <= 0.01 for n in FIRST_NAMES)
+    assert people.where(F.col("fecha_nac") >= F.lit(date(2024, 6, 15))).count() == 0
+
+    dictionary = corpus.load_dictionary(read_table(spark, sf01, "word_list")).cache()
+    words = {r.word for r in dictionary.collect()}
+    phrases = corpus.generate_phrases(spark, dictionary, 100_000, 1, 6, 42).cache()
+    drawn = G.random_words(spark.range(1, 100_001), "id",
+                           draw_int(uniform(42, "randomtable.k", F.col("id")), 1, 6), dictionary, 42,
+                           out="w", stream="randomtable.words")
+    lengths = dict(drawn.groupBy(F.size("w").alias("k")).count().collect())
+    chance = {1: 0.1, 2: 0.2, 3: 0.2, 4: 0.2, 5: 0.2, 6: 0.1}
+    assert all(abs(lengths[k] / 100_000 - chance[k]) <= 0.01 for k in chance)
+    sample = phrases.orderBy("id").limit(2000).collect()
+    pieces = {piece for w in words for piece in w.split(" ")}
+    assert all(set(r.description.split(" ")) <= pieces for r in sample)
+
+    arrays = corpus.generate_word_arrays(spark, dictionary, 5000, 4, 42)
+    rows = arrays.collect()
+    assert sorted(r.id for r in rows) == list(range(1, 5001))
+    assert all(len(r.array_column) == 4 and set(r.array_column) <= words for r in rows)
