@@ -60,6 +60,9 @@ def ingest_offences(spark: SparkSession, source_dir: str, target_dir: str, quara
 
     Runs until the files present at start are processed (``availableNow``);
     rerunning resumes from the checkpoints. Returns the two streaming queries.
+    The de-duplication state holds one ``watermark`` window of rows; when that
+    window is large, run the session with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``) so state spills to disk.
     """
     stream = read_offence_stream(spark, source_dir, max_files_per_trigger)
     checked = stream.withColumn("reason", invalid_reason())
