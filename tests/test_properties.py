@@ -220,3 +220,17 @@ def test_generator_shares_at_one_hundred_thousand_rows(spark, sf01):
     rows = arrays.collect()
     assert sorted(r.id for r in rows) == list(range(1, 5001))
     assert all(len(r.array_column) == 4 and set(r.array_column) <= words for r in rows)
+
+
+def test_same_seed_same_rows_under_any_partitioning(spark, sf01):
+    from tablesmith.sources.series import integer_series
+    people = registry.generate_people(spark, date(2024, 6, 15), 42, 1, 3000)
+    again = registry.generate_people(spark, date(2024, 6, 15), 42, 1, 3000).repartition(7, "nombre")
+    assert sorted(map(tuple, people.collect())) == sorted(map(tuple, again.collect()))
+    stored = read_table(spark, sf01, "persona").select("dni")
+    a = G.random_choice(stored, "label", ["x", "y", "z"], 42, "dni")
+    b = G.random_choice(stored.repartition(5).sortWithinPartitions(F.desc("dni")), "label", ["x", "y", "z"], 42, "dni")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    one = integer_series(spark, 1, 1000, num_partitions=1).select(uniform(7, "s", F.col("id")).alias("u"))
+    many = integer_series(spark, 1, 1000, num_partitions=9).select(uniform(7, "s", F.col("id")).alias("u"))
+    assert sorted(r.u for r in one.collect()) == sorted(r.u for r in many.collect())
