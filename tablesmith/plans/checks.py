@@ -19,7 +19,7 @@ from tablesmith.operators.quality import (flag_repeated_keys, impute_by_suffix,
                                           only_violations, orphan_counts, tag_duplicates)
 from tablesmith.operators.relational import duplicate_groups
 from tablesmith.plans import values as V
-from tablesmith.session import work_dir
+from tablesmith.session import run_concurrently, work_dir
 from tablesmith.sources.sinks import bucket_of, write_table
 from tablesmith.sources.tables import read_table
 
@@ -213,7 +213,7 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
     per table with rows read, clean and rejected.
     """
     base = out_dir.rstrip("/")
-    reads, written = [], []
+    reads, written, writes = [], [], []
     for table, schema in LOAD_SCHEMAS.items():
         raw = read_table(spark, tables_dir, table)
         typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in schema])
@@ -222,12 +222,14 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
         if table == "persona":
             checked = checked.withColumn("bucket", bucket_of("dni", width))
             balanced = checked.hint("rebalance", "status", "bucket").sortWithinPartitions("status", "bucket", "dni")
-            write_table(balanced, path, ["status", "bucket"])
+            writes.append(lambda df=balanced, p=path: write_table(df, p, ["status", "bucket"]))
         else:
-            write_table(checked, path, ["status"])
+            writes.append(lambda df=checked, p=path: write_table(df, p, ["status"]))
         reads.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(table).alias("table_name"),
                                                                            "rows_read"))
-        written.append(spark.read.parquet(path).groupBy(F.lit(table).alias("table_name")).agg(
+    run_concurrently(writes)
+    for table in LOAD_SCHEMAS:
+        written.append(spark.read.parquet(f"{base}/{table}").groupBy(F.lit(table).alias("table_name")).agg(
             F.sum(F.when(F.col("status") == "clean", 1).otherwise(0)).alias("rows_clean"),
             F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).alias("rows_rejected")))
     read_counts, out_counts = reads[0], written[0]

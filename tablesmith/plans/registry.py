@@ -21,6 +21,7 @@ from tablesmith.operators.generators import code_from_index, past_date, random_f
 from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, reference_totals, tag_duplicates
 from tablesmith.operators.relational import sample_distinct
 from tablesmith.plans import values as V
+from tablesmith.session import run_concurrently
 from tablesmith.sources.series import integer_series
 from tablesmith.sources.sinks import write_range_partitioned, write_table
 
@@ -223,9 +224,10 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
         if broken:
             raise ValueError(f"registry rules broken: {[tuple(r) for r in broken]}")
     base = out_dir.rstrip("/")
-    write_range_partitioned(tables["persona"], "dni", width, f"{base}/persona")
-    for name in ("empresas", "coche", "patentes", "infraccion", "veraz"):
-        write_table(tables[name], f"{base}/{name}")
+    writes = [lambda: write_range_partitioned(tables["persona"], "dni", width, f"{base}/persona")]
+    writes += [lambda n=name: write_table(tables[n], f"{base}/{n}")
+               for name in ("empresas", "coche", "patentes", "infraccion", "veraz")]
+    run_concurrently(writes)
     report.count()
     for df in tables.values():
         df.unpersist()

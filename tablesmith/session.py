@@ -8,6 +8,8 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/tablesmith/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: Iterable[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions (e.g. writes of separate tables) from driver threads.
+
+    Each action is its own Spark job; submitting them together lets small jobs
+    share the cluster instead of running one after another. Results come back
+    in order and the first error is raised.
+    """
+    todo = list(actions)
+    if len(todo) <= 1:
+        return [a() for a in todo]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(todo))) as pool:
+        return [f.result() for f in [pool.submit(a) for a in todo]]
