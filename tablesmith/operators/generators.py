@@ -159,5 +159,6 @@ def random_words(df: DataFrame, id_col: str, count: Column | int, dictionary: Da
     grouped = (joined.groupBy(id_col)
                      .agg(F.array_sort(F.collect_list(F.struct("_ts_slot", "_ts_word"))).alias("_ts_a"))
                      .select(id_col, F.col("_ts_a._ts_word").alias(out)))
-    empty = base.where(~F.coalesce(F.col("_ts_n") >= 1, F.lit(False))).select(id_col, F.lit(None).cast("array<string>").alias(out))
+    no_words = ~F.coalesce(F.col("_ts_n") >= 1, F.lit(False))
+    empty = base.where(no_words).select(id_col, F.lit(None).cast("array<string>").alias(out))
     return grouped.unionByName(empty)

@@ -202,8 +202,9 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
     Tables are generated in dependency order and persisted, so validation and
     the final writes reuse them; every value is a function of the seed, so a
     partition lost with an executor is recomputed to the same rows. With
-    ``strict`` the job raises before writing anything when any rule is broken. Outputs are replaced on every run: people under
-    ``out_dir/persona/bucket=<dni div width>``, the others as plain tables.
+    ``strict`` the job raises before writing anything when any rule is broken.
+    Outputs are replaced on every run (independent tables written concurrently):
+    people under ``out_dir/persona/bucket=<dni div width>``, the others as plain tables.
     """
     keep = StorageLevel.MEMORY_AND_DISK
     people = generate_people(spark, as_of, seed, people_lo, people_hi).persist(keep)

@@ -229,7 +229,8 @@ def test_same_seed_same_rows_under_any_partitioning(spark, sf01):
     assert sorted(map(tuple, people.collect())) == sorted(map(tuple, again.collect()))
     stored = read_table(spark, sf01, "persona").select("dni")
     a = G.random_choice(stored, "label", ["x", "y", "z"], 42, "dni")
-    b = G.random_choice(stored.repartition(5).sortWithinPartitions(F.desc("dni")), "label", ["x", "y", "z"], 42, "dni")
+    shuffled = stored.repartition(5).sortWithinPartitions(F.desc("dni"))
+    b = G.random_choice(shuffled, "label", ["x", "y", "z"], 42, "dni")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     one = integer_series(spark, 1, 1000, num_partitions=1).select(uniform(7, "s", F.col("id")).alias("u"))
     many = integer_series(spark, 1, 1000, num_partitions=9).select(uniform(7, "s", F.col("id")).alias("u"))
