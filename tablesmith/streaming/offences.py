@@ -53,46 +53,75 @@ def read_offence_stream(spark: SparkSession, source_dir: str, max_files_per_trig
                  .parquet(source_dir))
 
 
-def ingest_offences(spark: SparkSession, source_dir: str, target_dir: str, quarantine_dir: str,
-                    checkpoint_dir: str, watermark: str = "1 day", max_files_per_trigger: int = 1,
-                    wait: bool = True):
-    """Stream offences from ``source_dir`` into an append-only target and a quarantine.
+def ingest_offences(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                    watermark: str = "1 day", max_files_per_trigger: int = 1, wait: bool = True):
+    """Stream offences from ``source_dir`` into one append-only table split by ``status``.
+
+    The landing folder is read once. Valid rows (plate trimmed) are written
+    under ``status=kept``, repeats dropped; invalid rows go under
+    ``status=quarantined`` with their ``reason`` and ``origin`` (landing file and
+    row), every copy kept. The Parquet file sink and its checkpoint make the
+    table exactly-once; read it as a whole folder (its commit log then decides
+    which files count) and filter on ``status``. Runs until the files present at
+    start are processed (``availableNow``); rerunning resumes from the
+    checkpoint. Returns the streaming query.
 
-    Runs until the files present at start are processed (``availableNow``);
-    rerunning resumes from the checkpoints. Returns the two streaming queries.
     The de-duplication state holds one ``watermark`` window of rows; when that
     window is large, run the session with the RocksDB state store provider
     (``spark.sql.streaming.stateStore.providerClass``) so state spills to disk.
     """
     stream = read_offence_stream(spark, source_dir, max_files_per_trigger)
-    checked = stream.withColumn("reason", invalid_reason())
-    valid = (checked.where(F.col("reason").isNull())
-                    .select(F.rtrim("patente").alias("patente"), "fecha", "gravedad", "cargado")
-                    .withWatermark("cargado", watermark)
-                    .dropDuplicates(OFFENCE_COLUMNS))
-    rejected = checked.where(F.col("reason").isNotNull())
-    base = checkpoint_dir.rstrip("/")
-    target_q = (valid.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", f"{base}/target")
-                     .trigger(availableNow=True).start(target_dir))
-    quarantine_q = (rejected.writeStream.format("parquet").outputMode("append")
-                            .option("checkpointLocation", f"{base}/quarantine")
-                            .trigger(availableNow=True).start(quarantine_dir))
+    reason = invalid_reason()
+    origin = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+    staged = stream.select(
+        F.when(reason.isNull(), F.rtrim("patente")).otherwise(F.col("patente")).alias("patente"),
+        "fecha", "gravedad", "cargado",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), origin).alias("origin"),
+        F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
+    )
+    deduped = (staged.withWatermark("cargado", watermark)
+                     .dropDuplicates(OFFENCE_COLUMNS + ["reason", "origin", "status"]))
+    query = (deduped.writeStream.format("parquet").outputMode("append")
+                    .partitionBy("status")
+                    .option("checkpointLocation", checkpoint_dir)
+                    .trigger(availableNow=True).start(out_dir))
     if wait:
-        target_q.awaitTermination()
-        quarantine_q.awaitTermination()
-    return target_q, quarantine_q
+        query.awaitTermination()
+    return query
+
+
+def kept_offences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The kept rows of an ingested offence table (committed files only)."""
+    return spark.read.parquet(out_dir).where(F.col("status") == "kept").select(*OFFENCE_COLUMNS)
+
+
+def quarantined_offences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined rows of an ingested offence table, with reason and origin."""
+    return spark.read.parquet(out_dir).where(F.col("status") == "quarantined").drop("status")
+
+
+INGESTED_SCHEMA = T.StructType(OFFENCE_SCHEMA.fields + [
+    T.StructField("reason", T.StringType()), T.StructField("origin", T.StringType()),
+    T.StructField("status", T.StringType())])
 
 
-def count_offences(spark: SparkSession, kept_dir: str, counts_dir: str, late_dir: str, checkpoint_dir: str,
-                   lag_days: int = 30, max_files_per_trigger: int = 1, wait: bool = True):
-    """Stream kept offences into per-(day, severity) counts, routing late rows to ``late_dir``.
+def count_offences(spark: SparkSession, ingested_dir: str, counts_dir: str, late_dir: str, checkpoint_dir: str,
+                   lag_days: int = 30, max_files_per_trigger: int = 1000, wait: bool = True):
+    """Stream the kept offences of an ingested table into per-(day, severity) counts,
+    routing late rows to ``late_dir``.
 
     The counts are kept in complete mode (one state row per group) and each
     micro-batch replaces the counts table with the current totals, so a replay
-    after a restart rewrites the same totals. Returns the two streaming queries.
+    after a restart rewrites the same totals. Counting does not depend on
+    arrival order, so micro-batches may take many files at once. Returns the two
+    streaming queries.
     """
-    stream = read_offence_stream(spark, kept_dir, max_files_per_trigger).withColumn("late", is_late(lag_days))
+    stream = (spark.readStream.schema(INGESTED_SCHEMA)
+                   .option("maxFilesPerTrigger", max_files_per_trigger)
+                   .parquet(ingested_dir)
+                   .where(F.col("status") == "kept").select(*OFFENCE_COLUMNS)
+                   .withColumn("late", is_late(lag_days)))
     base = checkpoint_dir.rstrip("/")
     late_q = (stream.where(F.col("late")).drop("late")
                     .writeStream.format("parquet").outputMode("append")

@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tablesmith.session import work_dir
-from tablesmith.streaming.offences import OFFENCE_SCHEMA, count_offences, ingest_offences
+from tablesmith.streaming.offences import (OFFENCE_SCHEMA, count_offences, ingest_offences, kept_offences,
+                                          quarantined_offences)
 
 # Offence rows made up for the test, in load order, split over three arriving files.
 FILE_1 = [
@@ -23,6 +24,9 @@ FILE_3 = [
     ("XYZ999", date(2026, 1, 2), "MEDIO", datetime(2026, 1, 2, 10)),    # repeat of a row in file 2
     ("QQQ111", date(2026, 1, 3), "GRAVE", datetime(2026, 1, 3, 8)),
 ]
+FILE_4 = [
+    (None, date(2026, 1, 1), "MEDIO", datetime(2026, 1, 3, 12)),        # another row without a plate
+]
 
 
 def _land(spark, folder, rows):
@@ -31,29 +35,32 @@ def _land(spark, folder, rows):
 
 def test_ingest_survives_restart_and_counts_late_rows(spark):
     base = work_dir(spark, "stream-test")
-    landing, target, quarantine, ckpt = (f"{base}/{n}" for n in ("landing", "target", "quarantine", "ckpt"))
+    landing, ingested, ckpt = (f"{base}/{n}" for n in ("landing", "ingested", "ckpt"))
     _land(spark, landing, FILE_1)
     _land(spark, landing, FILE_2)
-    ingest_offences(spark, landing, target, quarantine, ckpt)
-    assert spark.read.parquet(target).count() == 3
+    ingest_offences(spark, landing, ingested, ckpt)
+    assert kept_offences(spark, ingested).count() == 3
 
     _land(spark, landing, FILE_3)
-    ingest_offences(spark, landing, target, quarantine, ckpt)
-    ingest_offences(spark, landing, target, quarantine, ckpt)
+    _land(spark, landing, FILE_4)
+    ingest_offences(spark, landing, ingested, ckpt)
+    ingest_offences(spark, landing, ingested, ckpt)
 
-    kept = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    kept = sorted(tuple(r) for r in kept_offences(spark, ingested).collect())
     assert kept == sorted([
         ("ABC123", date(2026, 1, 1), "GRAVE", datetime(2026, 1, 1, 10)),
         ("XYZ999", date(2025, 11, 1), "MEDIO", datetime(2026, 1, 2, 9)),
         ("XYZ999", date(2026, 1, 2), "MEDIO", datetime(2026, 1, 2, 10)),
         ("QQQ111", date(2026, 1, 3), "GRAVE", datetime(2026, 1, 3, 8)),
     ])
-    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
-    assert reasons == ["gravedad_undeclared", "patente_null", "patente_width"]
+    quarantined = quarantined_offences(spark, ingested).collect()
+    reasons = sorted(r.reason for r in quarantined)
+    assert reasons == ["gravedad_undeclared", "patente_null", "patente_null", "patente_width"]
+    assert len({r.origin for r in quarantined}) == 4
 
     counts_dir, late_dir, ckpt2 = f"{base}/counts", f"{base}/late", f"{base}/ckpt2"
-    count_offences(spark, target, counts_dir, late_dir, ckpt2, lag_days=30)
-    count_offences(spark, target, counts_dir, late_dir, ckpt2, lag_days=30)
+    count_offences(spark, ingested, counts_dir, late_dir, ckpt2, lag_days=30)
+    count_offences(spark, ingested, counts_dir, late_dir, ckpt2, lag_days=30)
     counts = {(r.fecha, r.gravedad): (r.offences, r.late) for r in spark.read.parquet(counts_dir).collect()}
     assert counts == {
         (date(2026, 1, 1), "GRAVE"): (1, 0),
