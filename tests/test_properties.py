@@ -235,3 +235,19 @@ def test_same_seed_same_rows_under_any_partitioning(spark, sf01):
     one = integer_series(spark, 1, 1000, num_partitions=1).select(uniform(7, "s", F.col("id")).alias("u"))
     many = integer_series(spark, 1, 1000, num_partitions=9).select(uniform(7, "s", F.col("id")).alias("u"))
     assert sorted(r.u for r in one.collect()) == sorted(r.u for r in many.collect())
+
+
+def test_lexeme_postings_vectors_and_search_agree(spark, sf01):
+    from tablesmith.operators import lexemes
+    phrases = read_table(spark, sf01, "randomtable")
+    vectors = lexemes.lexeme_vectors(phrases, "id", "description").cache()
+    postings = lexemes.lexeme_postings(phrases, "id", "description").cache()
+    assert sorted((r.lexeme, r.id) for r in vectors.select("lexeme", "id").collect()) == \
+        sorted((r.lexeme, r.id) for r in postings.collect())
+    common = [r.lexeme for r in postings.groupBy("lexeme").count().orderBy(F.desc("count"), "lexeme").limit(2)
+              .collect()]
+    by_lexeme = {lx: {r.id for r in postings.where(F.col("lexeme") == lx).collect()} for lx in common}
+    found = {r.id for r in lexemes.lexeme_search(phrases, "id", "description", common).collect()}
+    assert found == by_lexeme[common[0]] & by_lexeme[common[1]]
+    limited = lexemes.lexeme_postings(phrases, "id", "description", terms=[common[0], "the"])
+    assert {r.lexeme for r in limited.collect()} == {common[0]}
