@@ -1,20 +1,22 @@
 """Offences as a stream: ingest with quarantine and de-duplication, then running counts.
 
-Offence files land in a folder in load order. The ingest job reads them with
-the file stream source, sends invalid rows with a reason to a quarantine sink,
-trims the plate of valid rows and drops rows already seen. De-duplication
-keeps state only for a watermark window on the load timestamp (copies share
-it), so state stays bounded however long the stream runs. Both sinks are
-Parquet file sinks with their own checkpoints, which makes them exactly-once:
-a restart after a stop neither loses nor repeats rows.
-
-The counting job reads the ingest target as a stream, routes late rows (loaded
-``lag_days`` or more after the offence day) to their own sink and keeps a
-count per (day, severity); its state is one row per group, not per offence.
+Offence files land in a folder in load order. The ingest job reads them once
+with the file stream source, trims the plate of valid rows, drops rows already
+seen and marks invalid rows with a reason and their file and row of origin.
+De-duplication keeps state only for a watermark window on the load timestamp
+(copies share it), so state stays bounded however long the stream runs. One
+Parquet file sink, partitioned by kept or quarantined, and its checkpoint make
+the output exactly-once: a restart after a stop neither loses nor repeats rows.
+
+The counting job reads the kept rows as a stream, routes late rows (loaded
+``lag_days`` or more after the offence day) to their own folder and writes
+per-batch count deltas that sum to the count per (day, severity); it keeps no
+streaming state at all.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,11 +113,14 @@ def count_offences(spark: SparkSession, ingested_dir: str, counts_dir: str, late
     """Stream the kept offences of an ingested table into per-(day, severity) counts,
     routing late rows to ``late_dir``.
 
-    The counts are kept in complete mode (one state row per group) and each
-    micro-batch replaces the counts table with the current totals, so a replay
-    after a restart rewrites the same totals. Counting does not depend on
-    arrival order, so micro-batches may take many files at once. Returns the two
-    streaming queries.
+    One stateless query reads the ingested table once. Each micro-batch writes
+    its late rows to ``late_dir/batch=<id>`` and its count deltas to
+    ``<checkpoint_dir>/deltas/batch=<id>``; a replay after a restart rewrites
+    the same two folders, so nothing is lost or counted twice. When the stream
+    has caught up, ``counts_dir`` is replaced with the totals of all deltas
+    (one row per group, however many batches). Counting does not depend on
+    arrival order, so micro-batches may take many files at once. Returns the
+    streaming query.
     """
     stream = (spark.readStream.schema(INGESTED_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -123,22 +128,33 @@ def count_offences(spark: SparkSession, ingested_dir: str, counts_dir: str, late
                    .where(F.col("status") == "kept").select(*OFFENCE_COLUMNS)
                    .withColumn("late", is_late(lag_days)))
     base = checkpoint_dir.rstrip("/")
-    late_q = (stream.where(F.col("late")).drop("late")
-                    .writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", f"{base}/late")
-                    .trigger(availableNow=True).start(late_dir))
-    totals = stream.groupBy("fecha", "gravedad").agg(
-        F.sum(F.when(F.col("late"), 0).otherwise(1)).cast("bigint").alias("offences"),
-        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
-
-    counts_q = (totals.writeStream.outputMode("complete")
-                      .option("checkpointLocation", f"{base}/counts")
-                      .foreachBatch(publish)
-                      .trigger(availableNow=True).start())
+    deltas_dir = f"{base}/deltas"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
+        (batch.groupBy("fecha", "gravedad")
+              .agg(F.sum(F.when(F.col("late"), 0).otherwise(1)).cast("bigint").alias("offences"),
+                   F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"))
+              .write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}"))
+        batch.unpersist()
+
+    query = (stream.writeStream.option("checkpointLocation", f"{base}/stream")
+                   .foreachBatch(process).trigger(availableNow=True).start())
     if wait:
-        late_q.awaitTermination()
-        counts_q.awaitTermination()
-    return late_q, counts_q
+        query.awaitTermination()
+        publish_counts(spark, deltas_dir, counts_dir)
+    return query
+
+
+def publish_counts(spark: SparkSession, deltas_dir: str, counts_dir: str) -> str:
+    """Replace ``counts_dir`` with the totals per (day, severity) of all count deltas."""
+    schema = "fecha date, gravedad string, offences bigint, late bigint, batch bigint"
+    try:
+        deltas = spark.read.schema(schema).parquet(deltas_dir)
+    except AnalysisException:
+        deltas = spark.createDataFrame([], schema)
+    totals = deltas.groupBy("fecha", "gravedad").agg(F.sum("offences").cast("bigint").alias("offences"),
+                                                    F.sum("late").cast("bigint").alias("late"))
+    totals.write.mode("overwrite").parquet(counts_dir)
+    return counts_dir
