@@ -15,7 +15,7 @@ from tablesmith.operators.relational import (assign_serial, collect_array, colle
                                              sample_distinct, sample_rows)
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
-from tablesmith.sources.sinks import partition_lookup, write_range_partitioned
+from tablesmith.sources.sinks import bucket_value, partition_lookup, write_range_partitioned
 from tablesmith.sources.tables import read_table, read_with_position, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -196,6 +196,27 @@ def people_with_document(documents: DataFrame, people: DataFrame, tipo, num) ->
     return people.join(holders, "dni", "left_semi").distinct()
 
 
+def people_with_document_in_buckets(spark: SparkSession, documents: DataFrame, people_folder: str, tipo: str,
+                                    num: int, width: int = V.BUCKET_WIDTH, max_keys: int = 10_000) -> DataFrame:
+    """Like :func:`people_with_document`, reading only the buckets that can hold the holders.
+
+    ``people_folder`` is a people table written by ``write_range_partitioned``.
+    The holders' IDs are fetched first; when there are at most ``max_keys`` of
+    them, the people folder is filtered on their buckets (a partition filter, so
+    other bucket folders are never listed or read) and on the IDs themselves.
+    More holders fall back to a semi-join over the whole folder.
+    """
+    holders = (documents.where((F.col("documento.tipo") == F.lit(tipo)) & (F.col("documento.num") == F.lit(num)))
+                        .select("dni").where(F.col("dni").isNotNull()).distinct())
+    ids = [r.dni for r in holders.limit(max_keys + 1).collect()]
+    people = spark.read.parquet(people_folder)
+    if len(ids) > max_keys:
+        return people.join(holders, "dni", "left_semi").drop("bucket").distinct()
+    buckets = sorted({bucket_value(i, width) for i in ids})
+    return (people.where(F.col("bucket").isin(*buckets) & F.col("dni").isin(*ids))
+                  .drop("bucket").distinct())
+
+
 # Jobs over a folder of tables.
 
 def plates_by_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame:

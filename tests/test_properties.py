@@ -251,3 +251,19 @@ def test_lexeme_postings_vectors_and_search_agree(spark, sf01):
     assert found == by_lexeme[common[0]] & by_lexeme[common[1]]
     limited = lexemes.lexeme_postings(phrases, "id", "description", terms=[common[0], "the"])
     assert {r.lexeme for r in limited.collect()} == {common[0]}
+
+
+def test_document_lookup_reads_only_the_holders_buckets(spark, sf01):
+    from tablesmith.plans.offences import people_with_document, people_with_document_in_buckets
+    docs = read_table(spark, sf01, "documento")
+    people = read_table(spark, sf01, "persona")
+    folder = work_dir(spark, "people-for-docs")
+    write_range_partitioned(people, "dni", 1000, folder)
+    row = (docs.where(F.col("documento.tipo") == "DNI").join(people.select("dni"), "dni")
+               .select(F.col("documento.num").alias("num")).where(F.col("num").isNotNull()).orderBy("num").first())
+    expected = sorted(map(tuple, people_with_document(docs, people, "DNI", row.num).collect()))
+    got = people_with_document_in_buckets(spark, docs, folder, "DNI", row.num, width=1000)
+    assert sorted(map(tuple, got.collect())) == expected and expected
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", _plan(got))
+    fallback = people_with_document_in_buckets(spark, docs, folder, "DNI", row.num, width=1000, max_keys=0)
+    assert sorted(map(tuple, fallback.collect())) == expected
