@@ -15,7 +15,7 @@ from tablesmith.operators.relational import (assign_serial, collect_array, colle
                                              sample_distinct, sample_rows)
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
-from tablesmith.sources.sinks import bucket_value, partition_lookup, write_range_partitioned
+from tablesmith.sources.sinks import bucket_value, partition_lookup, read_bucketed, write_range_partitioned
 from tablesmith.sources.tables import read_table, read_with_position, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -311,7 +311,7 @@ def write_persona_partitioned(spark: SparkSession, tables_dir: str, out_dir: str
     """Write people into ``dni div width`` buckets and return every row read back with its bucket."""
     out = out_dir or work_dir(spark, "persona_buckets")
     write_range_partitioned(read_table(spark, tables_dir, "persona"), "dni", width, out)
-    return spark.read.parquet(out)
+    return read_bucketed(spark, out)
 
 
 def lookup_person_by_dni(spark: SparkSession, tables_dir: str, value: int | None = None,

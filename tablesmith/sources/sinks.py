@@ -81,6 +81,13 @@ def write_range_partitioned(df: DataFrame, key: str, width: int, path: str,
     return path
 
 
+def read_bucketed(spark: SparkSession, path: str, bucket_col: str = "bucket") -> DataFrame:
+    """A range-bucketed folder read back whole, with the bucket column as bigint
+    (partition discovery would otherwise infer the narrowest integer type)."""
+    df = spark.read.parquet(path)
+    return df.withColumn(bucket_col, F.col(bucket_col).cast("bigint"))
+
+
 def partition_lookup(spark: SparkSession, path: str, key: str, width: int, value: int,
                      bucket_col: str = "bucket", keep_bucket: bool = False) -> DataFrame:
     """Rows with ``key = value`` from a range-bucketed folder, reading one bucket.
