@@ -326,4 +326,6 @@ def lookup_person_by_dni(spark: SparkSession, tables_dir: str, value: int | None
         write_range_partitioned(read_table(spark, tables_dir, "persona"), "dni", width, folder)
     if value is None:
         value = read_table(spark, tables_dir, "persona").select(F.max("dni")).first()[0]
+    if value is None:
+        return read_table(spark, tables_dir, "persona").limit(0)
     return partition_lookup(spark, folder, "dni", width, value)
