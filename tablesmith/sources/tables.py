@@ -27,3 +27,24 @@ def read_with_position(spark: SparkSession, path: str, out: str = "_pos") -> Dat
         F.concat_ws(":", F.col("_metadata.file_name"),
                     F.col("_metadata.row_index").cast("string")).alias(out),
     )
+
+
+def read_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """A newline-separated word file as (line_no, word), numbered 1.. in file order.
+
+    Lines are split at newlines only and keep their text exactly (a carriage
+    return before the newline stays);
+    the numbering follows file name, then position inside the file, so a folder
+    of word files is numbered file after file.
+    """
+    from tablesmith.operators.relational import assign_serial
+
+    raw = spark.read.option("lineSep", "\n").text(path)
+    lines = raw.select(F.col("_metadata.file_name").alias("_ts_file"),
+                       F.monotonically_increasing_id().alias("_ts_at"), F.col("value").alias("word"))
+    return assign_serial(lines, ["_ts_file", "_ts_at"], out="line_no").select("line_no", "word")
+
+
+def inline_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small literal table (e.g. a dimension list) from Python rows and a DDL schema."""
+    return spark.createDataFrame(list(rows), schema)

@@ -256,3 +256,23 @@ def test_month_steps_ignore_the_session_time_zone(spark):
     from tablesmith.sources.series import add_months, epoch_micros, to_utc
     start = to_utc(datetime(2024, 1, 31, 23, 30))
     assert [r.us for r in rows] == [epoch_micros(add_months(start, i)) for i in range(12)]
+
+
+def test_word_file_to_numbered_dictionary(spark):
+    import os
+
+    from tablesmith.plans.corpus import load_dictionary
+    from tablesmith.session import work_dir
+    from tablesmith.sources.tables import inline_table, read_word_file
+    folder = work_dir(spark, "word-file").replace("file:", "")
+    os.makedirs(folder)
+    # A made-up word file with blank lines, a repeat, a carriage return and a final newline.
+    with open(os.path.join(folder, "words.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("alpha\nbeta\n\n  \ngamma\r\nbeta\nDelta\n")
+    lines = read_word_file(spark, folder).orderBy("line_no").collect()
+    assert [(r.line_no, r.word) for r in lines] == [
+        (1, "alpha"), (2, "beta"), (3, ""), (4, "  "), (5, "gamma\r"), (6, "beta"), (7, "Delta")]
+    words = [(r.pos, r.word) for r in load_dictionary(read_word_file(spark, folder)).orderBy("pos").collect()]
+    assert words == [(1, "alpha"), (2, "beta"), (3, "gamma\r"), (4, "beta"), (5, "Delta")]
+    t = inline_table(spark, [("OPEL", "Germany")], "id_emp string, pais string")
+    assert t.collect()[0].pais == "Germany"
