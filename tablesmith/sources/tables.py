@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.operators.relational import assign_serial
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,12 +35,10 @@ def read_word_file(spark: SparkSession, path: str) -> DataFrame:
     """A newline-separated word file as (line_no, word), numbered 1.. in file order.
 
     Lines are split at newlines only and keep their text exactly (a carriage
-    return before the newline stays);
-    the numbering follows file name, then position inside the file, so a folder
-    of word files is numbered file after file.
+    return before the newline stays). The numbering follows file name, then
+    position inside the file, so a folder of word files is numbered file after
+    file.
     """
-    from tablesmith.operators.relational import assign_serial
-
     raw = spark.read.option("lineSep", "\n").text(path)
     lines = raw.select(F.col("_metadata.file_name").alias("_ts_file"),
                        F.monotonically_increasing_id().alias("_ts_at"), F.col("value").alias("word"))
