@@ -87,50 +87,57 @@ def _firsts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, repeated
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, h, known): anchors by word position; known ones repeat within the chunk.
+def _anchor_hashes(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where anchors stand among all words, and 48 bits of their hashes: enough to find candidates."""
+    doc = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    at = np.arange(len(words)) - begins[doc]
+    picked = np.flatnonzero(np.isin(at % PERIOD, COVER) & (at + ANCHOR <= np.diff(begins)[doc]))
+    return picked, (_spans(words, picked, picked + ANCHOR, 0) >> np.uint64(16)).view(np.int64)
 
-    A hash that repeats here is sent once; the other rows get a number of their own as h.
-    """
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, h, known): each different anchor of a chunk once, and those that repeat within the
+    chunk, as known, for every document that holds them."""
     for batch in text_chunks(batches):
         (words,), begins = _hashed_words(raw_texts(batch), 1)
-        doc = np.repeat(np.arange(batch.num_rows), np.diff(begins))
-        at = np.arange(len(words)) - begins[doc]
-        picked = np.flatnonzero(np.isin(at % PERIOD, COVER) & (at + ANCHOR <= np.diff(begins)[doc]))
-        h = _spans(words, picked, picked + ANCHOR, 0)
+        picked, h = _anchor_hashes(words, begins)
+        doc = np.searchsorted(begins, picked, side="right") - 1
         first, repeated = _firsts(h)
-        h = np.where(first, h, _mixed(h + picked.astype(np.uint64)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(doc[picked])), pa.array(at[picked].astype(np.int32)),
-             pa.array(h.view(np.int64)), pa.array(repeated)], ["doc_id", "at", "h", "known"])
+        for rows, known in ((first, False), (repeated, True)):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc[rows])), pa.array(h[rows]),
+                 pa.array(np.full(rows.sum(), known))], ["doc_id", "h", "known"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, body, at, h, g, known): windows that hold a repeated anchor, by 128 bits of hash.
+    """(doc_id, at, h, g): windows that hold a repeated anchor, by 96 bits of hash.
 
-    Of equal windows in a chunk the earliest is sent; known marks the others, which repeat it.
+    Of equal windows in a chunk only the earliest is compared further. The others repeat it;
+    they have no g and, as h, a number of their document.
     """
     for batch in text_chunks(batches):
         batch = _by_document(batch)
         lanes, begins = _hashed_words(raw_texts(batch), 2)
         near = np.zeros(begins[-1] + 1, np.int32)
-        for begin, end, anchors in zip(begins, begins[1:], batch.column("anchors")):
+        picked, hashes = _anchor_hashes(lanes[0], begins)
+        for i, (begin, end, anchors) in enumerate(zip(begins, begins[1:], batch.column("anchors"))):
             if anchors.is_valid and end - begin >= WINDOW:
-                found = np.asarray(anchors.values)
+                own = slice(*np.searchsorted(picked, (begin, end)))
+                found = picked[own][np.isin(hashes[own], np.asarray(anchors.values))]
                 # a window that holds the whole anchor starts up to PERIOD - 1 words before it
-                np.add.at(near, begin + np.maximum(found - PERIOD + 1, 0), 1)
-                np.add.at(near, begin + np.minimum(found, end - begin - WINDOW) + 1, -1)
+                np.add.at(near, np.maximum(found - PERIOD + 1, begin), 1)
+                np.add.at(near, np.minimum(found, end - WINDOW) + 1, -1)
         picked = np.flatnonzero(np.cumsum(near[:-1]) > 0)
         h, g = (_spans(lane, picked, picked + WINDOW, i) for i, lane in enumerate(lanes))
         doc = np.searchsorted(begins, picked, side="right") - 1
-        at = picked - begins[doc]
-        ids = batch.column("doc_id").take(pa.array(doc))
-        first, _ = _firsts(h ^ (g << np.uint64(1)))
+        at = picked - begins[doc] + (np.asarray(batch.column("body"))[doc] << 32)
+        first, _ = _firsts(h ^ (g & np.uint64(0xFFFFFFFF)))
+        own = _mixed(np.asarray(batch.column("body").cast(pa.int64())).view(np.uint64) + begins[:-1].astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [ids, batch.column("body").take(pa.array(doc)), pa.array(at.astype(np.int32)),
-             pa.array(np.where(first, h, _mixed(h + picked.astype(np.uint64))).view(np.int64)),
-             pa.array(g.view(np.int64)), pa.array(~first)],
-            ["doc_id", "body", "at", "h", "g", "known"])
+            [batch.column("doc_id").take(pa.array(doc)), pa.array(at),
+             pa.array(np.where(first, h, own[doc]).view(np.int64)),
+             pa.array((g & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), mask=~first)],
+            ["doc_id", "at", "h", "g"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +149,8 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((len(words), 0, b" ".join(words)))
                 continue
             cover = np.zeros(len(words) + 1, np.int32)
-            found = np.asarray(repeats.values.field("at"))[np.asarray(repeats.values.field("body")) == body]
+            found = np.asarray(repeats.values)
+            found = found[found >> 32 == body] & 0xFFFFFFFF
             np.add.at(cover, found, 1)
             np.add.at(cover, found + WINDOW, -1)
             kept = np.flatnonzero(np.cumsum(cover[:-1]) == 0).tolist()
@@ -162,20 +170,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     that are equal in doc_id and text are not repeats of each other; rows that share only the
     doc_id are documents of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("body"))
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "doc_id long, at int, h long, known boolean")
-    shared = (anchors.withColumn("times", F.count("*").over(Window.partitionBy("h")))
-              .where("known or times > 1").groupBy(F.col("doc_id").alias("of_doc"))
-              .agg(F.collect_list("at").alias("anchors")))
+    body = F.shiftrightunsigned(F.xxhash64("text"), 33)  # tells texts with the same doc_id apart
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", body.alias("body"))
+    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "doc_id long, h long, known boolean")
+    same = Window.partitionBy("h", F.when(F.col("known"), F.col("doc_id")))
+    shared = (anchors.withColumn("times", F.count("*").over(same)).where("known or times > 1")
+              .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("h").alias("anchors")))
     # Both joins keep all documents and use the same key, so the texts are shuffled once for both.
     windows = (docs.join(shared, docs["doc_id"].eqNullSafe(shared["of_doc"]), "left")
                .select("doc_id", "body", "text", "anchors")
-               .mapInArrow(_windows, "doc_id long, body long, at int, h long, g long, known boolean"))
-    same = Window.partitionBy("h", "g").orderBy(F.col("doc_id").asc_nulls_last(), "body", "at")
-    earliest = F.first(F.struct("doc_id", "body", "at")).over(same)
-    repeats = (windows.withColumn("earliest", earliest)
-               .where(F.col("known") | ~F.struct("doc_id", "body", "at").eqNullSafe(F.col("earliest")))
-               .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set(F.struct("body", "at")).alias("repeats")))
+               .mapInArrow(_windows, "doc_id long, at long, h long, g int"))
+    same = Window.partitionBy("h", "g").orderBy(F.col("doc_id").asc_nulls_last(), "at")
+    repeats = (windows.select("*", F.first("doc_id").over(same).alias("first_doc"), F.first("at").over(same).alias("first_at"))
+               .where(F.col("g").isNull() | ~F.col("doc_id").eqNullSafe(F.col("first_doc")) | (F.col("at") != F.col("first_at")))
+               .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("at").alias("repeats")))
     return (docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["of_doc"]), "left")
             .select("doc_id", "body", "text", "repeats")
             .mapInArrow(_cleaned, "doc_id long, n_words long, n_removed long, kept string"))
