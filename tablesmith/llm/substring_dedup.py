@@ -28,6 +28,7 @@ WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)  # a difference cover of 13: every difference modulo 13 occurs
 ANCHOR = WINDOW - PERIOD + 1
+STRETCH = 16  # the usual number of windows that are compared at once
 _BASES = (0x9E3779B97F4A7C15 | 5, 0xC2B2AE3D27D4EB4F & ~7 | 5)
 
 
@@ -109,35 +110,74 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.full(rows.sum(), known))], ["doc_id", "h", "known"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, h, g): windows that hold a repeated anchor, by 96 bits of hash.
+def _units(batch: pa.RecordBatch, begins: np.ndarray, lanes: list[np.ndarray], starts: np.ndarray,
+           sizes: np.ndarray) -> pa.RecordBatch:
+    """(doc_id, at, n, h, g): units of n consecutive windows, by 96 bits of hash.
 
-    Of equal windows in a chunk only the earliest is compared further. The others repeat it;
-    they have no g and, as h, a number of their document.
+    at also holds the document's body, in its upper half. Of equal units in a chunk only the
+    earliest is compared further. The others repeat it; they have no g and, as h, a number of their document.
     """
+    h, g = (_spans(lane, starts, starts + sizes + WINDOW - 1, i) for i, lane in enumerate(lanes))
+    doc = np.searchsorted(begins, starts, side="right") - 1
+    body = np.asarray(batch.column("body"))
+    first, _ = _firsts(h ^ (g & np.uint64(0xFFFFFFFF)))
+    own = _mixed(body.view(np.uint64) + begins[:-1].astype(np.uint64))
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(pa.array(doc)), pa.array(starts - begins[doc] + (body[doc] << 32)),
+         pa.array(sizes.astype(np.int32)), pa.array(np.where(first, h, own[doc]).view(np.int64)),
+         pa.array((g & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), mask=~first)],
+        ["doc_id", "at", "n", "h", "g"])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that hold a repeated anchor, as stretches cut where two words have certain hashes."""
     for batch in text_chunks(batches):
         batch = _by_document(batch)
         lanes, begins = _hashed_words(raw_texts(batch), 2)
         near = np.zeros(begins[-1] + 1, np.int32)
         picked, hashes = _anchor_hashes(lanes[0], begins)
-        for i, (begin, end, anchors) in enumerate(zip(begins, begins[1:], batch.column("anchors"))):
+        for begin, end, anchors in zip(begins, begins[1:], batch.column("anchors")):
             if anchors.is_valid and end - begin >= WINDOW:
                 own = slice(*np.searchsorted(picked, (begin, end)))
                 found = picked[own][np.isin(hashes[own], np.asarray(anchors.values))]
                 # a window that holds the whole anchor starts up to PERIOD - 1 words before it
                 np.add.at(near, np.maximum(found - PERIOD + 1, begin), 1)
                 np.add.at(near, np.minimum(found, end - WINDOW) + 1, -1)
-        picked = np.flatnonzero(np.cumsum(near[:-1]) > 0)
-        h, g = (_spans(lane, picked, picked + WINDOW, i) for i, lane in enumerate(lanes))
-        doc = np.searchsorted(begins, picked, side="right") - 1
-        at = picked - begins[doc] + (np.asarray(batch.column("body"))[doc] << 32)
-        first, _ = _firsts(h ^ (g & np.uint64(0xFFFFFFFF)))
-        own = _mixed(np.asarray(batch.column("body").cast(pa.int64())).view(np.uint64) + begins[:-1].astype(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(doc)), pa.array(at),
-             pa.array(np.where(first, h, own[doc]).view(np.int64)),
-             pa.array((g & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), mask=~first)],
-            ["doc_id", "at", "h", "g"])
+        windows = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+        cut = (lanes[0][windows] ^ lanes[0][windows + 1] >> np.uint64(1)) % np.uint64(STRETCH) == 0
+        cuts = np.flatnonzero(cut | (np.diff(windows, prepend=-2) != 1))
+        yield _units(batch, begins, lanes, windows[cuts], np.diff(cuts, append=len(windows)))
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches as they are, and the single windows of all other stretches."""
+    for batch in text_chunks(batches):
+        batch = _by_document(batch)
+        lanes, begins = _hashed_words(raw_texts(batch), 2)
+        starts = []
+        for i, (body, found) in enumerate(zip(batch.column("body").to_pylist(), batch.column("stretches"))):
+            if not found.is_valid:
+                continue
+            at, n, later = (np.asarray(found.values.field(c).cast(pa.int64())) for c in ("at", "n", "later"))
+            own = at >> 32 == body
+            repeated, new = own & (later == 1), own & (later == 0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(np.full(repeated.sum(), i))),
+                 pa.array(at[repeated]), pa.array(n[repeated].astype(np.int32)), pa.array(at[repeated]),
+                 pa.nulls(repeated.sum(), pa.int32())], ["doc_id", "at", "n", "h", "g"])
+            ends = np.cumsum(n[new])
+            starts.append(np.arange(n[new].sum()) + np.repeat((at[new] & 0xFFFFFFFF) - ends + n[new], n[new]) + begins[i])
+        if starts:
+            starts = np.sort(np.concatenate(starts))
+            yield _units(batch, begins, lanes, starts, np.ones(len(starts), np.int64))
+
+
+def _with_later(units: DataFrame) -> DataFrame:
+    """(doc_id, at, n, later): whether an equal unit starts earlier."""
+    same = Window.partitionBy("h", "g").orderBy(F.col("doc_id").asc_nulls_last(), "at")
+    return (units.select("*", F.first("doc_id").over(same).alias("first_doc"), F.first("at").over(same).alias("first_at"))
+            .select("doc_id", "at", "n", (F.col("g").isNull() | ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
+                                          | (F.col("at") != F.col("first_at"))).alias("later")))
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +189,11 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((len(words), 0, b" ".join(words)))
                 continue
             cover = np.zeros(len(words) + 1, np.int32)
-            found = np.asarray(repeats.values)
-            found = found[found >> 32 == body] & 0xFFFFFFFF
+            at, n = (np.asarray(repeats.values.field(c)) for c in ("at", "n"))
+            own = at >> 32 == body
+            found = at[own] & 0xFFFFFFFF
             np.add.at(cover, found, 1)
-            np.add.at(cover, found + WINDOW, -1)
+            np.add.at(cover, found + n[own] + WINDOW - 1, -1)
             kept = np.flatnonzero(np.cumsum(cover[:-1]) == 0).tolist()
             rows.append((len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])))
         n_words, n_removed, kept = zip(*rows)
@@ -176,17 +217,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("h", F.when(F.col("known"), F.col("doc_id")))
     shared = (anchors.withColumn("times", F.count("*").over(same)).where("known or times > 1")
               .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("h").alias("anchors")))
-    # Both joins keep all documents and use the same key, so the texts are shuffled once for both.
-    windows = (docs.join(shared, docs["doc_id"].eqNullSafe(shared["of_doc"]), "left")
-               .select("doc_id", "body", "text", "anchors")
-               .mapInArrow(_windows, "doc_id long, at long, h long, g int"))
-    same = Window.partitionBy("h", "g").orderBy(F.col("doc_id").asc_nulls_last(), "at")
-    repeats = (windows.select("*", F.first("doc_id").over(same).alias("first_doc"), F.first("at").over(same).alias("first_at"))
-               .where(F.col("g").isNull() | ~F.col("doc_id").eqNullSafe(F.col("first_doc")) | (F.col("at") != F.col("first_at")))
-               .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("at").alias("repeats")))
-    return (docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["of_doc"]), "left")
-            .select("doc_id", "body", "text", "repeats")
-            .mapInArrow(_cleaned, "doc_id long, n_words long, n_removed long, kept string"))
+    # All joins keep all documents and use the same key, so the texts are shuffled once.
+    def joined(per_document: DataFrame, column: str) -> DataFrame:
+        return (docs.join(per_document, docs["doc_id"].eqNullSafe(per_document["of_doc"]), "left")
+                .select("doc_id", "body", "text", column))
+
+    of_doc, units = F.col("doc_id").alias("of_doc"), "doc_id long, at long, n int, h long, g int"
+    stretches = (_with_later(joined(shared, "anchors").mapInArrow(_stretches, units))
+                 .groupBy(of_doc).agg(F.collect_set(F.struct("at", "n", "later")).alias("stretches")))
+    repeats = (_with_later(joined(stretches, "stretches").mapInArrow(_windows, units)).where("later")
+               .groupBy(of_doc).agg(F.collect_list(F.struct("at", "n")).alias("repeats")))
+    return joined(repeats, "repeats").mapInArrow(_cleaned, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def unrepeated_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
