@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,12 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of a text as an array; NULL and blank texts give an empty array."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use refers to it, also inside lambdas."""
+    return F.transform(F.array(value), use)[0]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -38,6 +43,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table, marked for broadcast if it was counted to have few rows.
+
+    For tables of short rows; larger ones are joined by whatever way Spark plans.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text, one row at least."""
