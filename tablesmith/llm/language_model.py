@@ -5,6 +5,7 @@ most common bytes, the end of a word, or an escape followed by the byte itself)
 six binary decisions. Each decision is predicted in contexts of no, one, two and three preceding
 symbols of the word by a Krichevsky-Trofimov estimate, and context-tree weighting mixes
 the depths by how well each has coded the training text. As the model has 64^4 entries at most, every task can hold it.
+The deepest context is the whole word: its own count, weighted by how often training words had been seen before.
 
 A word's probability doesn't depend on its neighbours, so each task scores the different words of its
 documents once. Word counts cover all training documents and stay distributed: a block of
@@ -182,7 +183,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         listed = words.column("word").to_pylist()
         c = words.column("n").to_numpy()
         base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))
-        own = _word_scores(listed, alphabet, model.value)
+        new = min((different + 0.5) / (total + 1), 0.5)  # share of training words that were new when they came
+        with np.errstate(divide="ignore"):
+            whole = np.log((1 - new) * c / max(total, 1))
+        own = np.logaddexp(whole, math.log(new) + math.log(10) * _word_scores(listed, alphabet, model.value)) / math.log(10)
         place = dict(zip(listed, range(len(listed))))
         rows = []
         for batch in text_chunks(iter(table.to_batches())):
