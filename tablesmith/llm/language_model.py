@@ -78,7 +78,7 @@ def weighted_model(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
             table = shorter
     weighted, shares = None, []
     for i, (context, table) in enumerate(levels):
-        halves = [table.reshape(len(context), 1 << bit, 2, -1).sum(axis=3) for bit in range(6)]
+        halves = [table.reshape(len(context), 1 << bit, 2, SYMBOLS >> bit + 1).sum(axis=3) for bit in range(6)]
         zeros, ones = (np.concatenate([h[:, :, k] for h in halves], axis=1) for k in (0, 1))
         own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
         estimate = (ones + 0.5) / (zeros + ones + 1)

@@ -30,7 +30,8 @@ def test_scores(spark):
             i, fold(i), len(words), sum(known[w] > 0 for w in words), total)
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
     new = [r for r in found if r.held_out]
-    assert sum(r.score for r in new) > sum(r.base_score for r in new)
+    size = sum(len((t or '').encode()) + 1 for i, t in rows if fold(i))
+    assert sum(r.score for r in new) > -0.6 * size  # a byte by chance costs 2.4
     assert score_texts(docs.limit(0)).count() == 0
 
 
