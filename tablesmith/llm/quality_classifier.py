@@ -3,7 +3,8 @@
 Two zstandard dictionaries are built, one from good and one from bad labelled texts. A text like
 the good ones becomes smaller with the first. The difference of the two compressed sizes, divided by
 their sum, is turned into the probability of a good label by logistic regression on labelled
-texts that are in neither dictionary.
+texts that are in neither dictionary; as text that repeats itself is small with either, the
+regression also gets the compressed share and the length.
 """
 
 from __future__ import annotations
@@ -26,25 +27,29 @@ SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 112_640
 
 
-def compression_margin(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
-    """From -1 to 1: how much smaller each text becomes with the good examples than with the bad."""
+def compressed_sizes(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """For each text: how much smaller it becomes with the good examples than with the bad (from -1
+    to 1), its compressed share, and the logarithm of its length."""
     sizes = []
     for examples in (good, bad):
         d = zstandard.ZstdCompressionDict(examples, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         d.precompute_compress(level=3)
         compress = zstandard.ZstdCompressor(dict_data=d, write_content_size=False, write_dict_id=False).compress
         sizes.append(np.array([len(compress(t)) for t in texts], float))
-    return (sizes[1] - sizes[0]) / (sizes[0] + sizes[1])
+    length = np.array([len(t) + 1 for t in texts], float)
+    return np.column_stack([(sizes[1] - sizes[0]) / (sizes[0] + sizes[1]), sizes[0] / length, np.log(length)])
 
 
-def fitted_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression of y (0 or 1) on x, slightly regularised."""
-    design, w = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        gradient = design.T @ (y - p) - 1e-3 * w
-        w = w + np.linalg.solve((design.T * (p * (1 - p))) @ design + 1e-3 * np.eye(2), gradient)
-    return float(w[0]), float(w[1])
+def calibrated(x: np.ndarray, y: np.ndarray):
+    """A function from rows like x to the probability of y = 1, by regularised logistic regression."""
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    design = lambda rows: np.column_stack([(rows - mean) / spread, np.ones(len(rows))])
+    probability = lambda rows, w: 1 / (1 + np.exp(-np.clip(design(rows) @ w, -30, 30)))
+    d, w = design(x), np.zeros(x.shape[1] + 1)
+    for _ in range(60):
+        p = probability(x, w)
+        w = w + np.linalg.solve((d.T * (p * (1 - p))) @ d + 1e-2 * np.eye(len(w)), d.T @ (y - p) - 1e-2 * w)
+    return lambda rows: probability(rows, w)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -63,12 +68,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     if min(map(len, samples.values())) < 2:
         return docs.select("doc_id", "held_out", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
     bad, good = (b"\n".join(samples[q][::2])[-DICTIONARY_BYTES:] for q in (0, 1))
-    rest = [compression_margin(samples[q][1::2], good, bad) for q in (0, 1)]
-    slope, intercept = fitted_line(np.concatenate(rest), np.repeat([0.0, 1.0], [len(x) for x in rest]))
+    rest = [compressed_sizes(samples[q][1::2], good, bad) for q in (0, 1)]
+    probability = calibrated(np.concatenate(rest), np.repeat([0.0, 1.0], [len(x) for x in rest]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            p = 1 / (1 + np.exp(-np.clip(slope * compression_margin(raw_texts(batch), good, bad) + intercept, -30, 30)))
+            p = probability(compressed_sizes(raw_texts(batch), good, bad))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(p),
                                               pa.array((p >= 0.5).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
 
