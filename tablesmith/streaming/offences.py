@@ -1,17 +1,12 @@
 """Offences as a stream: ingest with quarantine and de-duplication, then running counts.
 
-Offence files land in a folder in load order. The ingest job reads them once
-with the file stream source, trims the plate of valid rows, drops rows already
-seen and marks invalid rows with a reason and their file and row of origin.
-De-duplication keeps state only for a watermark window on the load timestamp
-(copies share it), so state stays bounded however long the stream runs. One
-Parquet file sink, partitioned by kept or quarantined, and its checkpoint make
-the output exactly-once: a restart after a stop neither loses nor repeats rows.
-
-The counting job reads the kept rows as a stream, routes late rows (loaded
-``lag_days`` or more after the offence day) to their own folder and writes
-per-batch count deltas that sum to the count per (day, severity); it keeps no
-streaming state at all.
+Offence files land in a folder, in any order. Each micro-batch trims the plate of valid
+rows, drops rows that the batch or an earlier one already holds, and marks invalid rows with a
+reason and their file and row of origin. Repeats are looked up among the stored rows of the same load
+days, so a row is never too old to be accepted and the stream keeps no state. Everything a batch
+makes (rows, late rows, count deltas) goes to folders named by its id, and later batches read only those of
+earlier ones: a batch that is run again after a stop rewrites its own folders and
+neither loses, repeats nor counts a row twice.
 """
 
 from __future__ import annotations
@@ -56,105 +51,81 @@ def read_offence_stream(spark: SparkSession, source_dir: str, max_files_per_trig
 
 
 def ingest_offences(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                    watermark: str = "1 day", max_files_per_trigger: int = 1, wait: bool = True):
-    """Stream offences from ``source_dir`` into one append-only table split by ``status``.
-
-    The landing folder is read once. Valid rows (plate trimmed) are written
-    under ``status=kept``, repeats dropped; invalid rows go under
-    ``status=quarantined`` with their ``reason`` and ``origin`` (landing file and
-    row), every copy kept. The Parquet file sink and its checkpoint make the
-    table exactly-once; read it as a whole folder (its commit log then decides
-    which files count) and filter on ``status``. Runs until the files present at
-    start are processed (``availableNow``); rerunning resumes from the
-    checkpoint. Returns the streaming query.
-
-    The de-duplication state holds one ``watermark`` window of rows; when that
-    window is large, run the session with the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``) so state spills to disk.
+                    lag_days: int = 30, max_files_per_trigger: int = 1, wait: bool = True):
+    """Stream offences from ``source_dir`` into the table ``out_dir`` and keep its counts.
+
+    Valid rows (plate trimmed) are kept once, however late they arrive; invalid rows are
+    quarantined with their ``reason`` and ``origin`` (landing file and row), every copy. Rows loaded
+    ``lag_days`` or more after the offence day are also listed as late. Read the results with
+    ``kept_offences``, ``quarantined_offences``, ``late_offences`` and ``offence_counts``. Runs until the
+    files present at start are processed (``availableNow``); rerunning resumes from the checkpoint.
+    Returns the streaming query.
     """
     stream = read_offence_stream(spark, source_dir, max_files_per_trigger)
     reason = invalid_reason()
     origin = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
     staged = stream.select(
         F.when(reason.isNull(), F.rtrim("patente")).otherwise(F.col("patente")).alias("patente"),
-        "fecha", "gravedad", "cargado",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), origin).alias("origin"),
+        "fecha", "gravedad", "cargado", reason.alias("reason"), F.when(reason.isNotNull(), origin).alias("origin"),
         F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
-    )
-    deduped = (staged.withWatermark("cargado", watermark)
-                     .dropDuplicates(OFFENCE_COLUMNS + ["reason", "origin", "status"]))
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-                    .partitionBy("status")
-                    .option("checkpointLocation", checkpoint_dir)
-                    .trigger(availableNow=True).start(out_dir))
+        F.coalesce(F.date_format("cargado", "yyyy-MM-dd"), F.lit("none")).alias("day"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.distinct().persist()
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        stored = (_read(batch.sparkSession, f"{out_dir}/rows", ROW_SCHEMA)
+                  .where((F.col("batch") < batch_id) & (F.col("status") == "kept") & F.col("day").isin(days)))
+        same = [batch[c].eqNullSafe(stored[c]) for c in [*OFFENCE_COLUMNS, "status", "day"]]
+        new = batch.join(stored, same, "left_anti")
+        new.hint("rebalance", "status", "day").write.mode("overwrite").partitionBy("status", "day").parquet(
+            f"{out_dir}/rows/batch={batch_id}")
+        written = (_read(batch.sparkSession, f"{out_dir}/rows", ROW_SCHEMA)
+                   .where((F.col("batch") == batch_id) & (F.col("status") == "kept")).withColumn("late", is_late(lag_days)))
+        written.where("late").select(*OFFENCE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        (written.groupBy("fecha", "gravedad").agg(F.count_if(~F.col("late")).alias("offences"), F.count_if("late").alias("late"))
+         .write.mode("overwrite").parquet(f"{out_dir}/deltas/batch={batch_id}"))
+        batch.unpersist()
+
+    query = (staged.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+             .foreachBatch(process).start())
     if wait:
         query.awaitTermination()
     return query
 
 
-def kept_offences(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The kept rows of an ingested offence table (committed files only)."""
-    return spark.read.parquet(out_dir).where(F.col("status") == "kept").select(*OFFENCE_COLUMNS)
-
+_OFFENCE_DDL = "patente string, fecha date, gravedad string, cargado timestamp"
+ROW_SCHEMA = f"{_OFFENCE_DDL}, reason string, origin string, batch bigint, status string, day string"
+DELTA_SCHEMA = "fecha date, gravedad string, offences bigint, late bigint, batch bigint"
 
-def quarantined_offences(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined rows of an ingested offence table, with reason and origin."""
-    return spark.read.parquet(out_dir).where(F.col("status") == "quarantined").drop("status")
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of batch folders; no rows while there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-INGESTED_SCHEMA = T.StructType(OFFENCE_SCHEMA.fields + [
-    T.StructField("reason", T.StringType()), T.StructField("origin", T.StringType()),
-    T.StructField("status", T.StringType())])
 
+def kept_offences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The kept rows of an ingested offence table."""
+    return _read(spark, f"{out_dir}/rows", ROW_SCHEMA).where("status = 'kept'").select(*OFFENCE_COLUMNS)
 
-def count_offences(spark: SparkSession, ingested_dir: str, counts_dir: str, late_dir: str, checkpoint_dir: str,
-                   lag_days: int = 30, max_files_per_trigger: int = 1000, wait: bool = True):
-    """Stream the kept offences of an ingested table into per-(day, severity) counts,
-    routing late rows to ``late_dir``.
 
-    One stateless query reads the ingested table once. Each micro-batch writes
-    its late rows to ``late_dir/batch=<id>`` and its count deltas to
-    ``<checkpoint_dir>/deltas/batch=<id>``; a replay after a restart rewrites
-    the same two folders, so nothing is lost or counted twice. When the stream
-    has caught up, ``counts_dir`` is replaced with the totals of all deltas
-    (one row per group, however many batches). Counting does not depend on
-    arrival order, so micro-batches may take many files at once. Returns the
-    streaming query.
-    """
-    stream = (spark.readStream.schema(INGESTED_SCHEMA)
-                   .option("maxFilesPerTrigger", max_files_per_trigger)
-                   .parquet(ingested_dir)
-                   .where(F.col("status") == "kept").select(*OFFENCE_COLUMNS)
-                   .withColumn("late", is_late(lag_days)))
-    base = checkpoint_dir.rstrip("/")
-    deltas_dir = f"{base}/deltas"
+def quarantined_offences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined rows of an ingested offence table, with reason and origin."""
+    return (_read(spark, f"{out_dir}/rows", ROW_SCHEMA).where("status = 'quarantined'")
+            .select(*OFFENCE_COLUMNS, "reason", "origin"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
-        (batch.groupBy("fecha", "gravedad")
-              .agg(F.sum(F.when(F.col("late"), 0).otherwise(1)).cast("bigint").alias("offences"),
-                   F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"))
-              .write.mode("overwrite").parquet(f"{deltas_dir}/batch={batch_id}"))
-        batch.unpersist()
 
-    query = (stream.writeStream.option("checkpointLocation", f"{base}/stream")
-                   .foreachBatch(process).trigger(availableNow=True).start())
-    if wait:
-        query.awaitTermination()
-        publish_counts(spark, deltas_dir, counts_dir)
-    return query
+def late_offences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The kept rows that were loaded late."""
+    return _read(spark, f"{out_dir}/late", f"{_OFFENCE_DDL}, batch bigint").select(*OFFENCE_COLUMNS)
 
 
-def publish_counts(spark: SparkSession, deltas_dir: str, counts_dir: str) -> str:
-    """Replace ``counts_dir`` with the totals per (day, severity) of all count deltas."""
-    schema = "fecha date, gravedad string, offences bigint, late bigint, batch bigint"
-    try:
-        deltas = spark.read.schema(schema).parquet(deltas_dir)
-    except AnalysisException:
-        deltas = spark.createDataFrame([], schema)
-    totals = deltas.groupBy("fecha", "gravedad").agg(F.sum("offences").cast("bigint").alias("offences"),
-                                                    F.sum("late").cast("bigint").alias("late"))
-    totals.write.mode("overwrite").parquet(counts_dir)
-    return counts_dir
+def offence_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Kept offences per day and severity, those loaded in time and those loaded late: the sum of
+    what each batch added."""
+    return (_read(spark, f"{out_dir}/deltas", DELTA_SCHEMA).groupBy("fecha", "gravedad")
+            .agg(F.sum("offences").alias("offences"), F.sum("late").alias("late")))

@@ -2,11 +2,9 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from tablesmith.session import work_dir
-from tablesmith.streaming.offences import (OFFENCE_SCHEMA, count_offences, ingest_offences, kept_offences,
-                                          quarantined_offences)
+from tablesmith.streaming.offences import (OFFENCE_SCHEMA, ingest_offences, kept_offences, late_offences,
+                                          offence_counts, quarantined_offences)
 
 # Offence rows made up for the test, in load order, split over three arriving files.
 FILE_1 = [
@@ -58,14 +56,24 @@ def test_ingest_survives_restart_and_counts_late_rows(spark):
     assert reasons == ["gravedad_undeclared", "patente_null", "patente_null", "patente_width"]
     assert len({r.origin for r in quarantined}) == 4
 
-    counts_dir, late_dir, ckpt2 = f"{base}/counts", f"{base}/late", f"{base}/ckpt2"
-    count_offences(spark, ingested, counts_dir, late_dir, ckpt2, lag_days=30)
-    count_offences(spark, ingested, counts_dir, late_dir, ckpt2, lag_days=30)
-    counts = {(r.fecha, r.gravedad): (r.offences, r.late) for r in spark.read.parquet(counts_dir).collect()}
+    counts = {(r.fecha, r.gravedad): (r.offences, r.late) for r in offence_counts(spark, ingested).collect()}
     assert counts == {
         (date(2026, 1, 1), "GRAVE"): (1, 0),
         (date(2025, 11, 1), "MEDIO"): (0, 1),
         (date(2026, 1, 2), "MEDIO"): (1, 0),
         (date(2026, 1, 3), "GRAVE"): (1, 0),
     }
-    assert spark.read.parquet(late_dir).select(F.col("patente")).collect()[0].patente == "XYZ999"
+    assert [r.patente for r in late_offences(spark, ingested).collect()] == ["XYZ999"]
+
+
+def test_rows_that_arrive_out_of_load_order_are_kept(spark):
+    base = work_dir(spark, "stream-order")
+    landing, ingested, ckpt = (f"{base}/{n}" for n in ("landing", "ingested", "ckpt"))
+    assert kept_offences(spark, ingested).count() == 0
+    row = lambda day, plate="ABC123": (plate, date(2026, 1, day), "GRAVE", datetime(2026, 1, day, 10))
+    for rows in ([row(1)], [row(10)], [row(5), row(5, None), row(1)]):
+        _land(spark, landing, rows)
+        ingest_offences(spark, landing, ingested, ckpt)
+    assert sorted(r.fecha.day for r in kept_offences(spark, ingested).collect()) == [1, 5, 10]
+    assert [r.reason for r in quarantined_offences(spark, ingested).collect()] == ["patente_null"]
+    assert {r.fecha.day: r.offences for r in offence_counts(spark, ingested).collect()} == {1: 1, 5: 1, 10: 1}
