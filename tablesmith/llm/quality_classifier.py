@@ -61,10 +61,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     docs = docs.select("doc_id", "text", fold.alias("held_out"))
-    known = (docs.where(~F.col("held_out")).where(F.octet_length("text").between(1, SAMPLE_BYTES))
-             .join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id"))
-    samples = {q: [r.text.encode() for r in known.where(F.col("quality") == q).select("text", "doc_id")
-                   .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(2 * sample_rows).collect()] for q in (0, 1)}
+    # Ids are chosen before texts are read, so no more than the samples is joined and sent.
+    chosen = [labels.where((F.col("quality") == q) & F.col("doc_id").isNotNull() & ~fold).select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample_rows) for q in (0, 1)]
+    known = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "quality", "text").collect()
+    samples = {q: [r.text.encode() for r in sorted(known) if r.quality == q] for q in (0, 1)}
     if min(map(len, samples.values())) < 2:
         return docs.select("doc_id", "held_out", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
     bad, good = (b"\n".join(samples[q][::2])[-DICTIONARY_BYTES:] for q in (0, 1))
