@@ -20,6 +20,20 @@ def _c(col) -> Column:
     return col if isinstance(col, Column) else F.col(col)
 
 
+# Letters whose full lower-case form depends on context or takes two characters, and their simple form.
+_SIMPLE_LOWER = {"İ": "i", "Σ": "σ"}
+
+
+def simple_lower(text) -> Column:
+    """Lower case one character at a time, so every character stays one character."""
+    return F.lower(F.translate(_c(text), "".join(_SIMPLE_LOWER), "".join(_SIMPLE_LOWER.values())))
+
+
+def python_simple_lower(text: str) -> str:
+    """The same mapping for a literal text."""
+    return text.translate(str.maketrans(_SIMPLE_LOWER)).lower()
+
+
 def render_joined(arr) -> Column:
     """Non-null elements joined by one blank; '' for an empty array, NULL for NULL."""
     return F.array_join(_c(arr), " ")

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from tablesmith.functions.draws import ROUNDED, UNIFORM, choice, draw_int, uniform
 from tablesmith.operators.relational import assign_serial, number_distinct
 
-BROADCAST_DICTIONARY_WORDS = 2_000_000
-
 
 def _keys(key) -> list:
     return list(key) if isinstance(key, (list, tuple)) else [key]
@@ -142,8 +140,7 @@ def random_words(df: DataFrame, id_col: str, count: Column | int, dictionary: Da
 
     ``dictionary`` is ``(pos, word)`` with ``pos`` dense from 1. Each row is
     exploded into its slots, every slot draws a position, the dictionary is
-    joined on it (broadcast only when its counted size is under a fixed bound)
-    and the slots are regrouped by id. A count below 1 gives NULL.
+    joined on it and the slots are regrouped by id. A count below 1 gives NULL.
     """
     m = dictionary.count()
     cnt = count if isinstance(count, Column) else F.lit(count)
@@ -153,8 +150,6 @@ def random_words(df: DataFrame, id_col: str, count: Column | int, dictionary: Da
     slots = slots.withColumn(
         "pos", draw_int(uniform(seed, stream, F.col(id_col), F.col("_ts_slot")), 1, max(m, 1), UNIFORM))
     words = dictionary.select("pos", F.col("word").alias("_ts_word"))
-    if m <= BROADCAST_DICTIONARY_WORDS:
-        words = F.broadcast(words)
     joined = slots.join(words, "pos", "left")
     grouped = (joined.groupBy(id_col)
                      .agg(F.array_sort(F.collect_list(F.struct("_ts_slot", "_ts_word"))).alias("_ts_a"))

@@ -88,17 +88,25 @@ def lexeme_postings(df: DataFrame, id_col: str, text: Column | str, terms: Seque
 def lexeme_search(df: DataFrame, id_col: str, text: Column | str, terms: Sequence[str],
                   stop_words: Sequence[str] = STOP_WORDS, use_stem: bool = True) -> DataFrame:
     """Ids of texts holding every lexeme of ``terms`` (stop-word terms are ignored)."""
+    postings = lexeme_tokens(df, id_col, text, stop_words, use_stem).select("lexeme", F.col(id_col).alias("id"))
+    return search_postings(postings, terms, stop_words, use_stem)
+
+
+def search_postings(postings: DataFrame, terms: Sequence[str], stop_words: Sequence[str] = STOP_WORDS,
+                    use_stem: bool = True) -> DataFrame:
+    """The same answer from (lexeme, id) postings: stored ones skip all files without the terms."""
     wanted = python_lexemes(terms, stop_words, use_stem)
     if not wanted:
-        return df.select(F.col(id_col).alias("id")).limit(0)
-    lex = lexeme_tokens(df, id_col, text, stop_words, use_stem).where(F.col("lexeme").isin(*wanted))
-    return (lex.groupBy(F.col(id_col).alias("id")).agg(F.count_distinct("lexeme").alias("_ts_n"))
-               .where(F.col("_ts_n") == F.lit(len(wanted))).select("id"))
+        return postings.select("id").limit(0)
+    return (postings.where(F.col("lexeme").isin(*wanted))
+                    .groupBy("id").agg(F.count_distinct("lexeme").alias("_ts_n"))
+                    .where(F.col("_ts_n") == F.lit(len(wanted))).select("id"))
 
 
-# Tokens of the full-text parser: hyphenated compounds, then numbers with dots or exponents
+# Tokens of the full-text parser: signed numbers, hyphenated compounds, then numbers with dots or exponents
 # (decimals, versions, scientific), then plain runs of letters or digits.
-PARSER_TOKEN = (r"[\p{L}\p{Nd}]+(?:-[\p{L}\p{Nd}]+)+"
+PARSER_TOKEN = (r"(?<![\p{L}\p{Nd}])[+-]\p{Nd}+(?:\.\p{Nd}+)?(?:[eE][+-]?\p{Nd}+)?(?![.-]?[\p{L}\p{Nd}])"
+                r"|[\p{L}\p{Nd}]+(?:-[\p{L}\p{Nd}]+)+"
                 r"|\p{Nd}+(?:\.\p{Nd}+)*[eE][+-]?\p{Nd}+"
                 r"|\p{Nd}+(?:\.\p{Nd}+)+"
                 r"|[\p{L}\p{Nd}]+")
@@ -115,7 +123,7 @@ def parser_tokens(df: DataFrame, id_col: str, text: Column | str) -> DataFrame:
     found = df.select(F.col(id_col), F.transform(F.regexp_extract_all(t, F.lit(PARSER_TOKEN), 0),
                                                  lambda w: F.lower(w)).alias("_ts_t"))
     expanded = found.select(id_col, F.flatten(F.transform(
-        "_ts_t", lambda w: F.when(w.contains("-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
+        "_ts_t", lambda w: F.when(w.rlike(r"^[\p{L}\p{Nd}]+-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
     )).alias("_ts_t"))
     return (expanded.select(id_col, F.posexplode("_ts_t").alias("pos", "token"))
                     .select(id_col, (F.col("pos") + 1).cast("int").alias("pos"), "token",

@@ -21,27 +21,12 @@ from tablesmith.functions.draws import uniform
 from tablesmith.session import checkpoint_root
 
 _PID, _MID, _TIE, _OFF, _U = "_ts_pid", "_ts_mid", "_ts_tie", "_ts_off", "_ts_u"
-TOPK_MERGE_ROWS = 2_000_000
 
 
 def _cols(cols) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
 
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least as many partitions as the cluster has cores.
-
-    For CPU-heavy per-row work (text windows, similarity, stemming) on an input
-    stored as a few small files: a scan splits by bytes, which can leave all
-    rows in one task. Inputs that already have enough partitions are returned
-    unchanged, so large tables pay no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def assign_serial(df: DataFrame, order_by: Sequence[Column | str], out: str = "serial",
                   start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Number every row densely from ``start`` in ``order_by`` order.
@@ -67,47 +52,52 @@ def assign_serial(df: DataFrame, order_by: Sequence[Column | str], out: str = "s
                   .drop(_PID, _MID, _TIE, _OFF))
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[Column | str],
-                stream: str = "sample", merge_limit: int = TOPK_MERGE_ROWS) -> DataFrame:
-    """Exactly ``min(n, count)`` rows chosen uniformly without replacement.
+def _smallest_draws(scored: DataFrame, n: int, total: int, order: Sequence[Column], distinct: bool) -> DataFrame:
+    """The ``n`` rows of ``scored`` with the smallest draws, among about ``total`` rows.
 
-    Every row gets a seeded draw from its key (which must tell rows apart); the
-    rows with the ``n`` smallest draws are kept. A top-k sends up to ``n`` rows
-    per input partition to one final task, so it is used only while
-    ``n * partitions`` stays under ``merge_limit``. Otherwise rows are first
-    filtered on a draw threshold a little above ``n / count`` (pinned with a
-    checkpoint, widened in the rare case it keeps too few), and only those
-    candidates are ranked: by a top-k when ``n`` is small, else by dense
-    numbering, so no task ever holds more than its share.
+    Rows are filtered on a draw threshold a little above ``n / total``, widened in the rare case
+    that it keeps too few, and only what passes is made distinct and ranked.
     """
-    if n <= 0:
-        return df.limit(0)
-    key_cols = _cols(key)
-    order = [F.col(_U), *key_cols]
-    scored = df.withColumn(_U, uniform(seed, stream, *key_cols))
-    if n * max(df.rdd.getNumPartitions(), 1) <= merge_limit:
-        return scored.orderBy(*order).limit(n).drop(_U)
-    total = df.count()
-    if n >= total:
-        return df
-    fraction = min(1.0, (n + 10.0 * math.sqrt(n) + 100.0) / total)
+    fraction = min(1.0, 1.1 * (n + 10.0 * math.sqrt(n) + 100.0) / max(total, 1))
     while True:
-        candidates = scored.where(F.col(_U) < F.lit(fraction)).checkpoint(eager=True)
+        candidates = scored.where(F.col(_U) < F.lit(fraction)) if fraction < 1.0 else scored
+        candidates = (candidates.distinct() if distinct else candidates).checkpoint(eager=True)
         if fraction >= 1.0 or candidates.count() >= n:
             break
         fraction = min(1.0, fraction * 1.5)
-    if n <= merge_limit:
-        return candidates.orderBy(*order).limit(n).drop(_U)
     ranked = assign_serial(candidates, order, out="_ts_rank")
     return ranked.where(F.col("_ts_rank") <= n).drop("_ts_rank", _U)
 
 
+def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[Column | str], stream: str = "sample") -> DataFrame:
+    """Exactly ``min(n, count)`` rows chosen uniformly without replacement.
+
+    Every row gets a seeded draw from its key (which must tell rows apart); the
+    rows with the ``n`` smallest draws are kept.
+    """
+    if n <= 0:
+        return df.limit(0)
+    checkpoint_root(df.sparkSession)
+    key_cols = _cols(key)
+    scored = df.withColumn(_U, uniform(seed, stream, *key_cols))
+    return _smallest_draws(scored, n, df.count(), [F.col(_U), *key_cols], distinct=False)
+
+
 def sample_distinct(df: DataFrame, cols: Sequence[str], n: int, seed: int,
                     stream: str = "sample") -> DataFrame:
-    """``min(n, d)`` distinct non-null key tuples, uniform over distinct values."""
-    keys = df.select(*cols).where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)) \
-        if len(cols) > 1 else df.select(*cols).where(F.col(cols[0]).isNotNull())
-    return sample_rows(keys.distinct(), n, seed, cols, stream)
+    """``min(n, d)`` distinct non-null key tuples, uniform over distinct values.
+
+    Equal keys have equal draws, so rows are filtered on their draw before the
+    distinct, which then sees little more than the sample. The number of keys
+    is estimated by a sketch.
+    """
+    keys = df.select(*cols).dropna()
+    if n <= 0:
+        return keys.limit(0)
+    checkpoint_root(df.sparkSession)
+    about = keys.agg(F.approx_count_distinct(F.struct(*cols))).first()[0]
+    scored = keys.withColumn(_U, uniform(seed, stream, *_cols(cols)))
+    return _smallest_draws(scored, n, about, [F.col(_U), *_cols(cols)], distinct=True)
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], count_col: str = "copies") -> DataFrame:
@@ -115,29 +105,9 @@ def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], count_col: str
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str = "serial", start: int = 1,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Dense numbering that counts first: a table proven to hold at most
-    ``single_task_rows`` rows is numbered by one ordered window in one task;
-    anything larger goes through :func:`assign_serial`. Meant for tables that are
-    usually small (parent keys, dictionaries)."""
-    if df.count() > single_task_rows:
-        return assign_serial(df, order_by, out, start)
-    rank = F.row_number().over(Window.orderBy(*_cols(order_by)))
-    return df.withColumn(out, (rank + F.lit(start - 1)).cast("bigint"))
-
-
 def number_distinct(df: DataFrame, key: str, out: str = "_ts_k") -> DataFrame:
     """Distinct non-null values of ``key`` numbered densely from 1 in value order."""
-    return number_rows(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], out=out)
-
-
-def semi_join_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key tuple occurs in ``other``; NULL never matches."""
-    return df.join(other.select(*keys), list(keys), "left_semi")
+    return assign_serial(df.select(key).where(F.col(key).isNotNull()).distinct(), [key], out=out)
 
 
 def collect_array(df: DataFrame, keys: Sequence[str], col: str, order_by: str | None = None,

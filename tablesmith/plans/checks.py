@@ -213,7 +213,7 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
     per table with rows read, clean and rejected.
     """
     base = out_dir.rstrip("/")
-    reads, written, writes = [], [], []
+    reads, written, writes, schemas = [], [], [], {}
     for table, schema in LOAD_SCHEMAS.items():
         raw = read_table(spark, tables_dir, table)
         typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in schema])
@@ -225,11 +225,12 @@ def load_registry(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dat
             writes.append(lambda df=balanced, p=path: write_table(df, p, ["status", "bucket"]))
         else:
             writes.append(lambda df=checked, p=path: write_table(df, p, ["status"]))
+        schemas[table] = checked.schema
         reads.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(table).alias("table_name"),
                                                                            "rows_read"))
     run_concurrently(writes)
     for table in LOAD_SCHEMAS:
-        written.append(spark.read.parquet(f"{base}/{table}").groupBy(F.lit(table).alias("table_name")).agg(
+        written.append(spark.read.schema(schemas[table]).parquet(f"{base}/{table}").groupBy(F.lit(table).alias("table_name")).agg(
             F.sum(F.when(F.col("status") == "clean", 1).otherwise(0)).alias("rows_clean"),
             F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).alias("rows_rejected")))
     read_counts, out_counts = reads[0], written[0]

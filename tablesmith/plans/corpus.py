@@ -14,7 +14,7 @@ from tablesmith.functions.draws import ROUNDED, draw_int, uniform
 from tablesmith.functions.text import render_joined, render_literal
 from tablesmith.operators import lexemes, search
 from tablesmith.operators.generators import random_words
-from tablesmith.operators.relational import number_rows, spread_rows
+from tablesmith.operators.relational import assign_serial
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.series import integer_series
@@ -28,7 +28,7 @@ BLANK_LINE = r"^[ \t\n\r\x0B\f]*$"
 def load_dictionary(words: DataFrame) -> DataFrame:
     """(pos, word): non-blank lines kept exactly as stored, numbered 1.. by line number."""
     kept = words.where(~F.col("word").rlike(BLANK_LINE)).select("line_no", "word")
-    return number_rows(kept, ["line_no"], out="pos").select("pos", "word")
+    return assign_serial(kept, ["line_no"], out="pos").select("pos", "word")
 
 
 def dictionary_size(dictionary: DataFrame, corpus: DataFrame, id_col: str = "id") -> DataFrame:
@@ -64,12 +64,12 @@ def array_postings(corpus: DataFrame) -> DataFrame:
     return search.trigram_postings(corpus, "id", render_literal("array_column"))
 
 
-# Jobs over a folder of tables. Corpus tables are spread over the cores first: the
-# per-row text work is CPU-bound, and a small corpus file is otherwise one task.
+def write_postings(postings: DataFrame, term: str, path: str) -> str:
+    """Write (term, id) rows clustered by term; a term found in many rows spreads over many tasks."""
+    return write_table(postings.repartitionByRange(term, "id").sortWithinPartitions(term, "id"), path)
 
-def _corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_rows(read_table(spark, tables_dir, name))
 
+# Jobs over a folder of tables.
 
 def load_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word file as a numbered dictionary, blank lines dropped."""
@@ -79,31 +79,34 @@ def load_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary size, computed once, on every word-array row."""
     dictionary = load_dictionary(read_table(spark, tables_dir, "word_list"))
-    return dictionary_size(dictionary, _corpus(spark, tables_dir, "testgin"))
+    return dictionary_size(dictionary, read_table(spark, tables_dir, "testgin"))
 
 
 def render_array_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word array rendered as blank-joined words and as an array literal."""
-    return rendered(_corpus(spark, tables_dir, "testgin"))
+    return rendered(read_table(spark, tables_dir, "testgin"))
 
 
 def build_trigram_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings of the rendered arrays, clustered by trigram, and read them back."""
     out = out_dir or work_dir(spark, "testgin_postings")
-    postings = array_postings(_corpus(spark, tables_dir, "testgin"))
-    write_table(postings.repartitionByRange("trigram").sortWithinPartitions("trigram", "id"), out)
+    postings = array_postings(read_table(spark, tables_dir, "testgin"))
+    write_postings(postings, "trigram", out)
     return spark.read.parquet(out)
 
 
-def substring_search_job(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
-    """Word arrays whose literal rendering contains the needle, ignoring case."""
-    corpus = _corpus(spark, tables_dir, "testgin")
-    return search.substring_search(corpus, "id", render_literal("array_column"), needle).select("id")
+def substring_search_job(spark: SparkSession, tables_dir: str, needle: str = "test",
+                         postings_dir: str | None = None) -> DataFrame:
+    """Word arrays whose literal rendering contains the needle, ignoring case; only rows that the
+    stored trigram postings name are checked, if a folder of them is given."""
+    corpus = read_table(spark, tables_dir, "testgin")
+    postings = spark.read.parquet(postings_dir) if postings_dir else None
+    return search.substring_search(corpus, "id", render_literal("array_column"), needle, postings).select("id")
 
 
 def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "response") -> DataFrame:
     """Word arrays whose literal rendering matches a regular expression."""
-    corpus = _corpus(spark, tables_dir, "testgin")
+    corpus = read_table(spark, tables_dir, "testgin")
     return search.regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
 
@@ -111,58 +114,59 @@ def posix_regex_search_job(spark: SparkSession, tables_dir: str,
                            pattern: str = r"\mll[[:alpha:]]+\M") -> DataFrame:
     """Word arrays whose literal rendering matches a POSIX advanced regular expression;
     by default, any element word that starts with ``ll``."""
-    corpus = _corpus(spark, tables_dir, "testgin")
+    corpus = read_table(spark, tables_dir, "testgin")
     return search.posix_regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
 
 def fuzzy_search_any_job(spark: SparkSession, tables_dir: str, term: str = "response",
                          threshold: float = 0.3) -> DataFrame:
     """Word arrays holding an element trigram-similar to the term, with the best similarity."""
-    corpus = _corpus(spark, tables_dir, "testgin")
+    corpus = read_table(spark, tables_dir, "testgin")
     return search.fuzzy_search_any(corpus, "id", "array_column", term, threshold)
 
 
 def fuzzy_regex_search_job(spark: SparkSession, tables_dir: str, term: str = "response",
                            pattern: str = "response", threshold: float = 0.3) -> DataFrame:
     """Word arrays matching the pattern and holding an element similar to the term."""
-    corpus = _corpus(spark, tables_dir, "testgin")
+    corpus = read_table(spark, tables_dir, "testgin")
     return search.fuzzy_regex_search(corpus, "id", "array_column", render_literal("array_column"), term,
                                      pattern, threshold)
 
 
 def phrase_substring_search(spark: SparkSession, tables_dir: str, needle: str = "test") -> DataFrame:
     """Phrases containing the needle, ignoring case."""
-    phrases = _corpus(spark, tables_dir, "randomtable")
+    phrases = read_table(spark, tables_dir, "randomtable")
     return search.substring_search(phrases, "id", "description", needle).select("id")
 
 
 def lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phrase's English lexemes with the token positions where they occur."""
-    return lexemes.lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
+    return lexemes.lexeme_vectors(read_table(spark, tables_dir, "randomtable"), "id", "description")
 
 
 def parser_lexeme_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexeme vectors of the phrases with the full-text parser's tokens: hyphenated compounds
     and their parts, numbers with dots, and digit-bearing tokens kept unstemmed."""
-    return lexemes.parser_lexeme_vectors(_corpus(spark, tables_dir, "randomtable"), "id", "description")
+    return lexemes.parser_lexeme_vectors(read_table(spark, tables_dir, "randomtable"), "id", "description")
 
 
 def lexeme_postings_job(spark: SparkSession, tables_dir: str, terms=None, out_dir: str | None = None) -> DataFrame:
     """Write the lexeme postings of the phrases, clustered by lexeme, and read them back."""
     out = out_dir or work_dir(spark, "randomtable_lexemes")
-    postings = lexemes.lexeme_postings(_corpus(spark, tables_dir, "randomtable"), "id", "description", terms)
-    write_table(postings.repartitionByRange("lexeme").sortWithinPartitions("lexeme", "id"), out)
+    postings = lexemes.lexeme_postings(read_table(spark, tables_dir, "randomtable"), "id", "description", terms)
+    write_postings(postings, "lexeme", out)
     return spark.read.parquet(out)
 
 
-def lexeme_search_job(spark: SparkSession, tables_dir: str, terms=None) -> DataFrame:
-    """Phrases holding every lexeme of the terms; by default the terms are the dictionary's
-    first two non-stop words, so the query always has something to find."""
-    phrases = _corpus(spark, tables_dir, "randomtable")
+def lexeme_search_job(spark: SparkSession, tables_dir: str, terms=None, postings_dir: str | None = None) -> DataFrame:
+    """Phrases holding every lexeme of the terms, read from stored lexeme postings if a folder of
+    them is given. Default terms are the first phrase's first two words that aren't stop words."""
+    phrases = read_table(spark, tables_dir, "randomtable")
     if terms is None:
-        terms = [r[0] for r in phrases.where(F.col("description").isNotNull())
-                 .orderBy("id").select("description").limit(1).collect()]
-        terms = lexemes.python_lexemes(terms)[:2] if terms else ["test"]
+        first = phrases.where(F.col("description").isNotNull()).orderBy("id").select("description").limit(1).collect()
+        terms = lexemes.python_lexemes([r[0] for r in first], use_stem=False)[:2]
+    if postings_dir:
+        return lexemes.search_postings(spark.read.parquet(postings_dir), terms)
     return lexemes.lexeme_search(phrases, "id", "description", terms)
 
 
@@ -173,8 +177,7 @@ def generate_word_arrays_job(spark: SparkSession, tables_dir: str, n: int = 100_
     dictionary = load_dictionary(read_table(spark, tables_dir, "word_list"))
     write_table(generate_word_arrays(spark, dictionary, n, count, seed), f"{base}/testgin")
     arrays = spark.read.parquet(f"{base}/testgin")
-    write_table(array_postings(arrays).repartitionByRange("trigram").sortWithinPartitions("trigram", "id"),
-                f"{base}/testgin_postings")
+    write_postings(array_postings(arrays), "trigram", f"{base}/testgin_postings")
     return arrays
 
 
@@ -185,6 +188,5 @@ def generate_phrases_job(spark: SparkSession, tables_dir: str, n: int = 10_000,
     dictionary = load_dictionary(read_table(spark, tables_dir, "word_list"))
     write_table(generate_phrases(spark, dictionary, n, lo, hi, seed), f"{base}/randomtable")
     phrases = spark.read.parquet(f"{base}/randomtable")
-    write_table(lexemes.lexeme_postings(phrases, "id", "description")
-                .repartitionByRange("lexeme").sortWithinPartitions("lexeme", "id"), f"{base}/randomtable_lexemes")
+    write_postings(lexemes.lexeme_postings(phrases, "id", "description"), "lexeme", f"{base}/randomtable_lexemes")
     return phrases

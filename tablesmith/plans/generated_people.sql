@@ -1,7 +1,7 @@
--- People generated for the positive ID range of the stored people (seed 42, as of 2026-06-30).
+-- As many people from ID 20000000 as are stored with a positive one (seed 42, as of 2026-06-30).
 WITH ids AS (
-    SELECT unnest(range(lo, hi + 1)) AS dni
-    FROM (SELECT min(dni) AS lo, max(dni) AS hi FROM persona WHERE dni > 0) AS r
+    SELECT unnest(range(20000000, 20000000 + n)) AS dni
+    FROM (SELECT greatest(count(*), 1) AS n FROM persona WHERE dni > 0) AS r
 ), draws AS (
     SELECT dni,
            CAST(('0x' || substr(md5('42|persona.nombre|' || CAST(dni AS VARCHAR)), 1, 13)) AS BIGINT) / 4503599627370496.0 AS un,

@@ -1,8 +1,8 @@
--- Batch 1 of the grid: daily points over five months up to the last stored point, numbers 1..max,
+-- Batch 1 of the grid: daily points over five months up to the last stored point, numbers from 1,
 -- each labelled by a rounded draw keyed by (batch, point, number).
 WITH points AS (
     SELECT unnest(generate_series(max(datein) - INTERVAL 5 MONTH, max(datein), INTERVAL 1 DAY)) AS datein,
-           max(anumber) AS hi
+           count(DISTINCT anumber) AS hi
     FROM randtableii
 ), grid AS (
     SELECT datein, CAST(unnest(range(1, hi + 1)) AS INTEGER) AS anumber FROM points

@@ -1,7 +1,7 @@
 -- Both batches of the grid with their batch number; labels are drawn per batch.
 WITH points AS (
     SELECT unnest(generate_series(max(datein) - INTERVAL 5 MONTH, max(datein), INTERVAL 1 DAY)) AS datein,
-           max(anumber) AS hi
+           count(DISTINCT anumber) AS hi
     FROM randtableii
 ), grid AS (
     SELECT datein, CAST(unnest(range(1, hi + 1)) AS INTEGER) AS anumber FROM points

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesmith.operators.relational import (assign_serial, collect_array, collect_text, lag_within_key,
                                              sample_distinct, sample_rows)
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
-from tablesmith.sources.sinks import bucket_value, partition_lookup, read_bucketed, write_range_partitioned
+from tablesmith.sources.sinks import add_to_buckets, bucket_of, partition_lookup, read_bucketed, write_range_partitioned
 from tablesmith.sources.tables import read_table, read_with_position, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -182,6 +183,25 @@ def offences_by_owner_age(offences: DataFrame, plates: DataFrame, people: DataFr
     ).agg(F.sum("_ts_n").cast("bigint").alias("offences"))
 
 
+def plate_history(offences: DataFrame) -> DataFrame:
+    """(patente, seq, fecha, gravedad, cargado, gap_days): each plate's offences in day order.
+
+    All rows are numbered together in (plate, day, load time, severity) order, which spreads a hot
+    plate over many tasks. A plate's first number and its previous day come from one row per plate
+    and day.
+    """
+    rows = offences.where(F.col("patente").isNotNull()).withColumn("patente", F.rtrim("patente"))
+    numbered = assign_serial(rows, ["patente", "fecha", "cargado", "gravedad"], out="_ts_at")
+    by_day = Window.partitionBy("patente").orderBy("fecha")
+    days = (numbered.groupBy("patente", "fecha").agg(F.min("_ts_at").alias("_ts_day_at"))
+                    .withColumn("_ts_first", F.min("_ts_day_at").over(by_day))
+                    .withColumn("_ts_gap", F.datediff("fecha", F.lag("fecha").over(by_day))))
+    gap = F.when(F.col("_ts_at") == F.col("_ts_day_at"), F.col("_ts_gap")).otherwise(0)
+    return numbered.join(days, ["patente", "fecha"]).select(
+        "patente", (F.col("_ts_at") - F.col("_ts_first") + 1).alias("seq"), "fecha", "gravedad", "cargado",
+        gap.alias("gap_days"))
+
+
 def number_offences(offences: DataFrame) -> DataFrame:
     """Every offence numbered densely from 1 in load-time order."""
     return assign_serial(offences, [F.col("cargado")], out="serial")
@@ -197,24 +217,15 @@ def people_with_document(documents: DataFrame, people: DataFrame, tipo, num) ->
 
 
 def people_with_document_in_buckets(spark: SparkSession, documents: DataFrame, people_folder: str, tipo: str,
-                                    num: int, width: int = V.BUCKET_WIDTH, max_keys: int = 10_000) -> DataFrame:
+                                    num: int, width: int = V.BUCKET_WIDTH) -> DataFrame:
     """Like :func:`people_with_document`, reading only the buckets that can hold the holders.
 
-    ``people_folder`` is a people table written by ``write_range_partitioned``.
-    The holders' IDs are fetched first; when there are at most ``max_keys`` of
-    them, the people folder is filtered on their buckets (a partition filter, so
-    other bucket folders are never listed or read) and on the IDs themselves.
-    More holders fall back to a semi-join over the whole folder.
+    ``people_folder`` is a people table written by ``write_range_partitioned``. The join includes the
+    bucket, so Spark prunes the folder to the holders' buckets while the query runs.
     """
     holders = (documents.where((F.col("documento.tipo") == F.lit(tipo)) & (F.col("documento.num") == F.lit(num)))
-                        .select("dni").where(F.col("dni").isNotNull()).distinct())
-    ids = [r.dni for r in holders.limit(max_keys + 1).collect()]
-    people = spark.read.parquet(people_folder)
-    if len(ids) > max_keys:
-        return people.join(holders, "dni", "left_semi").drop("bucket").distinct()
-    buckets = sorted({bucket_value(i, width) for i in ids})
-    return (people.where(F.col("bucket").isin(*buckets) & F.col("dni").isin(*ids))
-                  .drop("bucket").distinct())
+                        .where(F.col("dni").isNotNull()).select("dni", bucket_of("dni", width).alias("bucket")))
+    return read_bucketed(spark, people_folder).join(holders, ["bucket", "dni"], "left_semi").drop("bucket").distinct()
 
 
 # Jobs over a folder of tables.
@@ -274,6 +285,11 @@ def offence_gaps_by_plate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offence_gaps(read_table(spark, tables_dir, "infraccion"))
 
 
+def plate_offence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plate's offences numbered in day order, with the days since the one before."""
+    return plate_history(read_table(spark, tables_dir, "infraccion"))
+
+
 def offences_by_owner_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offences per owner age band on the offence day and severity."""
     return offences_by_owner_age(*_tables(spark, tables_dir, "infraccion", "patentes", "persona"))
@@ -310,8 +326,22 @@ def write_persona_partitioned(spark: SparkSession, tables_dir: str, out_dir: str
                               width: int = V.BUCKET_WIDTH) -> DataFrame:
     """Write people into ``dni div width`` buckets and return every row read back with its bucket."""
     out = out_dir or work_dir(spark, "persona_buckets")
-    write_range_partitioned(read_table(spark, tables_dir, "persona"), "dni", width, out)
-    return read_bucketed(spark, out)
+    people = read_table(spark, tables_dir, "persona")
+    write_range_partitioned(people, "dni", width, out)
+    return read_bucketed(spark, out, people.schema)
+
+
+def add_people_to_buckets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          width: int = V.BUCKET_WIDTH) -> DataFrame:
+    """Store the plate owners in ``dni div width`` buckets, then add everyone else to the same folder;
+    every person comes back with their bucket and the load that stored them."""
+    out = out_dir or work_dir(spark, "persona_loads")
+    people, plates = _tables(spark, tables_dir, "persona", "patentes")
+    add_to_buckets(people.join(plates, "dni", "left_semi"), "dni", width, out, 1)
+    add_to_buckets(people, "dni", width, out, 2)
+    stored = T.StructType(people.schema.fields + [T.StructField("bucket", T.LongType()),
+                                                  T.StructField("load", T.IntegerType())])
+    return spark.read.schema(stored).parquet(out)
 
 
 def lookup_person_by_dni(spark: SparkSession, tables_dir: str, value: int | None = None,

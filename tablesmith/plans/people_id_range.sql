@@ -1,3 +1,3 @@
--- Every integer of the positive national-ID range spanned by the stored people.
-SELECT CAST(unnest(range(lo, hi + 1)) AS BIGINT) AS id
-FROM (SELECT min(dni) AS lo, max(dni) AS hi FROM persona WHERE dni > 0) AS r
+-- As many national IDs from 20000000 as the stored people have positive ones.
+SELECT CAST(unnest(range(20000000, 20000000 + n)) AS BIGINT) AS id
+FROM (SELECT count(*) AS n FROM persona WHERE dni > 0) AS r

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.checks import char_fits
 from tablesmith.functions.draws import ROUNDED, UNIFORM, choice, draw_int, uniform
 from tablesmith.operators.generators import code_from_index, past_date, random_foreign_key
-from tablesmith.operators.quality import flag_repeated_keys, impute_by_suffix, reference_totals, tag_duplicates
+from tablesmith.operators.quality import impute_by_suffix, reference_totals, tag_duplicates
 from tablesmith.operators.relational import sample_distinct
 from tablesmith.plans import values as V
 from tablesmith.session import run_concurrently
@@ -142,9 +142,14 @@ def _rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) ->
 
 def _key_rule(df: DataFrame, table: str, key: Column, primary: bool) -> DataFrame:
     """Rows breaking a primary key (repeated or NULL) or unique key (repeated, NULLs allowed)."""
-    flagged = flag_repeated_keys(df.select(key.alias("_ts_key")), [F.col("_ts_key")], "_ts_rep")
-    broken = F.col("_ts_rep") | F.col("_ts_key").isNull() if primary else F.col("_ts_rep")
-    return _rule_counts(flagged, table, [("primary_key" if primary else "unique", broken)])
+    per_key = df.groupBy(key.alias("_ts_key")).agg(F.count(F.lit(1)).alias("_ts_n"))
+    broken = (F.col("_ts_n") > 1) & F.col("_ts_key").isNotNull()
+    if primary:
+        broken = broken | F.col("_ts_key").isNull()
+    return per_key.select(
+        F.lit(table).alias("table_name"), F.lit("primary_key" if primary else "unique").alias("rule"), "_ts_n",
+        F.when(broken, F.col("_ts_n")).otherwise(0).alias("_ts_broken"),
+    ).groupBy("table_name", "rule").agg(F.sum("_ts_n").alias("row_count"), F.sum("_ts_broken").alias("violations"))
 
 
 def _reference_rule(child: DataFrame, table: str, rule: str, child_key: Column,
@@ -199,15 +204,16 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
                       width: int = V.BUCKET_WIDTH, strict: bool = False) -> DataFrame:
     """Build, validate and publish the six registry tables; return the validation report.
 
-    Tables are generated in dependency order and persisted, so validation and
-    the final writes reuse them; every value is a function of the seed, so a
-    partition lost with an executor is recomputed to the same rows. With
-    ``strict`` the job raises before writing anything when any rule is broken.
+    Tables are generated in dependency order. The small ones are persisted, so
+    validation and the final writes reuse them; people are cheaper to generate
+    again. Every value is a function of the seed, so a partition lost with an
+    executor is recomputed to the same rows. The report is complete before the
+    first write, and with ``strict`` a broken rule stops the job there.
     Outputs are replaced on every run (independent tables written concurrently):
     people under ``out_dir/persona/bucket=<dni div width>``, the others as plain tables.
     """
     keep = StorageLevel.MEMORY_AND_DISK
-    people = generate_people(spark, as_of, seed, people_lo, people_hi).persist(keep)
+    people = generate_people(spark, as_of, seed, people_lo, people_hi)
     makers_df = makers_table(spark, makers).persist(keep)
     models_df = generate_car_models(makers_df, models, seed).persist(keep)
     plates_df = generate_plates(models_df, as_of, plates, seed, people_lo, people_hi).persist(keep)
@@ -220,6 +226,7 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
         "veraz": generate_credit_listings(people, as_of, listings, seed).persist(keep),
     }
     report = registry_report(tables, as_of).persist(keep)
+    report.count()
     if strict:
         broken = report.where(F.col("violations") > 0).select("table_name", "rule").limit(20).collect()
         if broken:
@@ -229,7 +236,6 @@ def generate_registry(spark: SparkSession, out_dir: str, as_of: date, seed: int
     writes += [lambda n=name: write_table(tables[n], f"{base}/{n}")
                for name in ("empresas", "coche", "patentes", "infraccion", "veraz")]
     run_concurrently(writes)
-    report.count()
     for df in tables.values():
         df.unpersist()
     return report

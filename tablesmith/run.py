@@ -43,6 +43,7 @@ JOBS = {
     "offences_per_day": offences.offences_per_day_job,
     "offences_after_listing": offences.offences_after_listing_job,
     "offence_gaps_by_plate": offences.offence_gaps_by_plate,
+    "plate_offence_history": offences.plate_offence_history,
     "offences_by_owner_age": offences.offences_by_owner_age_job,
     "assign_serial": offences.assign_serial_job,
     "sample_offences": offences.sample_offences,
@@ -50,6 +51,7 @@ JOBS = {
     "lookup_person_by_document": offences.lookup_person_by_document,
     "write_persona_partitioned": offences.write_persona_partitioned,
     "lookup_person_by_dni": offences.lookup_person_by_dni,
+    "add_people_to_buckets": offences.add_people_to_buckets,
     # corpora and search
     "load_dictionary": corpus.load_dictionary_job,
     "attach_scalar": corpus.attach_scalar,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,27 +12,22 @@ from pyspark.sql import types as T
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Create or replace the table at ``path`` (Parquet) and return the path."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order; missing ones become typed NULLs."""
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
-
-
-def append_table(df: DataFrame, path: str, schema: T.StructType) -> str:
-    """Append rows to the table at ``path``, aligned to its schema by name (missing columns NULL)."""
-    align_to_schema(df, schema).write.mode("append").parquet(path)
-    return path
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a stored table with at least one data file."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def write_batch(df: DataFrame, path: str, batch_col: str, batch: int) -> str:
@@ -81,22 +77,53 @@ def write_range_partitioned(df: DataFrame, key: str, width: int, path: str,
     return path
 
 
-def read_bucketed(spark: SparkSession, path: str, bucket_col: str = "bucket") -> DataFrame:
+def add_to_buckets(df: DataFrame, key: str, width: int, path: str, load: int, bucket_col: str = "bucket") -> str:
+    """Add one numbered load to a folder of range buckets, creating the buckets it needs.
+
+    Rows whose key an earlier or later load stored are left out, and a key that the load itself
+    repeats is stored once (its smallest row); keys must not be NULL. The rows of a load lie in
+    ``bucket=<n>/load=<load>``, and those folders alone are replaced, so a load that stopped half
+    way or runs again adds no copies.
+    """
+    spark = df.sparkSession
+    once = df.groupBy(F.col(key).alias("_ts_key")).agg(F.min(F.struct(*df.columns)).alias("_ts_row")).select("_ts_row.*")
+    rows = once.withColumn(bucket_col, bucket_of(key, width))
+    if table_exists(spark, path):
+        stored = (spark.read.parquet(path).where(F.col("load") != F.lit(load))
+                       .select(F.col(bucket_col).cast("bigint").alias(bucket_col), key))
+        rows = rows.join(stored, [bucket_col, key], "left_anti").select(*df.columns, bucket_col)
+    (rows.withColumn("load", F.lit(load))
+         .hint("rebalance", bucket_col)
+         .sortWithinPartitions(bucket_col, key)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(bucket_col, "load")
+         .parquet(path))
+    return path
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                  bucket_col: str = "bucket") -> DataFrame:
     """A range-bucketed folder read back whole, with the bucket column as bigint
-    (partition discovery would otherwise infer the narrowest integer type)."""
-    df = spark.read.parquet(path)
+    (partition discovery would otherwise infer the narrowest integer type).
+
+    ``schema`` names the columns stored in the files; with it, a folder without rows can be read.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField(bucket_col, T.LongType())]))
+    df = reader.parquet(path)
     return df.withColumn(bucket_col, F.col(bucket_col).cast("bigint"))
 
 
 def partition_lookup(spark: SparkSession, path: str, key: str, width: int, value: int,
                      bucket_col: str = "bucket", keep_bucket: bool = False) -> DataFrame:
-    """Rows with ``key = value`` from a range-bucketed folder, reading one bucket.
+    """Rows with ``key = value`` from a range-bucketed folder, listing and reading one bucket.
 
-    The filter on the bucket column becomes a partition filter, so only the
-    folder that can hold the key is listed and opened; the key equality is
-    pushed into the Parquet scan. A key outside every bucket gives no rows.
+    The key equality is pushed into the Parquet scan. A key outside every bucket gives no rows.
     """
-    df = spark.read.parquet(path)
-    out = df.where((F.col(bucket_col) == F.lit(bucket_value(value, width)))
-                   & (F.col(key) == F.lit(int(value))))
+    bucket = bucket_value(value, width)
+    folder = f"{path.rstrip('/')}/{bucket_col}={bucket}"
+    source = spark.read.option("basePath", path).parquet(folder) if table_exists(spark, folder) else spark.read.parquet(path)
+    out = source.where((F.col(bucket_col) == F.lit(bucket)) & (F.col(key) == F.lit(int(value))))
     return out if keep_bucket else out.drop(bucket_col)

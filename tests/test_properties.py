@@ -33,19 +33,25 @@ def test_assign_serial_is_dense_and_ordered_with_ties_and_a_hot_key(spark):
     assert all(a.t <= b.t for a, b in zip(by_serial, by_serial[1:]))
 
 
-def test_sample_rows_exact_and_stable_on_both_paths(spark):
+def test_sample_rows_exact_and_stable(spark):
     df = spark.range(0, 5000).withColumn("k", F.col("id") % 3)
-    small = sample_rows(df, 700, 42, ["id"])
-    filtered = sample_rows(df, 700, 42, ["id"], merge_limit=1000)
-    ranked = sample_rows(df, 700, 42, ["id"], merge_limit=10)
-    a = sorted(r.id for r in small.collect())
-    b = sorted(r.id for r in filtered.collect())
-    c = sorted(r.id for r in ranked.collect())
+    a = sorted(r.id for r in sample_rows(df, 700, 42, ["id"]).collect())
+    b = sorted(r.id for r in df.orderBy(uniform(42, "sample", F.col("id")), "id").limit(700).collect())
     assert len(a) == 700 and len(set(a)) == 700
-    assert a == b == c
+    assert a == b
     assert a == sorted(r.id for r in sample_rows(df.repartition(7), 700, 42, ["id"]).collect())
     assert sample_rows(df, 10_000, 42, ["id"]).count() == 5000
-    assert "TakeOrderedAndProject" in _plan(small)
+    assert sample_rows(df.where("id < 0"), 10, 42, ["id"]).count() == 0
+
+
+def test_sample_distinct_is_uniform_over_values(spark):
+    from tablesmith.operators.relational import sample_distinct
+    # One value holds most rows.
+    df = spark.range(0, 9000).select(F.when(F.col("id") < 6000, 0).otherwise(F.col("id")).alias("k"))
+    got = sorted(r.k for r in sample_distinct(df, ["k"], 300, 42).collect())
+    want = sorted(r.k for r in df.distinct().orderBy(uniform(42, "sample", F.col("k")), "k").limit(300).collect())
+    assert got == want
+    assert sample_distinct(df, ["k"], 9000, 42).count() == 3001
 
 
 def test_sample_offences_over_positions(spark, sf001):
@@ -264,6 +270,4 @@ def test_document_lookup_reads_only_the_holders_buckets(spark, sf01):
     expected = sorted(map(tuple, people_with_document(docs, people, "DNI", row.num).collect()))
     got = people_with_document_in_buckets(spark, docs, folder, "DNI", row.num, width=1000)
     assert sorted(map(tuple, got.collect())) == expected and expected
-    assert re.search(r"PartitionFilters: \[[^\]]*bucket", _plan(got))
-    fallback = people_with_document_in_buckets(spark, docs, folder, "DNI", row.num, width=1000, max_keys=0)
-    assert sorted(map(tuple, fallback.collect())) == expected
+    assert re.search(r"dynamicpruning[^\n]*bucket", _plan(got))

@@ -35,6 +35,8 @@ CASES = [
     (offences.lookup_person_by_document, "people_holding_document"),
     (offences.write_persona_partitioned, "people_with_bucket"),
     (offences.lookup_person_by_dni, "person_with_largest_id"),
+    (offences.add_people_to_buckets, "people_with_load"),
+    (offences.plate_offence_history, "plate_offence_history"),
 ]
 
 
