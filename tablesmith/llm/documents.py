@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +52,13 @@ def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
-                limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = CHUNK_BYTES,
+                size: Callable[[bytes], int] = len) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.cumsum(np.array([len(x) for x in _raw(batch.column(text))], dtype=np.int64))
+        sizes = np.cumsum(np.array([size(x) for x in _raw(batch.column(text))], dtype=np.int64))
         start = 0
         while start < batch.num_rows:
             base = sizes[start - 1] if start else 0
@@ -66,6 +67,24 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = stop
 
 
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as a zstd frame: a third less to shuffle than plain text, which Spark compresses faster but less."""
+    pack = zstandard.ZstdCompressor(level=1)
+    for batch in text_chunks(batches):
+        yield _with_texts(batch, [pack.compress(x) for x in raw_texts(batch)])
+
+
+def unpacked_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`packed_texts` with their texts as UTF-8, in chunks of bounded size."""
+    unpack = zstandard.ZstdDecompressor()
+    for batch in text_chunks(batches, size=zstandard.frame_content_size):
+        yield _with_texts(batch, [unpack.decompress(x) for x in raw_texts(batch)])
+
+
+def _with_texts(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
+    return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
 def _raw(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 

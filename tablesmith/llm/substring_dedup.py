@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.llm.documents import raw_texts, read_documents, text_chunks
+from tablesmith.llm.documents import packed_texts, raw_texts, read_documents, text_chunks, unpacked_chunks
 
 WINDOW = 20
 PERIOD = 13
@@ -131,7 +131,7 @@ def _units(batch: pa.RecordBatch, begins: np.ndarray, lanes: list[np.ndarray], s
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows that hold a repeated anchor, as stretches cut where two words have certain hashes."""
-    for batch in text_chunks(batches):
+    for batch in unpacked_chunks(batches):
         batch = _by_document(batch)
         lanes, begins = _hashed_words(raw_texts(batch), 2)
         near = np.zeros(begins[-1] + 1, np.int32)
@@ -151,7 +151,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches as they are, and the single windows of all other stretches."""
-    for batch in text_chunks(batches):
+    for batch in unpacked_chunks(batches):
         batch = _by_document(batch)
         lanes, begins = _hashed_words(raw_texts(batch), 2)
         starts = []
@@ -181,7 +181,7 @@ def _with_later(units: DataFrame) -> DataFrame:
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches):
+    for batch in unpacked_chunks(batches):
         rows = []
         for text, body, repeats in zip(raw_texts(batch), batch.column("body").to_pylist(), batch.column("repeats")):
             words = text.split()
@@ -218,8 +218,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (anchors.withColumn("times", F.count("*").over(same)).where("known or times > 1")
               .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("h").alias("anchors")))
     # All joins keep all documents and use the same key, so the texts are shuffled once.
+    packed = docs.mapInArrow(packed_texts, "doc_id long, text binary, body long")
+
     def joined(per_document: DataFrame, column: str) -> DataFrame:
-        return (docs.join(per_document, docs["doc_id"].eqNullSafe(per_document["of_doc"]), "left")
+        return (packed.join(per_document, packed["doc_id"].eqNullSafe(per_document["of_doc"]), "left")
                 .select("doc_id", "body", "text", column))
 
     of_doc, units = F.col("doc_id").alias("of_doc"), "doc_id long, at long, n int, h long, g int"
