@@ -1,9 +1,8 @@
 """English normalisation for phrase search: stop words and the Porter2 stemmer.
 
 The stemmer follows the published Snowball English (Porter2) algorithm. It is
-a per-word helper: jobs apply it to the distinct vocabulary of a corpus through
-an Arrow-batched pandas UDF and join the result back, so each distinct word is
-stemmed once however often it occurs.
+a per-word helper: jobs apply it to the tokens of a corpus through an
+Arrow-batched pandas UDF, which stems each distinct token of a batch once.
 """
 
 from __future__ import annotations
