@@ -1,8 +1,9 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
-Every word with a run of 16 or more letters, digits and signs of encoded data, digits among them, is a
-candidate. The forest sees its length, how often letters and digits take turns, how much of it the words of a
-dictionary cover, the kind of path, and the words before it, and is trained on labelled findings.
+Every run of 16 or more letters, digits and signs of encoded data, digits among them, is a candidate; a
+word without blanks, such as a line of packed JSON, can hold many. The forest sees its length, how often letters
+and digits take turns, how much of it the words of a dictionary cover, the kind of path, and the text before it (from
+the previous run, or from two words before), and is trained on labelled findings.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tablesmith.llm.documents import bound, stored, words
 _RUN = r"[A-Za-z0-9+/_\-]{16,}"
 #: Findings that the forest is trained on at most: those with the smallest hashes.
 TRAINING_ROWS = 20_000
+#: Characters before a candidate that may name it.
+LEAD_CHARS = 80
 FEATURES = ["length", "digits", "turns", "different", "covered", "test_path", "named", "assigned", "quoted"]
 
 
@@ -28,10 +31,14 @@ def secret_candidates(files: DataFrame, dictionary: DataFrame) -> DataFrame:
                  lambda i: (F.length(F.get(w, i)) >= 16) & F.get(w, i).rlike(_RUN) & F.get(w, i).rlike("[0-9]")),
         lambda i: F.struct(F.get(w, i).alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("before"))))
     rows = files.select("path", F.explode(found).alias("c")).select("path", "c.*").distinct()
-    rows = rows.withColumn("value", F.regexp_extract("word", _RUN, 0)).where(F.col("value").rlike("[0-9]"))
+    runs, gaps = (F.regexp_extract_all("word", F.lit(rf"(?s)\G(.*?)({_RUN})"), group) for group in (2, 1))
+    rows = rows.select("path", runs.alias("value"), gaps.alias("gap"),
+                       F.concat(F.array(F.concat("before", F.lit(" "))), runs).alias("previous"))
+    rows = (rows.select("path", F.explode(F.arrays_zip("value", "gap", "previous")).alias("c")).where(F.col("c.value").rlike("[0-9]"))
+            .select("path", "c.value", F.right(F.concat("c.previous", "c.gap"), F.lit(LEAD_CHARS)).alias("lead")).distinct())
     count = lambda pattern: F.regexp_count("value", F.lit(pattern))
     size = F.length("value")
-    lead = F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)"))
+    lead = F.col("lead")
     rows = stored(rows.select(
         "path", "value", size.cast("double").alias("length"), (count("[0-9]") / size).alias("digits"),
         ((count("[A-Za-z](?=[0-9])") + count("[0-9](?=[A-Za-z])")) / size).alias("turns"),

@@ -3,7 +3,7 @@
 import random
 
 from tablesmith.llm.licenses import scan_licenses
-from tablesmith.llm.secrets import scan_secrets
+from tablesmith.llm.secrets import scan_secrets, secret_candidates
 
 
 def test_licenses(spark):
@@ -35,3 +35,15 @@ def test_secrets(spark):
     assert {(r.path, r.value) for r in scan_secrets(files, findings, words).collect()} == secret
     assert scan_secrets(files, findings.limit(0), words).count() == 400
     assert scan_secrets(files.limit(0), findings, words).count() == 0
+
+
+def test_every_run_of_a_word_is_a_candidate(spark):
+    draw = random.Random(2)  # all values are made up for the test
+    a, b, c, d = ("".join(draw.choices("0123456789abcdef", k=40)) for _ in range(4))
+    files = [("env", f"export aws_secret_access_key={a}"), ("one.json", f'{{"authentication_token":"{b}"}}'),
+             ("packed.js", f'x={{"id":7,"first":"{c}","n":[1,2],"api_key":"{d}","end":"{"-." * 50_000}"}}')]
+    files = spark.createDataFrame(files, "path string, text string")
+    found = {(r.path, r.value): r for r in secret_candidates(files, spark.createDataFrame([("some",)], "word string")).collect()}
+    assert set(found) == {("env", a), ("one.json", b), ("packed.js", c), ("packed.js", d)}
+    assert [found[k].named for k in (("env", a), ("one.json", b), ("packed.js", c), ("packed.js", d))] == [1, 1, 0, 1]
+    assert found["one.json", b].assigned == found["one.json", b].quoted == 1
