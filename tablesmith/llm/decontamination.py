@@ -1,10 +1,10 @@
 """Find documents that contain items of a benchmark, also with some words replaced.
 
 Words are compared in lower case without punctuation. Spaced seeds find candidates: a mask lays over
-eight words in a row and ignores two or three of them, so that a replaced word is no obstacle to
-the masks that ignore its place. Every position has a mask that ignores it. Items are hashed at every word, documents at every
-fourth. Around each hit the document is laid beside the whole item, and the overlap counts when
-some 15 words in a row (all words of a shorter item) agree in at least 80 %.
+some words in a row and ignores others between them, so that a replaced word is no obstacle to the masks that ignore
+its place. Items and documents are hashed at every word, and the masks are chosen so that one of them fits beside
+whatever words may be replaced. Around each hit the document is laid beside the whole item, and the overlap
+counts when some 15 words in a row (all words of a shorter item) agree in at least 80 %.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tablesmith.llm.documents import bound, broadcast_if_small, read_documents, stored
 from tablesmith.sources.tables import read_table
 
-#: Places that each mask compares; the others of the eight are ignored.
-MASKS = ((1, 2, 4, 5, 7), (0, 2, 3, 5, 6), (0, 1, 3, 4, 6, 7))
+#: Places that each mask compares. For every choice of three replaced words in 15, two in 10 to 14 and one in
+#: 8 or 9, one of these masks finds a position where it meets none of them.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+#: Items of fewer words have masks of their own length.
 SPAN = 8
-STEP = 4
 OVERLAP_WORDS = 15
 MIN_EQUAL = 0.8
 
@@ -28,14 +29,37 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(words: Column, step: int) -> Column:
-    """Hashes of every mask at every step-th word, mask by mask."""
-    def of_mask(number: int, places: tuple[int, ...]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step)),
-                           lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + p) for p in places]))
+def masks_of(size: int) -> tuple[tuple[int, ...], ...]:
+    """Masks that find an item of so many words, whichever words the accepted share allows to be replaced."""
+    if size >= SPAN:
+        return MASKS
+    if size < 5:  # no word may be replaced
+        return (tuple(range(size)),)
+    return tuple(tuple(p for p in range(size) if p % 3 != ignored) for ignored in range(3))
 
+
+def _seed(words: Column, mask: tuple[int, ...], at: Column) -> Column:
+    return F.xxhash64(F.lit(sum(1 << p for p in mask)), *[F.get(words, at + p) for p in mask])
+
+
+def _item_seeds(item: Column, sizes: list[int]) -> Column:
+    """(at_item, seed) of the item's own masks wherever they fit; sizes are the lengths that occur, up to SPAN."""
+    none = F.array().cast("array<struct<at_item:int,seed:bigint>>")
+
+    def of_mask(size: int, mask: tuple[int, ...]) -> Column:
+        last = F.size(item) - (mask[-1] + 1 if size == SPAN else size)
+        return F.when(F.least(F.size(item), F.lit(SPAN)) == size, F.transform(
+            F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at_item"), _seed(item, mask, i).alias("seed")))).otherwise(none)
+
+    return F.concat(none, *[of_mask(size, mask) for size in sizes for mask in masks_of(size)])
+
+
+def _document_seeds(words: Column, sizes: list[int]) -> Column:
+    """Seeds at every word, mask by mask, for items of these lengths."""
     none = F.array().cast("array<bigint>")
-    return F.when(F.size(words) >= SPAN, F.concat(*[of_mask(k, m) for k, m in enumerate(MASKS)])).otherwise(none)
+    masks = sorted({mask for size in sizes for mask in masks_of(size)})
+    return F.when(F.size(words) > 0, F.concat(none, *[
+        F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: _seed(words, mask, i)) for mask in masks])).otherwise(none)
 
 
 def _most_equal(equal: Column, item_words: Column) -> Column:
@@ -51,19 +75,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     docs needs ``doc_id`` and ``text``, benchmark ``item_id`` and ``text``; other columns are
     ignored. equal_words is the largest number of the item's words that stand at the same place in
-    one overlap. Items of fewer than eight words are not searched for, and NULL or empty texts
-    contain nothing. Repeated rows give one row, and a NULL doc_id or item_id is returned as such.
+    one overlap. Items of one to four words are found where all their words stand. NULL or empty texts
+    contain nothing and are contained in nothing. Repeated rows give one row, and a NULL doc_id or item_id is returned as such.
     """
     items = stored(benchmark.select("item_id", plain_words(F.col("text")).alias("item")).distinct(), "benchmark-items")
-    seeds = (items.select("item_id", F.size("item").alias("m"), F.posexplode(_seeds(F.col("item"), 1)).alias("k", "seed"))
-             .select("item_id", "m", F.expr(f"k % (m - {SPAN - 1})").alias("at_item"), "seed"))
+    sizes = sorted(r[0] for r in items.select(F.least(F.size("item"), F.lit(SPAN))).distinct().collect() if r[0] > 0)
+    seeds = items.select("item_id", F.size("item").alias("m"), F.inline(_item_seeds(F.col("item"), sizes)))
     seeds = broadcast_if_small(stored(seeds, "benchmark-seeds"))
     both = docs.select("doc_id", bound(plain_words(F.col("text")), lambda w: F.struct(
-        w.alias("words"), _seeds(w, STEP).alias("seeds"))).alias("s"))
-    hits = (both.select("doc_id", F.col("s.words").alias("words"), F.size("s.seeds").alias("n"),
-                        F.posexplode("s.seeds").alias("k", "seed"))
+        w.alias("words"), _document_seeds(w, sizes).alias("seeds"))).alias("s"))
+    hits = (both.select("doc_id", F.col("s.words").alias("words"), F.posexplode("s.seeds").alias("k", "seed"))
             .join(seeds, "seed")
-            .withColumn("start", F.expr(f"cast(k % (n div {len(MASKS)}) * {STEP} - at_item as int)"))
+            .withColumn("start", F.expr("k % size(words) - at_item"))
             .withColumn("skipped", F.greatest(-F.col("start"), F.lit(0)))
             .select("doc_id", "item_id", "skipped", F.expr(
                 "slice(words, greatest(start, 0) + 1, m - skipped)").alias("part")).distinct())

@@ -1,6 +1,7 @@
 """Benchmark items hidden in documents, with and without replaced words."""
 
 import random
+from itertools import combinations
 
 from tablesmith.llm.decontamination import benchmark_overlaps
 
@@ -34,3 +35,19 @@ def test_finds_items_with_replaced_words_and_nothing_else(spark):
     assert all(r.item_words - r.equal_words <= 1 for r in found)
     assert benchmark_overlaps(docs.limit(0), items).count() == 0
     assert benchmark_overlaps(docs, items.limit(0)).count() == 0
+
+
+def test_finds_every_accepted_replacement_at_every_position(spark):
+    replaced = {m: m // 5 for m in (1, 3, 4, 5, 6, 7, 8, 9, 10, 12, 14, 15)} | {16: 3}
+    items = {m: [f"w{m}x{i}" for i in range(m)] for m in replaced}
+    docs, expected = [], set()
+    for m, most in replaced.items():
+        for places in combinations(range(m), most):
+            copy = ["other" if i in places else w for i, w in enumerate(items[m])]
+            expected.add((len(docs), m))
+            docs.append((len(docs), " ".join(["before"] * (len(docs) % 5) + copy + ["after"] * (len(docs) % 3))))
+        if m < 15:  # one replaced word more than accepted
+            docs.append((len(docs), " ".join(["other"] * (most + 1) + items[m][most + 1:])))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(m, " ".join(w)) for m, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, items).collect()} == expected
