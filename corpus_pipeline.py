@@ -18,10 +18,16 @@ from tablesmith.llm.simhash import near_copies
 from tablesmith.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add row_key, which tells rows apart also when their doc_id is NULL or repeated with another text."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the fixed limits or the learned rules reject."""
-    rejected = judge_documents(docs, read_table(spark, tables_dir, "labels")).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    judged = judge_documents(_keyed(docs), read_table(spark, tables_dir, "labels"), keys=("doc_id", "row_key"))
+    rejected = judged.where("not kept").select("row_key").distinct()
+    return _keyed(docs).join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,15 +39,28 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    copies = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: of the smallest doc_id, or of any if all are NULL."""
+    keyed = _keyed(docs)
+    groups = near_copies(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = stored(groups.distinct().join(keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "row_key"),
+                  "near-copy-rows")
+    first = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"].alias("row_key")).select("row_key")
+    copies = rows.join(first, "row_key", "left_anti").select("row_key")
+    repeated = rows.where("n > 1").select("row_key")
+    single = keyed.join(stored(copies.union(repeated).distinct(), "near-copies"), "row_key", "left_anti")
+    repeated = stored(repeated.join(first, "row_key", "left_semi"), "repeated-rows")
+    if repeated.isEmpty():  # spares a second reading of all texts
+        return single.select(docs.columns)
+    one_of_each = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(one_of_each).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    found = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    keyed = _keyed(docs)
+    found = benchmark_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

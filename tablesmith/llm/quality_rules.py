@@ -47,10 +47,10 @@ def _repeat_words(found: Column) -> Column:
     return bound(found, lambda w: F.when(F.size(w) > 3, bound(high_bits(w), lambda high: covered(w, high))).otherwise(0))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts of every text; a NULL text counts like an empty one."""
+def text_statistics(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns named in keys and the counts of every text; a NULL text counts like an empty one."""
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), words(text).alias("w"))
+    found = docs.select(*keys, text.alias("text"), words(text).alias("w"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)) != "")
     counts = {
         "n_words": F.size("w"), "word_chars": F.length(F.array_join("w", "")),
@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"[A-Z]")), "n_marks": F.regexp_count("text", F.lit(r"[!?]")),
         "n_digits": F.regexp_count("text", F.lit(r"[0-9]")),
     }
-    return found.select("doc_id", *[c.cast("long").alias(k) for k, c in counts.items()])
+    return found.select(*keys, *[c.cast("long").alias(k) for k, c in counts.items()])
 
 
 #: What rules may test. Shares are 0 for a text without words.
@@ -152,15 +152,17 @@ def decision(rules: list[list[Test]]) -> Column:
     return out
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
+                    keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The counts of every document, whether it fails the fixed limits, and whether it is kept.
 
     docs needs ``doc_id`` and ``text``, labels ``doc_id`` and ``quality`` (1 good, 0 bad, NULL
     ignored); other columns are ignored. A document fails the fixed limits with under 50 words, or
     if more than half of them lie in repeated windows. Of the others those that no rule rejects are kept;
     without labels of both kinds there are no rules. Repeated rows are judged alike.
+    keys names the columns that are returned with the counts, doc_id among them.
     """
-    counted = stored(text_statistics(docs), "text-statistics")
+    counted = stored(text_statistics(docs, keys), "text-statistics")
     chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     chosen = (counted.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)
               .select((F.col("quality") == 0).alias("bad"), *[_feature(k).alias(k) for k in FEATURES]))
