@@ -2,7 +2,8 @@
 
 Lines that speak of a licence, and the whole text of licence files, are compared with
 template notices by the cosine of sparse TF-IDF vectors, as joins on words. A file without a
-notice takes the licence of its nearest ancestor directory that holds a licence file; each
+notice takes the licence of its nearest ancestor directory that holds a licence file, also when that
+licence is unknown, since licences of directories further up do not apply then; each
 directory looks up its ancestors once, however many files it has.
 """
 
@@ -16,6 +17,9 @@ from tablesmith.llm.documents import stored
 
 MIN_SCORE = 0.6
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
+#: Names that say a file holds the licence of its directory, even if its text is not recognised: no program
+#: text such as license.py, and no NOTICE, which may hold credits only.
+_SURE_LICENSE_FILE = r"^(?i:licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|markdown|rst|html?|[A-Z][A-Z0-9.]*))?$"
 _MARKS = r"(?i)licen[cs]e|copyright|SPDX"
 
 #: Usual notices by SPDX identifier.
@@ -44,8 +48,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_scor
 
     files needs ``path`` (parts joined by /) and ``text``, templates ``license`` and ``text`` (default:
     common notices); other columns are ignored. source is "notice" for a licence found in the file's
-    own text, with the cosine as score, "directory" for one taken from a licence file in directory, else
-    NULL, with a NULL license. Of equal scores the first licence by name counts. Rows with the same path are
+    own text, with the cosine as score, "directory" for one taken from a licence file in directory (NULL if that
+    file's licence is unknown), else NULL, with a NULL license. Of equal scores the first licence by name counts. Rows with the same path are
     one file; NULL paths are left out and NULL texts hold no notice.
     """
     spark = files.sparkSession
@@ -71,8 +75,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_scor
                  .agg(F.min("best").alias("best")).select("path", "best.license", (-F.col("best.s")).alias("score")), "own-licenses")
 
     parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    licensed = (own.where(name.rlike(LICENSE_FILE)).groupBy(parent.alias("directory"))
-                .agg(F.min(F.struct((-F.col("score")).alias("s"), "license"))["license"].alias("inherited")))
+    licensed = (files.where(name.rlike(LICENSE_FILE)).select("path").distinct().join(own, "path", "left")
+                .where(F.col("license").isNotNull() | name.rlike(_SURE_LICENSE_FILE)).groupBy(parent.alias("directory"))
+                .agg(F.min(F.when(F.col("license").isNotNull(), F.struct((-F.col("score")).alias("s"), "license")))["license"].alias("inherited")))
     parts = F.split("parent", "/")
     ancestors = F.concat(F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/")))
     nearest = (files.select(parent.alias("parent")).distinct().select("parent", F.explode(F.array_distinct(ancestors)).alias("directory"))

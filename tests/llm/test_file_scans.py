@@ -18,6 +18,16 @@ def test_licenses(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_unknown_licence_file_ends_inheritance(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("a.txt", "x"), ("vendor/LICENSE", "All rights reserved by the owner."),
+             ("vendor/lib/b.txt", "x"), ("src/license.py", "x = 1"), ("src/NOTICE", "Thanks to all."), ("src/c.txt", "x"),
+             ("two/LICENSE-OTHER", "Ask the owner."), ("two/COPYING", "Licensed under the Apache License, Version 2.0."), ("two/d.txt", "x")]
+    found = {r.path: (r.license, r.directory) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found["a.txt"] == found["src/c.txt"] == found["src/license.py"] == ("MIT", "")
+    assert found["vendor/LICENSE"] == found["vendor/lib/b.txt"] == (None, "vendor")
+    assert found["two/d.txt"] == ("Apache-2.0", "two")
+
+
 def test_secrets(spark):
     draw = random.Random(1)  # all values are made up for the test
     code = lambda n, letters: "".join(draw.choices(letters, k=n))
