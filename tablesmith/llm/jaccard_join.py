@@ -33,7 +33,8 @@ PERCENT = 85
 #: Counters of shingles, as a power of two: 2 MB.
 COUNTER_BITS = 18
 #: The most shared prefix shingles a document may ask for, and what verifying a pair costs in prefix entries read.
-MOST_NEEDED = 4
+#: Asking for more seldom pays: shingles of one passage occur together.
+MOST_NEEDED = 2
 VERIFY_COST = 10
 
 
@@ -85,10 +86,11 @@ def _counted(size: int):
 def prefix(frequencies: np.ndarray, percent: int, usual: float) -> tuple[int, int]:
     """(length, needed) of the cheapest prefix of a set, given its shingles' counters in ascending order.
 
-    usual is what a counter holds anyway, from shingles that nobody shares.
+    usual is what a counter holds anyway, from shingles that nobody shares. The pairs that share k prefix shingles are
+    at most the prefix entries of other documents divided by k.
 
     >>> prefix(np.array([0] * 16 + [9] * 84), 85, 0), prefix(np.array([9] * 100), 85, 0)
-    ((16, 1), (19, 4))
+    ((16, 1), (17, 2))
     """
     n = len(frequencies)
     least = -(-percent * n // 100)
@@ -100,6 +102,7 @@ def prefix(frequencies: np.ndarray, percent: int, usual: float) -> tuple[int, in
 
 
 _ENTRY = "token long, node long, at int, size int, needed int, typical double"
+_KEPT = ["node", "at", "size", "needed", "common"]
 
 
 def _prefixes(size: int, percent: int, counters):
@@ -129,13 +132,26 @@ def _prefixes(size: int, percent: int, counters):
 
 
 def _within_reach(a: str, b: str, percent: int) -> Column:
-    """Whether a shared shingle stands early enough in both prefixes for the two sets to be similar."""
+    """Whether two sets that share a shingle may be similar.
+
+    It must stand early enough in both prefixes, and what each set may share at all must suffice.
+    """
     overlap = f"(({percent} * ({a}.size + {b}.size) + {99 + percent}) div {100 + percent})"
     needed = f"least({a}.needed, {b}.needed)"
     return F.expr(f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) and "
+                  f"least({a}.common, {b}.common) >= {overlap} and "
                   f"{a}.at < {a}.size - {overlap} + {needed} and {b}.at < {b}.size - {overlap} + {needed}")
 
 
+def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """The prefix shingles that several sets have, with common: how many shingles a set may share with any other."""
+    shared = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("token")
+    entries = stored(entries.join(shared, "token", "left_semi").distinct(), "shared-prefixes")
+    # the rest of the prefix belongs to this set alone
+    common = F.expr(f"first(size) - (first(size) - (first(size) * {percent} + 99) div 100 + first(needed) - count(*))")
+    return stored(entries.join(entries.groupBy("node").agg(common.cast("int").alias("common")), "node"), "shared-prefixes")
+
+
 def _similar(size: int, percent: int):
     """The pairs (a, b) whose texts text_a and text_b have similar sets of shingles."""
     def shingles(text: bytes) -> set:
@@ -174,7 +190,7 @@ def _candidates(entries: DataFrame, components: DataFrame, percent: int) -> Data
     For each shingle, the sets outside its largest component are paired with all others.
     """
     known = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    known = stored(known.select("token", "node", "at", "size", "needed", "component"), "entries")
+    known = stored(known.select("token", *_KEPT, "component"), "entries")
     several = (known.groupBy("token", "component").count().groupBy("token")
                .agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("largest"))
                .where("components > 1").select("token", "largest"))
@@ -209,16 +225,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     counters = spark.sparkContext.broadcast(counters)
     entries = stored(docs.select("text").mapInArrow(_prefixes(shingle_words, percent, counters), _ENTRY), "prefixes")
 
-    hubs = (entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"),
-                                         F.max(F.struct("typical", "node", "at", "size", "needed")).alias("hub"))
-            .where("least < most").select("token", "hub"))
-    entries = stored(entries.drop("typical").join(hubs, "token").distinct(), "shared-prefixes")
-    typical = (entries.select(F.struct("node", "at", "size", "needed").alias("x"), "hub")
+    entries = _shared_entries(entries, percent)
+    hubs = entries.groupBy("token").agg(F.max(F.struct("typical", *_KEPT)).alias("hub"))
+    typical = (entries.select("token", F.struct(*_KEPT).alias("x")).join(hubs, "token")
                .where(F.expr("x.node != hub.node") & _within_reach("x", "hub", percent))
                .groupBy(F.col("x.node").alias("a"), F.col("hub.node").alias("b")).count()
                .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
     near_hubs = _verified(docs, digests, typical, shingle_words, percent)
-    entries = entries.drop("hub")
     rest = _verified(docs, digests, _candidates(entries, connected_components(near_hubs), percent), shingle_words, percent)
 
     groups = connected_components(near_hubs.union(rest)).withColumnRenamed("component", "group")
