@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.llm.components import connected_components
@@ -102,7 +102,7 @@ def prefix(frequencies: np.ndarray, percent: int, usual: float) -> tuple[int, in
 
 
 _ENTRY = "token long, node long, at int, size int, needed int, typical double"
-_KEPT = ["node", "at", "size", "needed", "common"]
+_KEPT = ["node", "at", "size", "needed", "before"]
 
 
 def _prefixes(size: int, percent: int, counters):
@@ -134,22 +134,23 @@ def _prefixes(size: int, percent: int, counters):
 def _within_reach(a: str, b: str, percent: int) -> Column:
     """Whether two sets that share a shingle may be similar.
 
-    It must stand early enough in both prefixes, and what each set may share at all must suffice.
+    It must stand early enough in both prefixes, and what they may share before and after it must suffice.
     """
     overlap = f"(({percent} * ({a}.size + {b}.size) + {99 + percent}) div {100 + percent})"
     needed = f"least({a}.needed, {b}.needed)"
     return F.expr(f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) and "
-                  f"least({a}.common, {b}.common) >= {overlap} and "
+                  f"least({a}.before, {b}.before) + least({a}.size - {a}.at, {b}.size - {b}.at) >= {overlap} and "
                   f"{a}.at < {a}.size - {overlap} + {needed} and {b}.at < {b}.size - {overlap} + {needed}")
 
 
-def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
-    """The prefix shingles that several sets have, with common: how many shingles a set may share with any other."""
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """The prefix shingles that several prefixes have, with before: how many such stand before them.
+
+    What two sets share before a shingle of both prefixes also lies in both prefixes, so no more than that.
+    """
     shared = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("token")
-    entries = stored(entries.join(shared, "token", "left_semi").distinct(), "shared-prefixes")
-    # the rest of the prefix belongs to this set alone
-    common = F.expr(f"first(size) - (first(size) - (first(size) * {percent} + 99) div 100 + first(needed) - count(*))")
-    return stored(entries.join(entries.groupBy("node").agg(common.cast("int").alias("common")), "node"), "shared-prefixes")
+    before = F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1
+    return stored(entries.join(shared, "token", "left_semi").distinct().withColumn("before", before), "shared-prefixes")
 
 
 def _similar(size: int, percent: int):
@@ -225,7 +226,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     counters = spark.sparkContext.broadcast(counters)
     entries = stored(docs.select("text").mapInArrow(_prefixes(shingle_words, percent, counters), _ENTRY), "prefixes")
 
-    entries = _shared_entries(entries, percent)
+    entries = _shared_entries(entries)
     hubs = entries.groupBy("token").agg(F.max(F.struct("typical", *_KEPT)).alias("hub"))
     typical = (entries.select("token", F.struct(*_KEPT).alias("x")).join(hubs, "token")
                .where(F.expr("x.node != hub.node") & _within_reach("x", "hub", percent))
