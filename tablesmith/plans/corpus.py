@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.draws import ROUNDED, draw_int, uniform
-from tablesmith.functions.text import render_joined, render_literal
+from tablesmith.functions.text import render_joined, render_literal, simple_lower
 from tablesmith.operators import lexemes, search
 from tablesmith.operators.generators import random_words
 from tablesmith.operators.relational import assign_serial
 from tablesmith.plans import values as V
-from tablesmith.session import work_dir
+from tablesmith.session import run_concurrently, work_dir
 from tablesmith.sources.series import integer_series
 from tablesmith.sources.sinks import write_table
 from tablesmith.sources.tables import read_table
@@ -104,6 +104,30 @@ def substring_search_job(spark: SparkSession, tables_dir: str, needle: str = "te
     return search.substring_search(corpus, "id", render_literal("array_column"), needle, postings).select("id")
 
 
+def write_array_index(corpus: DataFrame, path: str) -> str:
+    """Store what :func:`search_array_index` needs: the lower-cased renderings, their trigram postings and counts."""
+    text = simple_lower(render_literal("array_column")).alias("text")
+    texts = corpus.select(F.monotonically_increasing_id().alias("id"), text).where("text is not null")
+    write_table(texts, f"{path}/texts")
+    texts = corpus.sparkSession.read.parquet(f"{path}/texts")
+    run_concurrently([lambda: write_postings(search.trigram_postings(texts, "id", "text"), "trigram", f"{path}/postings"),
+                      lambda: write_table(search.gram_counts(texts, "text"), f"{path}/grams")])
+    return path
+
+
+def search_array_index(spark: SparkSession, needles: DataFrame, path: str) -> DataFrame:
+    """(needle, arrays): how many arrays of a stored index contain each needle, ignoring case."""
+    texts, postings, grams = (spark.read.parquet(f"{path}/{name}") for name in ("texts", "postings", "grams"))
+    lowered = needles.select(simple_lower(needles.columns[0]).alias("needle"))
+    return search.substring_counts(lowered, "needle", texts, postings, grams).withColumnRenamed("rows", "arrays")
+
+
+def search_dictionary_words(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index the word arrays, then count the arrays that contain each word of the dictionary."""
+    index = write_array_index(read_table(spark, tables_dir, "testgin"), index_dir or work_dir(spark, "testgin_index"))
+    return search_array_index(spark, load_dictionary(read_table(spark, tables_dir, "word_list")).select("word"), index)
+
+
 def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "response") -> DataFrame:
     """Word arrays whose literal rendering matches a regular expression."""
     corpus = read_table(spark, tables_dir, "testgin")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tablesmith.operators.relational import (assign_serial, collect_array, collect_text, lag_within_key,
                                              sample_distinct, sample_rows)
+from tablesmith.operators.search import most_similar
 from tablesmith.plans import values as V
 from tablesmith.session import work_dir
 from tablesmith.sources.sinks import add_to_buckets, bucket_of, partition_lookup, read_bucketed, write_range_partitioned
@@ -359,3 +360,13 @@ def lookup_person_by_dni(spark: SparkSession, tables_dir: str, value: int | None
     if value is None:
         return read_table(spark, tables_dir, "persona").limit(0)
     return partition_lookup(spark, folder, "dni", width, value)
+
+
+def match_misread_plates(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """For every offence plate that was never issued, its offences and the most similar issued plate."""
+    offences = (read_table(spark, tables_dir, "infraccion").groupBy(F.rtrim("patente").alias("patente"))
+                .agg(F.count("*").alias("offences")).where("patente is not null"))
+    issued = read_table(spark, tables_dir, "patentes").select(F.rtrim("patente").alias("patente")).where("patente is not null").distinct()
+    unknown = offences.join(issued, "patente", "left_anti")
+    return (unknown.join(most_similar(unknown, "patente", issued, "patente", threshold), "patente", "left")
+            .select("patente", "offences", "suggestion", "similarity", F.coalesce("ties", F.lit(0)).cast("bigint").alias("ties")))

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import argparse
 
-from tablesmith.plans import checks, columns, corpus, grid, offences
+from tablesmith.plans import checks, columns, corpus, dossier, grid, masking, offences, publication
 from tablesmith.session import build_session
+from tablesmith.streaming import phrases
 
 JOBS = {
     # validation and cleaning
@@ -32,7 +33,13 @@ JOBS = {
     "dedupe_offences": checks.dedupe_offences,
     "load_registry": checks.load_registry_job,
     "profile_registry": checks.profile_registry,
+    # the whole registry
+    "publish_coherent_registry": publication.publish_coherent_registry,
+    "export_registry_lines": publication.export_registry_lines,
+    "mask_registry": masking.mask_registry,
+    "person_dossier": dossier.person_dossier,
     # owners, plates and offences
+    "match_misread_plates": offences.match_misread_plates,
     "plates_by_owner": offences.plates_by_owner_job,
     "owner_plate_text": offences.owner_plate_text_job,
     "offences_of_listed_owners": offences.offences_of_listed_owners_job,
@@ -57,6 +64,8 @@ JOBS = {
     "attach_scalar": corpus.attach_scalar,
     "render_array_text": corpus.render_array_text,
     "build_trigram_postings": corpus.build_trigram_postings,
+    "search_dictionary_words": corpus.search_dictionary_words,
+    "index_phrases_stream": phrases.index_phrases_stream,
     "substring_search": corpus.substring_search_job,
     "regex_search": corpus.regex_search_job,
     "posix_regex_search": corpus.posix_regex_search_job,
@@ -88,6 +97,7 @@ JOBS = {
     "timestamp_series": grid.timestamp_series_job,
     "cross_grid": grid.cross_grid_job,
     "generate_time_grid": grid.generate_time_grid,
+    "grid_label_history": grid.grid_label_history,
     "append_time_grid_batch": grid.append_time_grid_batch,
 }
 
