@@ -103,10 +103,11 @@ def search_postings(postings: DataFrame, terms: Sequence[str], stop_words: Seque
                     .where(F.col("_ts_n") == F.lit(len(wanted))).select("id"))
 
 
-# Tokens of the full-text parser: signed numbers, hyphenated compounds, then numbers with dots or exponents
-# (decimals, versions, scientific), then plain runs of letters or digits.
-PARSER_TOKEN = (r"(?<![\p{L}\p{Nd}])[+-]\p{Nd}+(?:\.\p{Nd}+)?(?:[eE][+-]?\p{Nd}+)?(?![.-]?[\p{L}\p{Nd}])"
-                r"|[\p{L}\p{Nd}]+(?:-[\p{L}\p{Nd}]+)+"
+# Tokens of the full-text parser: compounds whose parts start with a letter, signed numbers (also right after
+# another token, so 3-4 is 3 and -4), then numbers with dots or exponents (decimals, versions, scientific), then
+# plain runs of letters or digits.
+PARSER_TOKEN = (r"\p{L}[\p{L}\p{Nd}]*(?:-\p{L}[\p{L}\p{Nd}]*)+"
+                r"|[+-]\p{Nd}+(?:\.\p{Nd}+)?(?:[eE][+-]?\p{Nd}+)?(?!\.?[\p{L}\p{Nd}])"
                 r"|\p{Nd}+(?:\.\p{Nd}+)*[eE][+-]?\p{Nd}+"
                 r"|\p{Nd}+(?:\.\p{Nd}+)+"
                 r"|[\p{L}\p{Nd}]+")
@@ -123,7 +124,7 @@ def parser_tokens(df: DataFrame, id_col: str, text: Column | str) -> DataFrame:
     found = df.select(F.col(id_col), F.transform(F.regexp_extract_all(t, F.lit(PARSER_TOKEN), 0),
                                                  lambda w: F.lower(w)).alias("_ts_t"))
     expanded = found.select(id_col, F.flatten(F.transform(
-        "_ts_t", lambda w: F.when(w.rlike(r"^[\p{L}\p{Nd}]+-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
+        "_ts_t", lambda w: F.when(w.rlike(r"^\p{L}[\p{L}\p{Nd}]*-"), F.concat(F.array(w), F.split(w, "-"))).otherwise(F.array(w))
     )).alias("_ts_t"))
     return (expanded.select(id_col, F.posexplode("_ts_t").alias("pos", "token"))
                     .select(id_col, (F.col("pos") + 1).cast("int").alias("pos"), "token",

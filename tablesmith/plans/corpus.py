@@ -60,8 +60,11 @@ def rendered(corpus: DataFrame) -> DataFrame:
 
 
 def array_postings(corpus: DataFrame) -> DataFrame:
-    """(trigram, id) over the lower-cased literal rendering of each array."""
-    return search.trigram_postings(corpus, "id", render_literal("array_column"))
+    """(trigram, id) over the lower-cased literal rendering of each array.
+
+    The short arrays are spread before they become many windows, so a corpus in one file is no single task.
+    """
+    return search.trigram_postings(corpus.select("id", "array_column").repartition("id"), "id", render_literal("array_column"))
 
 
 def write_postings(postings: DataFrame, term: str, path: str) -> str:
@@ -109,7 +112,7 @@ def write_array_index(corpus: DataFrame, path: str) -> str:
     text = simple_lower(render_literal("array_column")).alias("text")
     texts = corpus.select(F.monotonically_increasing_id().alias("id"), text).where("text is not null")
     write_table(texts, f"{path}/texts")
-    texts = corpus.sparkSession.read.parquet(f"{path}/texts")
+    texts = corpus.sparkSession.read.parquet(f"{path}/texts").repartition("id")
     run_concurrently([lambda: write_postings(search.trigram_postings(texts, "id", "text"), "trigram", f"{path}/postings"),
                       lambda: write_table(search.gram_counts(texts, "text"), f"{path}/grams")])
     return path

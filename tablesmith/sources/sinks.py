@@ -35,8 +35,13 @@ def write_batch(df: DataFrame, path: str, batch_col: str, batch: int) -> str:
 
     Only the folder of that batch is replaced (dynamic partition overwrite), so
     writing the same batch again after a stop never adds a second copy, and the
-    other batches are left untouched.
+    other batches are left untouched. Columns of the table that the batch omits are stored
+    as NULL of their type.
     """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        omitted = [f for f in spark.read.parquet(path).schema if f.name not in (*df.columns, batch_col)]
+        df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in omitted})
     (df.withColumn(batch_col, F.lit(batch).cast("int"))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

@@ -214,7 +214,8 @@ def test_collect_in_order(spark):
      {"ate": [9], "cat": [3], "fat": [2, 11], "mat": [7], "rat": [12], "sat": [4]}),
     ("foo-bar-beta1", {"foo-bar-beta1": [1], "foo": [2], "bar": [3], "beta1": [4]}),
     ("state-of-the-art designs", {"state-of-the-art": [1], "state": [2], "art": [5], "design": [6]}),
-    ("costs -5 or +2.5, 3-4", {"cost": [1], "-5": [2], "+2.5": [4], "3-4": [5], "3": [6], "4": [7]}),
+    ("costs -5 or +2.5, 3-4", {"cost": [1], "-5": [2], "+2.5": [4], "3": [5], "-4": [6]}),
+    ("covid-19 on 2020-05-01", {"covid": [1], "-19": [2], "2020": [4], "-05": [5], "-01": [6]}),
     ("Version 8.3.0 costs 2.5 units", {"version": [1], "8.3.0": [2], "cost": [3], "2.5": [4], "unit": [5]}),
 ])
 def test_parser_lexemes(spark, text, expected):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators import lexemes, search
 from tablesmith.plans import checks, columns, corpus, grid, offences
 from tablesmith.session import work_dir
-from tablesmith.sources.sinks import add_to_buckets, partition_lookup, write_table
+from tablesmith.sources.sinks import add_to_buckets, partition_lookup, write_batch, write_table
 from tablesmith.sources.tables import read_table
 
 
@@ -97,3 +97,12 @@ def test_default_search_terms_are_stemmed_once_and_postings_agree(spark):
     corpus.write_postings(lexemes.lexeme_postings(df, "id", "description"), "lexeme", postings)
     assert _rows(corpus.lexeme_search_job(spark, folder)) == [(1,), (2,)]
     assert _rows(corpus.lexeme_search_job(spark, folder, postings_dir=postings)) == [(1,), (2,)]
+
+
+def test_a_batch_may_omit_columns(spark):
+    path = work_dir(spark, "omitted")
+    write_batch(spark.createDataFrame([(1, "a", 2.5)], "n int, label string, amount double"), path, "batch", 1)
+    write_batch(spark.createDataFrame([("b",)], "label string"), path, "batch", 2)
+    second = spark.read.parquet(f"{path}/batch=2")
+    assert dict(second.dtypes) == {"n": "int", "label": "string", "amount": "double"}
+    assert {tuple(r) for r in spark.read.parquet(path).select("n", "label", "amount", "batch").collect()} == {(1, "a", 2.5, 1), (None, "b", None, 2)}
