@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablesmith.llm.documents import broadcast_if_small, raw_texts, read_documents, stored, text_chunks
+from tablesmith.llm.documents import (broadcast_if_small, packed_texts, raw_texts, read_documents, stored, text_chunks,
+                                      unpacked_chunks)
 from tablesmith.llm.substring_dedup import _by_document, _firsts, _hashed_words, _mixed, _spans
 
 MIN_WORDS = 5
@@ -59,34 +61,48 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, at, line): the words of the lines listed in wanted."""
     for batch in text_chunks(batches):
-        rows = [(i, at, b" ".join(text.split(b"\n")[at & 0xFFFFFFFF].split()).decode())
-                for i, body, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("body").to_pylist(),
-                                                 raw_texts(batch), batch.column("wanted").to_pylist())
-                for at in wanted if at >> 32 == body]
+        rows = []
+        for i, body, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("body").to_pylist(),
+                                         raw_texts(batch), batch.column("wanted").to_pylist()):
+            lines = text.split(b"\n")
+            rows += [(i, at, b" ".join(lines[at & 0xFFFFFFFF].split()).decode()) for at in wanted if at >> 32 == body]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "at", "line"])
 
 
+_VARIANT = "doc_id long, at long, key long, kind int, doc_id2 long, at2 long"
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, key, kind): hashes of each line without one word.
+    """(doc_id, at, key, kind, doc_id2, at2): hashes of each line without one word.
 
     kind 0 also holds the word's place, for replaced words; kind 1 is the variant alone and kind 2
-    the whole line, for words that only one of two lines has.
+    the whole line, for words that only one of two lines has. Of the lines of a chunk that share a variant of kind 0
+    only the earliest is compared further. The others name it as doc_id2 and at2 and have no key, so a
+    template that very many lines follow is one row for each chunk.
     """
     for batch in text_chunks(batches, "line"):
-        lines = raw_texts(batch, "line")
-        (words,), begins = _hashed_words(lines, 1)
+        (words,), begins = _hashed_words(raw_texts(batch, "line"), 1)
         powers = np.multiply.accumulate(np.full(np.diff(begins).max() + 1, 0x9E3779B97F4A7C15, np.uint64))
-        for i, (start, end) in enumerate(zip(begins, begins[1:])):
+        keys = []
+        for start, end in zip(begins, begins[1:]):
             x, n = words[start:end], end - start
             before = np.concatenate([[np.uint64(0)], np.cumsum(x * powers[1:n + 1])])
             after = np.concatenate([np.cumsum((x[1:] * powers[1:n])[::-1])[::-1], [np.uint64(0)]])
             without = before[:-1] + after
-            keys = np.concatenate([_mixed(without + np.arange(1, n + 1, dtype=np.uint64)), _mixed(without), _mixed(before[-1:])])
-            kind = np.repeat(np.array([0, 1, 2], np.int32), [n, n, 1])
-            row = pa.array(np.full(len(keys), i))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("at").take(row),
-                                              pa.array(keys.view(np.int64)), pa.array(kind)], ["doc_id", "at", "key", "kind"])
+            keys += [without + np.arange(1, n + 1, dtype=np.uint64), without, before[-1:]]
+        kind = np.repeat(np.tile([0, 1, 2], len(keys) // 3), [len(k) for k in keys])
+        row = np.repeat(np.arange(len(keys)) // 3, [len(k) for k in keys])
+        keys = _mixed(np.concatenate(keys)).view(np.int64)
+        doc, at = (np.asarray(batch.column(c)) for c in ("doc_id", "at"))
+        order = np.lexsort((at[row], doc[row], keys, kind))
+        row, keys, kind = row[order], keys[order], kind[order]
+        first = np.ones(len(keys), bool)
+        first[1:] = (kind[1:] > 0) | (keys[1:] != keys[:-1])
+        partner = row[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[row]), pa.array(at[row]), pa.array(keys, mask=~first), pa.array(kind.astype(np.int32)),
+             pa.array(doc[partner], mask=first), pa.array(at[partner], mask=first)], ["doc_id", "at", "key", "kind", "doc_id2", "at2"])
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -127,10 +143,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                    .mapInArrow(_texts, "doc_id long, at long, line string").distinct(), "line-texts")
 
     line = F.struct("doc_id", "at")
-    variants = texts.mapInArrow(_variants, "doc_id long, at long, key long, kind int")
-    group = Window.partitionBy("key", F.col("kind") == 0)
+    variants = texts.mapInArrow(_variants, _VARIANT)
+    # rows with a partner already are spread by it
+    group = Window.partitionBy("key", F.col("kind") == 0, F.when(F.col("key").isNull(), F.col("at")))
     earliest = [F.min(F.when(F.col("kind") == k, line)).over(group) for k in range(3)]
-    partner = F.when(F.col("kind") == 0, earliest[0]).when(F.col("kind") == 1, earliest[2]).otherwise(earliest[1])
+    partner = F.when(F.col("key").isNull(), F.struct(F.col("doc_id2").alias("doc_id"), F.col("at2").alias("at")))
+    partner = partner.when(F.col("kind") == 0, earliest[0]).when(F.col("kind") == 1, earliest[2]).otherwise(earliest[1])
     pairs = (variants.select(line.alias("x"), partner.alias("y")).where("y is not null and x != y")
              .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct()
              .select("x.doc_id", "x.at", F.col("y.doc_id").alias("doc_id2"), F.col("y.at").alias("at2")))
@@ -140,27 +158,42 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return lines.where("later").select("doc_id", "at").unionByName(near).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document without its copied lines."""
+    for batch in unpacked_chunks(batches):
+        rows = []
+        for text, missing, body, copied in zip(raw_texts(batch), *(batch.column(c).to_pylist() for c in ("missing", "body", "copied"))):
+            gone = {at & 0xFFFFFFFF for at in copied or () if at >> 32 == body}
+            lines = text.split(b"\n")
+            left = b"\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text
+            rows.append((None if missing else left, sum(not x.isspace() for x in lines if x), len(gone)))
+        texts, n_lines, removed = zip(*rows)
+        yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_lines, pa.int64()),
+                                          pa.array(removed, pa.int64())], ["rest", "text", "n_lines", "n_lines_removed"])
+
+
+def remove_repeated_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """The documents without the lines that copy an earlier line of the corpus.
 
     docs needs ``doc_id`` (whole number) and ``text``; all columns are returned, text without the copied
-    lines, then n_lines and n_lines_removed (lines with a word). Earlier means a smaller doc_id (NULL last) or an
-    earlier line; lines are judged on the input. Blank lines stay and a NULL text stays NULL. A document all
-    of whose lines are copies is kept, without them. Rows equal in doc_id and text keep the same lines.
+    lines. With counts, n_lines and n_lines_removed (lines with a word) follow, in place of columns of
+    these names. Earlier means a smaller doc_id (NULL last) or an earlier line; lines are judged on the input. Blank lines
+    stay and a NULL text stays NULL. A document all of whose lines are copies is kept, without them. Rows equal in
+    doc_id and text keep the same lines.
     """
-    names = docs.columns
-    body = F.shiftrightunsigned(F.xxhash64("text"), 33)
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))).withColumn("_body", body)
-    copied = (repeated_lines(keyed.select(F.col("_id").alias("doc_id"), "text", F.col("_body").alias("body")))
-              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("at").alias("_copied")))
-    gone = F.coalesce(F.transform(F.filter("_copied", lambda a: F.shiftright(a, 32) == F.col("_body")),
-                                  lambda a: a.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")), F.array().cast("array<int>"))
-    joined = keyed.join(copied, "_id", "left").withColumn("_gone", gone)
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.size("_gone") > 0, left).otherwise(F.col("text"))
-    n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in names],
-                         n_lines.cast("long").alias("n_lines"), F.size("_gone").cast("long").alias("n_lines_removed"))
+    extra = ["n_lines", "n_lines_removed"] if counts else []
+    names = [c for c in docs.columns if c not in extra]
+    keyed = docs.select(F.struct(*[c for c in names if c != "text"]).alias("rest"), "text",
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"),
+                        F.shiftrightunsigned(F.xxhash64("text"), 33).alias("body"), F.col("text").isNull().alias("missing"))
+    copied = (repeated_lines(keyed.select("doc_id", "text", "body"))
+              .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_list("at").alias("copied")))
+    rest = T.StructField("rest", keyed.schema["rest"].dataType)
+    packed = T.StructType([rest, T.StructField("text", T.BinaryType()), *[keyed.schema[c] for c in ("doc_id", "body", "missing")]])
+    cut = T.StructType([rest, T.StructField("text", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("n_lines", "n_lines_removed")]])
+    left = (keyed.mapInArrow(packed_texts, packed).join(copied, F.col("doc_id") == F.col("of_doc"), "left")
+            .select("rest", "text", "body", "missing", "copied").mapInArrow(_cut, cut))
+    return left.select(*["text" if c == "text" else F.col("rest").getField(c).alias(c) for c in names], *extra)
 
 
 def unrepeated_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:

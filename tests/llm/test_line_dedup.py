@@ -1,6 +1,7 @@
 """Copied lines against a comparison of all pairs of lines."""
 
 import random
+import time
 
 from tablesmith.llm.line_dedup import remove_repeated_lines
 
@@ -46,3 +47,24 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "b\nc"), (2, "c")], "doc_id long, text string")
     assert sorted(str(r.text) for r in remove_repeated_lines(docs).collect()) == ["", "a\nb", "a\nb", "c"]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_templates_and_columns_of_the_same_name(spark):
+    rows = [(i, f"your order number n{i} is on its way\nonly here {i}", i, "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, rest string").repartition(7)
+    found = remove_repeated_lines(docs, counts=False)
+    assert found.columns == docs.columns
+    assert {tuple(r) for r in found.collect()} == {(i, t if i == 0 else t.split("\n")[1], n, x) for i, t, n, x in rows}
+    assert {(r.n_lines, r.n_lines_removed) for r in remove_repeated_lines(docs).collect()} == {(2, 0), (2, 1)}
+
+
+def test_time_grows_with_the_number_of_lines(spark):
+    def seconds(lines):
+        text = "\n".join(f"a{i} b{i} c{i} d{i} e{i}" for i in range(lines))
+        docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        assert sum(r.n_lines_removed for r in remove_repeated_lines(docs).collect()) == lines
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(80_000) < 3 * seconds(40_000) + 2
