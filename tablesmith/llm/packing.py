@@ -34,6 +34,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Pieces longer than this are cut before they are dealt to windows; more pieces balance better.
 PIECE_TOKENS = 512
+#: Neighbouring pieces are dealt as one as long as they have no more tokens than this together.
+BUNDLE_TOKENS = 64
 #: Tokens that are packed together: about 256 windows of the default length.
 GROUP_TOKENS = 1 << 19
 #: Words whose ids a task remembers; beyond this it starts afresh, which bounds its memory.
@@ -46,6 +48,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def balanced_windows(sizes: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Deal sizes to k windows by multiway differencing: (window of each size, window sums).
 
+    A partition only holds its filled windows, so that many sizes take little memory.
+
     >>> balanced_windows([8, 7, 6, 5, 4], 2)[1].tolist()
     [16, 14]
     """
@@ -53,22 +57,27 @@ def balanced_windows(sizes: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
     after = np.full(n, -1)  # the next piece in the same window
     heap: list[tuple] = []
     for i, size in enumerate(sizes):
-        sums, first, last = np.zeros(k, np.int64), np.full(k, -1), np.full(k, -1)
-        sums[0], first[0], last[0] = size, i, i
-        heap.append((-size, i, sums, first, last))
+        piece = np.array([i])
+        heap.append((-size if k > 1 else 0, i, np.array([size]), piece, piece))
     heapq.heapify(heap)
     serial = n
     while len(heap) > 1:
         _, _, sums, first, last = heapq.heappop(heap)  # sums run from the fullest window down
         _, _, sums2, first2, last2 = heapq.heappop(heap)
-        sums2, first2, last2 = sums2[::-1], first2[::-1], last2[::-1]
-        both = (first >= 0) & (first2 >= 0)
-        after[last[both]] = first2[both]
-        first, last = np.where(first >= 0, first, first2), np.where(first2 >= 0, last2, last)
-        sums = sums + sums2
-        order = np.argsort(-sums, kind="stable")
-        sums, first, last = sums[order], first[order], last[order]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), serial, sums, first, last))
+        # the fullest window of one meets the emptiest of the other; only what k windows can't hold apart overlaps
+        filled = min(k, len(sums) + len(sums2))
+        total, begin, end = np.zeros(filled, np.int64), np.full(filled, -1), np.full(filled, -1)
+        total[:len(sums)], begin[:len(sums)], end[:len(sums)] = sums, first, last
+        total[filled - len(sums2):] += sums2[::-1]
+        begin2, end2 = begin[filled - len(sums2):], end[filled - len(sums2):]
+        first2, last2, both = first2[::-1], last2[::-1], begin2 >= 0
+        after[end2[both]] = first2[both]
+        begin2[~both] = first2[~both]
+        end2[:] = last2
+        order = np.argsort(-total, kind="stable")
+        sums, first, last = total[order], begin[order], end[order]
+        least = int(sums[-1]) if filled == k else 0
+        heapq.heappush(heap, (least - int(sums[0]), serial, sums, first, last))
         serial += 1
     window = np.zeros(n, np.int64)
     if not heap:
@@ -78,7 +87,22 @@ def balanced_windows(sizes: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
         while i >= 0:
             window[i] = w
             i = after[i]
-    return window, sums
+    return window, np.concatenate([sums, np.zeros(k - len(sums), np.int64)])
+
+
+def bundled(sizes: list[int], most: int) -> list[int]:
+    """The bundle of each size: neighbours are put together while their sum is no more than that.
+
+    >>> bundled([1, 1, 1, 5, 1], 3)
+    [0, 0, 0, 1, 2]
+    """
+    out, room, bundle = [], 0, -1
+    for size in sizes:
+        if size > room:
+            bundle, room = bundle + 1, most
+        room -= size
+        out.append(bundle)
+    return out
 
 
 def windows_within(sizes: list[int], capacity: int) -> np.ndarray:
@@ -157,7 +181,8 @@ def _pieces(group: list[tuple], first_sequence: int, capacity: int) -> tuple[lis
         rest += [(doc_id, start, min(PIECE_TOKENS, total - start), ids, total)
                  for start in range(whole, total, PIECE_TOKENS)]
     if rest:
-        window = windows_within([r[2] for r in rest], capacity)
+        bundle = bundled([r[2] for r in rest], min(BUNDLE_TOKENS, capacity))
+        window = windows_within(np.bincount(bundle, [r[2] for r in rest]).astype(int).tolist(), capacity)[bundle]
         offsets = np.zeros(window.max() + 1, np.int64)
         for (doc_id, start, length, ids, total), w in zip(rest, window.tolist()):
             rows.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), total,

@@ -1,12 +1,13 @@
 """Packing: every token is placed once, and nearly all room is used."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tablesmith.llm.packing import balanced_windows, pack_documents, read_tokenizer, token_ids, windows_within
+from tablesmith.llm.packing import GROUP_TOKENS, _pieces, balanced_windows, pack_documents, read_tokenizer, token_ids, windows_within
 
 ODD = ["", "İstanbul ΑΣ Σ ſ ŉ ǅ", "á éx ́b", "<|endoftext|>hi a<b", "日本語 テスト ½ ²",
        "x\xa0y\x1cz\x85q", "don't I'll 'S it'S", "À Ĳ ĳ ß ẞ × ÷ ·", "😀😀 ok", "\x00 \x7f", "ĿŀŁ ª º µ Å"]
@@ -29,6 +30,23 @@ def test_windows_are_balanced_and_within_capacity():
     assert windows_within([], 10).tolist() == []
 
 
+def test_a_full_group_of_empty_texts_takes_little_memory():
+    end = np.array([1], "<u4").tobytes()
+    tracemalloc.start()
+    rows, sequences = _pieces([(i, end) for i in range(GROUP_TOKENS)], 0, 2048)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows) == GROUP_TOKENS and sequences == 256 and peak < 300e6
+
+
+def test_many_sizes_take_little_memory():
+    tracemalloc.start()
+    _, sums = balanced_windows([3] * 20_000, 500)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.tolist() == [120] * 500 and peak < 30e6
+
+
 def test_every_token_is_placed_once(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(draw.choices("alpha beta, gamma. Delta".split(), k=draw.choice([0, 5, 90, 700])))) for i in range(80)]
