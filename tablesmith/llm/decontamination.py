@@ -22,6 +22,8 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 SPAN = 8
 OVERLAP_WORDS = 15
 MIN_EQUAL = 0.8
+#: Different seeds of a benchmark that are broadcast at most, 8 bytes each. Larger benchmarks are joined by a shuffle.
+BROADCAST_SEEDS = 5_000_000
 
 
 def plain_words(text: Column) -> Column:
@@ -81,12 +83,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark.select("item_id", plain_words(F.col("text")).alias("item")).distinct(), "benchmark-items")
     sizes = sorted(r[0] for r in items.select(F.least(F.size("item"), F.lit(SPAN))).distinct().collect() if r[0] > 0)
     seeds = items.select("item_id", F.size("item").alias("m"), F.inline(_item_seeds(F.col("item"), sizes)))
-    seeds = broadcast_if_small(stored(seeds, "benchmark-seeds"))
-    both = docs.select("doc_id", bound(plain_words(F.col("text")), lambda w: F.struct(
-        w.alias("words"), _document_seeds(w, sizes).alias("seeds"))).alias("s"))
-    hits = (both.select("doc_id", F.col("s.words").alias("words"), F.posexplode("s.seeds").alias("k", "seed"))
-            .join(seeds, "seed")
-            .withColumn("start", F.expr("k % size(words) - at_item"))
+    seeds = stored(seeds, "benchmark-seeds")
+    known = broadcast_if_small(stored(seeds.select("seed").distinct(), "known-seeds"), BROADCAST_SEEDS)
+    # seeds travel without the words around them, which are fetched for the few hits
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    found = docs.select("row_key", bound(plain_words(F.col("text")), lambda w: F.struct(
+        F.size(w).alias("n"), _document_seeds(w, sizes).alias("seeds"))).alias("s"))
+    found = found.select("row_key", F.col("s.n").alias("n"), F.posexplode("s.seeds").alias("k", "seed")).join(known, "seed", "left_semi")
+    hits = (found.join(seeds, "seed").select("row_key", "item_id", "m", F.expr("k % n - at_item").alias("start"))
+            .distinct())
+    hits = broadcast_if_small(stored(hits, "benchmark-hits"))
+    hits = (docs.join(hits, "row_key").select("doc_id", "item_id", "m", "start", plain_words(F.col("text")).alias("words"))
             .withColumn("skipped", F.greatest(-F.col("start"), F.lit(0)))
             .select("doc_id", "item_id", "skipped", F.expr(
                 "slice(words, greatest(start, 0) + 1, m - skipped)").alias("part")).distinct())

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from tablesmith.llm import decontamination
 from tablesmith.llm.decontamination import benchmark_overlaps
 
 
@@ -51,3 +52,11 @@ def test_finds_every_accepted_replacement_at_every_position(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     items = spark.createDataFrame([(m, " ".join(w)) for m, w in items.items()], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, items).collect()} == expected
+
+
+def test_no_text_is_shuffled_for_each_seed(spark, monkeypatch):
+    """With more seeds than may be broadcast, results are the same."""
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 1)
+    items = spark.createDataFrame([(i, " ".join(f"i{i}w{k}" for k in range(20))) for i in range(50)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, "a b " + " ".join(f"i{i}w{k}" for k in range(20)) + " c") for i in range(60)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, items).collect()} == {(i, i) for i in range(50)}
