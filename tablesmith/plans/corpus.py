@@ -137,12 +137,11 @@ def regex_search_job(spark: SparkSession, tables_dir: str, pattern: str = "respo
     return search.regex_search(corpus, render_literal("array_column"), pattern).select("id")
 
 
-def posix_regex_search_job(spark: SparkSession, tables_dir: str,
-                           pattern: str = r"\mll[[:alpha:]]+\M") -> DataFrame:
-    """Word arrays whose literal rendering matches a POSIX advanced regular expression;
-    by default, any element word that starts with ``ll``."""
-    corpus = read_table(spark, tables_dir, "testgin")
-    return search.posix_regex_search(corpus, render_literal("array_column"), pattern).select("id")
+def whole_word_regex_search_job(spark: SparkSession, tables_dir: str, word: str = r"ll\p{L}+") -> DataFrame:
+    """Word arrays whose literal rendering holds a whole word that matches the pattern; by default,
+    one that starts with ``ll``. As in SQL databases, words are made of letters, digits and underscores of any script."""
+    pattern = rf"(?<![\p{{L}}\p{{Nd}}_])(?:{word})(?![\p{{L}}\p{{Nd}}_])"
+    return regex_search_job(spark, tables_dir, pattern)
 
 
 def fuzzy_search_any_job(spark: SparkSession, tables_dir: str, term: str = "response",

@@ -68,7 +68,7 @@ JOBS = {
     "index_phrases_stream": phrases.index_phrases_stream,
     "substring_search": corpus.substring_search_job,
     "regex_search": corpus.regex_search_job,
-    "posix_regex_search": corpus.posix_regex_search_job,
+    "whole_word_regex_search": corpus.whole_word_regex_search_job,
     "fuzzy_search_any": corpus.fuzzy_search_any_job,
     "fuzzy_regex_search": corpus.fuzzy_regex_search_job,
     "phrase_substring_search": corpus.phrase_substring_search,

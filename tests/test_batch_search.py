@@ -1,6 +1,7 @@
 """Many searches at once, similarity joins and the streamed lexeme index, against one-by-one answers."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,10 @@ def test_counts_phrases_and_occurrences(spark):
     spark.createDataFrame([(1, "The cats are running cats"), (2, None), (3, "the")], phrases.PHRASE_SCHEMA).write.parquet(f"{base}/landing")
     phrases.index_phrases(spark, f"{base}/landing", f"{base}/index", f"{base}/checkpoint")
     assert {tuple(r) for r in phrases.lexeme_frequencies(spark, f"{base}/index").collect()} == {("cat", 1, 2), ("run", 1, 1)}
+
+
+def test_whole_words_match_a_scan_in_python(spark, sf01):
+    found = sorted(r.id for r in corpus.whole_word_regex_search_job(spark, sf01).collect())
+    texts = read_table(spark, sf01, "testgin").select("id", corpus.render_literal("array_column").alias("t")).where("t is not null").collect()
+    starts = lambda text: any(len(w) > 2 and w.startswith("ll") and w.isalpha() for w in re.findall(r"\w+", text))
+    assert found == sorted(r.id for r in texts if starts(r.t)) and found
