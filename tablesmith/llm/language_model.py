@@ -1,35 +1,42 @@
 """Score texts by a byte model with context-tree weighting.
 
-A text is coded word by word, each as its bytes and an end. A byte becomes one of 64 symbols (the 62
-most common bytes, the end of a word, or an escape followed by the byte itself) and a symbol
-six binary decisions. Each decision is predicted in contexts of no, one, two and three preceding
-symbols of the word by a Krichevsky-Trofimov estimate, and context-tree weighting mixes
-the depths by how well each has coded the training text. As the model has 64^4 entries at most, every task can hold it.
-The deepest context is the whole word: its own count, weighted by how often training words had been seen before.
-
-A word's probability doesn't depend on its neighbours, so each task scores the different words of its
-documents once. Word counts cover all training documents and stay distributed: a block of
-documents asks for the counts of its own words only.
+A text is coded as its words with one blank between them and an end. Each byte is eight binary decisions, and each
+decision has its own tree of contexts: the bytes before it, from none to ``depth``, across the ends of words. A
+context predicts by the Krichevsky-Trofimov estimate of its counts, and context-tree weighting mixes all
+depths by how well each has coded the training text. Where a context never occurred in training, the
+longest one that did stands in for it.
+
+The counts grow with the corpus and stay distributed. Documents are dealt into blocks of bounded size. A block sends
+each different byte string (a context and the byte after it) once, with its training count, to the bucket of the last two bytes of the
+context; all deeper contexts are in the same bucket, so it weighs their trees alone and answers
+each block with the probabilities it needs. Only the tree's first two depths, at most 65,536 pairs of bytes, pass
+through the driver. Counts of whole words, for comparison, are asked and answered the same way.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.documents import raw_texts, read_documents, stored, text_chunks
+from tablesmith.llm.documents import packed_texts, raw_texts, read_documents, stored, unpacked_chunks
 
-SYMBOLS = 64
-DEPTH = 3
-END, ESCAPE = 0, 1
-#: Bytes of text that share one list of words.
+#: Bytes of context, seven at most, as a context and its next byte are kept in one 64-bit number.
+DEPTH = 5
+#: Bytes of text that are asked for and answered together.
 BLOCK_BYTES = 16_000_000
+#: Stands before and after each text; no UTF-8 text holds it.
+END = b"\xff"
+_EXACT = 4096
+_LOG_HALF = np.concatenate([[0.0], np.cumsum(np.log(np.arange(_EXACT) + 0.5))])
+_LOG_WHOLE = np.concatenate([[0.0], np.cumsum(np.log(np.arange(_EXACT) + 1.0))])
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -37,173 +44,256 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 1, F.lit(False))
 
 
-def _symbols(words: list[bytes], alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all words, each followed by its end, and the word that each belongs to."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    symbols = alphabet[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
-    symbols[np.cumsum(sizes) - 1] = END
-    return symbols, np.repeat(np.arange(len(words)), sizes)
-
-
-def _entries(symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """For each symbol the number made of the three symbols before it in its word and itself."""
-    key = symbols.astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        same = np.zeros(len(key), bool)
-        same[back:] = word[back:] == word[:-back]
-        key[same] += symbols[:-back][same[back:]].astype(np.int64) << 6 * back
-    return key
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = np.zeros_like(x)
-    for i in range(8):
-        shift += np.log(x + i)
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-def weighted_model(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each symbol after each three, from counts of such entries."""
-    levels = []  # from the longest contexts to none: contexts seen, and counts of their symbols
-    context, row = np.unique(entries >> 6, return_inverse=True)
-    table = np.zeros((len(context), SYMBOLS))
-    np.add.at(table, (row, entries & 63), counts)
-    for depth in range(DEPTH, -1, -1):
-        levels.append((context, table))
-        if depth:
-            context, up = np.unique(context & (1 << 6 * (depth - 1)) - 1, return_inverse=True)
-            shorter = np.zeros((len(context), SYMBOLS))
-            np.add.at(shorter, up, table)
-            table = shorter
-    weighted, shares = None, []
-    for i, (context, table) in enumerate(levels):
-        halves = [table.reshape(len(context), 1 << bit, 2, SYMBOLS >> bit + 1).sum(axis=3) for bit in range(6)]
-        zeros, ones = (np.concatenate([h[:, :, k] for h in halves], axis=1) for k in (0, 1))
-        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-        estimate = (ones + 0.5) / (zeros + ones + 1)
-        if i:
-            below = np.zeros_like(own)
-            np.add.at(below, np.searchsorted(context, levels[i - 1][0] & (1 << 6 * (DEPTH - i)) - 1), weighted)
-            weighted = np.logaddexp(own, below) - math.log(2)
-            shares.append((context, estimate, np.exp(own - math.log(2) - weighted)))
-        else:
-            weighted = own
-            shares.append((context, estimate, np.ones_like(own)))
-    ones = np.full((1, SYMBOLS - 1), 0.5)
-    for depth, (context, estimate, share) in enumerate(reversed(shares)):  # from no context down
-        ones = np.tile(ones, (SYMBOLS if depth else 1, 1)) if depth else ones
-        ones[context] = share * estimate + (1 - share) * ones[context]
-    out = np.zeros((len(ones), SYMBOLS), np.float32)
-    for symbol in range(SYMBOLS):
-        for bit in range(6):
-            p = ones[:, (1 << bit) - 1 + (symbol >> 6 - bit)]
-            out[:, symbol] += np.log10(p if symbol >> 5 - bit & 1 else 1 - p)
-    return out.reshape(-1)
-
-
-def _word_scores(words: list[bytes], alphabet: np.ndarray, model: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(words))
-    for i in range(0, len(words), 50_000):
-        symbols, word = _symbols(words[i:i + 50_000], alphabet)
-        cost = model[_entries(symbols, word)] - np.where(symbols == ESCAPE, math.log10(256), 0)
-        out[i:i + 50_000] = np.bincount(word, cost)
-    return out
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, n): how often each word occurs in the task's training texts; the end is the empty word."""
-    counts: Counter[bytes] = Counter()
-
-    def rows():
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                          ["word", "n"])
-
-    for batch in text_chunks(batches):
-        for text in raw_texts(batch):
-            counts.update(text.lower().split())
-            counts[b""] += 1
-        if len(counts) > 500_000:
-            yield rows()
-            counts.clear()
-    yield rows()
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+def strings_of(texts: list[bytes], depth: int) -> np.ndarray:
+    """For each byte of the texts and each end: the bytes before it, nearest first, and itself as the lowest byte."""
+    joined = END * 7 + b"".join(t + END * 7 for t in texts)
+    eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    at = np.arange(sizes.sum()) + np.repeat(6 * np.arange(len(texts)), sizes)
+    eight = eight[at]
+    return eight << np.uint64(8) >> np.uint64(8 * (8 - depth)) << np.uint64(8) | eight >> np.uint64(56)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+
+
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
+    def log_product(n, table, first):  # log of first * (first + 1) * ... with n factors
+        out = table[np.minimum(n, _EXACT)]
+        big = n > _EXACT
+        stirling = lambda x: (x - 0.5) * np.log(x) - x + 1 / (12 * x)
+        out[big] += stirling(n[big] + first) - stirling(_EXACT + first)
+        return out
+    return log_product(zeros, _LOG_HALF, 0.5) + log_product(ones, _LOG_HALF, 0.5) - log_product(zeros + ones, _LOG_WHOLE, 1.0)
+
+
+class _Level:
+    """All contexts of one length: rows are different (context, byte) pairs in order, with their training counts.
+
+    below[bit] holds the log probabilities of the next longer contexts, summed by row; None at the full depth.
+    """
+
+    def __init__(self, rows: np.ndarray, n: np.ndarray, below: np.ndarray | None):
+        self.rows, self.n, self.nodes = rows, n, []
+        for bit in range(8):
+            first = _distinct(rows >> np.uint64(8 - bit))
+            total = np.add.reduceat(n, first)
+            ones = np.add.reduceat(n * (rows >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), first)
+            own = weighted = _log_estimate(total - ones, ones)
+            share = np.ones(len(own))
+            if below is not None:
+                weighted = np.logaddexp(own, np.add.reduceat(below[bit], first)) - math.log(2)
+                share = np.exp(own - math.log(2) - weighted)
+            self.nodes.append((first, total > 0, (ones + 0.5) / (total + 1), share, weighted))
+
+    def shorter(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """rows, n and below of the contexts that are one byte shorter."""
+        rows, self.up = np.unique(self.rows >> np.uint64(16) << np.uint64(8) | self.rows & np.uint64(255), return_inverse=True)
+        below = np.stack([np.bincount(self.up[first], weighted, len(rows)) for first, *_, weighted in self.nodes])
+        return rows, np.bincount(self.up, self.n, len(rows)).astype(np.int64), below
+
+    def predictions(self, parent: np.ndarray, up: np.ndarray) -> np.ndarray:
+        """[3, 8, rows]: the probability of a one if no longer context is known, and a and b, where longer ones
+        that predict p make it a + b * p. parent holds the same for the shorter contexts, up their rows."""
+        out = np.empty((3, 8, len(self.rows)))
+        for bit, (first, seen, estimate, share, _) in enumerate(self.nodes):
+            here, a, b = parent[:, bit, up[first]]
+            known = np.where(seen, a + b * estimate, here), np.where(seen, a + b * share * estimate, here), b * (1 - share) * seen
+            out[:, bit] = np.repeat(known, np.diff(first, append=len(self.rows)), axis=1)
+        return out
+
+
+def _levels(level: _Level, length: int) -> list[_Level]:
+    """The level and all with shorter contexts down to a length (the last one's rows are not shortened)."""
+    levels = [level]
+    for _ in range(length):
+        levels.append(_Level(*levels[-1].shorter()))
+    return levels
+
+
+def top_of_tree(rows: np.ndarray, n: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with one byte of context, and their predictions, from the sums of all longer contexts."""
+    one, none = _levels(_Level(rows, n, below), 1)
+    root = np.stack([np.full((8, 1), x) for x in (0.5, 0.0, 1.0)])
+    return rows, one.predictions(none.predictions(root, np.zeros(len(none.rows), np.int64)), one.up)
+
+
+def log_probabilities(levels: list[_Level], top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 of the probability of each row's byte after its context; levels from the longest contexts to two bytes."""
+    rows, parent = top
+    last = levels[-1].rows
+    up = np.searchsorted(rows, last >> np.uint64(16) << np.uint64(8) | last & np.uint64(255))
+    for level, longer in zip(levels[::-1], [*levels[-2::-1], None]):
+        parent, up = level.predictions(parent, up), longer.up if longer else None
+    rows = levels[0].rows
+    return sum(np.log10(np.where(rows >> np.uint64(7 - bit) & np.uint64(1), parent[0, bit], 1 - parent[0, bit])) for bit in range(8))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as a zstd frame, all first bytes before all second ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpack(frame: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(size, -1).T.tobytes(), kind)
+
+
+def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order with the sums of their counts; parts are merged as they come, not all at once."""
+    waiting, size, merged = [], 0, 0
+
+    def merge():
+        keys, n = (np.concatenate(x) for x in zip(*waiting))
+        order = np.argsort(keys, kind="stable")
+        first = _distinct(keys[order])
+        return keys[order][first], np.add.reduceat(n[order], first)
+
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > 2 * merged + 1_000_000:
+            waiting = [merge()]
+            size = merged = len(waiting[0][0])
+    return merge()
+
+
+def _by_bucket(strings: np.ndarray, depth: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the strings by bucket, and the bucket of each; one bucket holds all strings with the same two last bytes of context."""
+    bucket = (strings >> np.uint64(8 * (depth - 1))) * np.uint64(40503) % np.uint64(65521) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order].astype(np.int64)
+
+
+def _coded(table: pa.Table) -> list[bytes]:
+    return [b" ".join(t.lower().split()) for batch in unpacked_chunks(iter(table.to_batches())) for t in raw_texts(batch)]
+
+
+def _block_words(texts: list[bytes], buckets: int) -> dict[int, list[bytes]]:
+    """The different words of a block by bucket, in order; the end is the empty word."""
+    found: dict[int, list[bytes]] = {}
+    for word in sorted({b""}.union(*(t.split() for t in texts))):
+        found.setdefault(zlib.crc32(word) % buckets, []).append(word)
+    return found
+
+
+def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Train on all documents but one fold in five and score every document.
 
-    docs needs ``doc_id`` and ``text``; other columns are ignored. A-Z count as lower case, a NULL
-    text as empty, and every text ends with a token of its own. Returns doc_id, held_out,
-    n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word
-    counts with add-half smoothing) and score (log10 probability by the byte model). Repeated rows are
-    trained on and scored like others. An empty table gives no rows.
+    docs needs ``doc_id`` and ``text``; other columns are ignored. depth is the longest context in bytes, from 2
+    to 7. A-Z count as lower case, a NULL text as empty, and every text ends with a token of its own. Returns
+    doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word
+    counts with add-half smoothing), score (log10 probability by the byte model) and bits_per_byte (its code length, the end
+    counted as a byte). Repeated rows are trained on and scored like others. An empty table gives no rows.
     """
+    if not 2 <= depth <= 7:
+        raise ValueError("depth must be from 2 to 7")
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    known = stored(docs.where(~F.col("held_out")).select("text").mapInArrow(_counted, "word binary, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, different, size = (known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()[:]
-                              + docs.agg(F.sum(F.octet_length("text"))).first()[:])
-
-    def byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(256, np.int64)
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            times = np.repeat(np.asarray(batch.column("n")), [len(w) for w in words])
-            found += np.bincount(np.frombuffer(b"".join(words), np.uint8), times, 256).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256)), pa.array(found)], ["byte", "n"])
-
-    common = known.mapInArrow(byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    alphabet = np.full(256, ESCAPE, np.uint8)
-    for i, r in enumerate(sorted(common, key=lambda r: (-r.n, r.byte))[:SYMBOLS - 2]):
-        alphabet[r.byte] = i + 2
-
-    def entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols, word = _symbols(batch.column("word").to_pylist(), alphabet)
-            entries, row = np.unique(_entries(symbols, word), return_inverse=True)
-            times = np.bincount(row, np.asarray(batch.column("n"))[word])
-            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(times.astype(np.int64))], ["entry", "n"])
-
-    counts = known.mapInArrow(entry_counts, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    model = spark.sparkContext.broadcast(weighted_model(*(counts.column(c).to_numpy() for c in ("entry", "n"))))
-
-    blocks = 1 + (size or 0) // BLOCK_BYTES
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    buckets = 64 + blocks // 4
+    docs = stored(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+                  .mapInArrow(packed_texts, f"doc_id {kind}, held_out boolean, text binary")
+                  .withColumn("block", F.monotonically_increasing_id() % blocks), "packed-texts")
 
     def asked(table: pa.Table) -> pa.Table:
-        words = {b""}
-        for batch in text_chunks(iter(table.to_batches())):
-            for text in raw_texts(batch):
-                words.update(text.lower().split())
-        return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(words), pa.int64()),
-                         "word": pa.array(list(words), pa.binary())})
-
-    def scored(table: pa.Table, words: pa.Table) -> pa.Table:
-        listed = words.column("word").to_pylist()
-        c = words.column("n").to_numpy()
-        base = np.log10((c + 0.5) / (total + 0.5 * (different + 1)))
-        new = min((different + 0.5) / (total + 1), 0.5)  # share of training words that were new when they came
-        with np.errstate(divide="ignore"):
-            whole = np.log((1 - new) * c / max(total, 1))
-        own = np.logaddexp(whole, math.log(new) + math.log(10) * _word_scores(listed, alphabet, model.value)) / math.log(10)
-        place = dict(zip(listed, range(len(listed))))
+        texts = _coded(table)
+        train = [t for t, out in zip(texts, table.column("held_out").to_pylist()) if not out]
         rows = []
-        for batch in text_chunks(iter(table.to_batches())):
-            for text in raw_texts(batch):
-                tokens = [*text.lower().split(), b""]
-                at = np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
-                rows.append((len(tokens), int((c[at] > 0).sum()), total, float(base[at].sum()), float(own[at].sum())))
-        n_tokens, n_known, totals, base_score, score = zip(*rows)
+        counts = Counter(w for t in train for w in t.split())
+        counts[b""] = len(train)
+        for bucket, words in _block_words(texts, buckets).items():
+            rows.append((bucket, True, zstandard.compress(b" ".join(words), 1), _pack(np.array([counts[w] for w in words], np.int64))))
+        parts = []
+        for part, weight in ((train, 1), ([t for t, out in zip(texts, table.column("held_out").to_pylist()) if out], 0)):
+            strings = np.sort(strings_of(part, depth))
+            first = _distinct(strings)
+            parts.append((strings[first], weight * np.diff(first, append=len(strings))))
+        strings, n = _merged(parts)
+        order, bucket = _by_bucket(strings, depth, buckets)
+        starts = _distinct(bucket)
+        for i, j in zip(starts, [*starts[1:], len(bucket)]):
+            own = strings[order[i:j]]
+            rows.append((int(bucket[i]), False, _pack(np.diff(own, prepend=np.uint64(0))), _pack(n[order[i:j]])))
+        names = ["bucket", "is_word", "keys", "n"]
+        return pa.table({"block": [table.column("block")[0].as_py()] * len(rows), **dict(zip(names, map(list, zip(*rows))))})
+
+    asks = stored(docs.groupBy("block").applyInArrow(asked, "block long, bucket long, is_word boolean, keys binary, n binary"), "asked-strings")
+
+    def strings_in(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for keys, n in zip(table.column("keys"), table.column("n")):
+            yield np.cumsum(_unpack(keys.as_py(), np.uint64), dtype=np.uint64), _unpack(n.as_py(), np.int64)
+
+    def roots(table: pa.Table) -> pa.Table:
+        rows, n, below = _levels(_Level(*_merged(strings_in(table)), None), depth - 2)[-1].shorter()
+        return pa.table({"row": rows.astype(np.int64), "n": n, **{f"b{i}": below[i] for i in range(8)}})
+
+    sums = [f"b{i}" for i in range(8)]
+    strings = asks.where(~F.col("is_word"))
+    top = (strings.groupBy("bucket").applyInArrow(roots, "row long, n long, " + ", ".join(f"{b} double" for b in sums))
+           .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", *sums))).orderBy("row").toArrow())
+    if not top.num_rows:
+        return spark.createDataFrame([], f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                         "base_score double, score double, bits_per_byte double")
+    top = spark.sparkContext.broadcast(top_of_tree(top.column("row").to_numpy().astype(np.uint64), top.column("n").to_numpy(),
+                                                   np.stack([top.column(b).to_numpy() for b in sums])))
+
+    def answer(table: pa.Table, replies: list[bytes], total: int = 0, different: int = 0) -> pa.Table:
+        count = table.num_rows
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "is_word": table.column("is_word"),
+                         "reply": pa.array(replies, pa.binary()), "total": [total] + [0] * (count - 1), "different": [different] + [0] * (count - 1)})
+
+    def string_answers(table: pa.Table) -> pa.Table:
+        levels = _levels(_Level(*_merged(strings_in(table)), None), depth - 2)
+        p = log_probabilities(levels, top.value).astype(np.float32)
+        return answer(table, [_pack(p[np.searchsorted(levels[0].rows, own)]) for own, _ in strings_in(table)])
+
+    def word_answers(table: pa.Table) -> pa.Table:
+        counts: Counter[bytes] = Counter()
+        listed = lambda keys: zstandard.decompress(keys.as_py()).split(b" ")
+        for keys, n in zip(table.column("keys"), table.column("n")):
+            for word, times in zip(listed(keys), _unpack(n.as_py(), np.int64).tolist()):
+                counts[word] += times
+        replies = [_pack(np.array([counts[w] for w in listed(keys)], np.int64)) for keys in table.column("keys")]
+        return answer(table, replies, sum(counts.values()), sum(n > 0 for n in counts.values()))
+
+    schema = "block long, bucket long, is_word boolean, reply binary, total long, different long"
+    word_replies = stored(asks.where("is_word").groupBy("bucket").applyInArrow(word_answers, schema), "word-counts")
+    total, different = word_replies.agg(F.sum("total"), F.sum("different")).first()
+    replies = word_replies.unionByName(strings.groupBy("bucket").applyInArrow(string_answers, schema)).select("block", "bucket", "is_word", "reply")
+
+    def scored(table: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = _coded(table)
+        reply = {(w, b): r for w, b, r in zip(*(replies.column(c).to_pylist() for c in ("is_word", "bucket", "reply")))}
+        counts = {}
+        for bucket, words in _block_words(texts, buckets).items():
+            counts.update(zip(words, _unpack(reply[True, bucket], np.int64).tolist()))
+        strings = strings_of(texts, depth)
+        order = np.argsort(strings)
+        first = _distinct(strings[order])
+        place, bucket = _by_bucket(strings[order[first]], depth, buckets)
+        p = np.empty(len(first), np.float32)
+        p[place] = np.concatenate([_unpack(reply[False, b], np.float32) for b in bucket[_distinct(bucket)].tolist()])
+        cost = np.empty(len(strings))
+        cost[order] = np.repeat(p, np.diff(first, append=len(strings)))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        score = np.add.reduceat(cost, np.cumsum(sizes) - sizes)
+        rows = []
+        for text in texts:
+            c = np.array([counts[w] for w in (*text.split(), b"")])
+            rows.append((len(c), int((c > 0).sum()), total, float(np.log10((c + 0.5) / (total + 0.5 * (different + 1))).sum())))
+        n_tokens, n_known, totals, base_score = zip(*rows)
         return pa.table({"doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": n_tokens,
-                         "n_known": n_known, "train_tokens": totals, "base_score": base_score, "score": score})
-
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    words = (docs.groupBy("block").applyInArrow(asked, "block long, word binary").join(known, "word", "left")
-             .select("block", "word", F.coalesce("n", F.lit(0)).alias("n")))
-    return docs.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        scored, f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                "base_score double, score double")
+                         "n_known": n_known, "train_tokens": totals, "base_score": base_score, "score": score,
+                         "bits_per_byte": -score / math.log10(2) / sizes})
+
+    return docs.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                "base_score double, score double, bits_per_byte double")
 
 
 def text_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
