@@ -31,7 +31,7 @@ from tablesmith.llm.documents import packed_texts, raw_texts, read_documents, st
 #: Bytes of context, seven at most, as a context and its next byte are kept in one 64-bit number.
 DEPTH = 5
 #: Bytes of text that are asked for and answered together.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Stands before and after each text; no UTF-8 text holds it.
 END = b"\xff"
 _EXACT = 4096
@@ -233,6 +233,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         return pa.table({"row": rows.astype(np.int64), "n": n, **{f"b{i}": below[i] for i in range(8)}})
 
     sums = [f"b{i}" for i in range(8)]
+    asks = asks.repartition(buckets, "bucket")  # a number given here keeps small frames with much work apart
     strings = asks.where(~F.col("is_word"))
     top = (strings.groupBy("bucket").applyInArrow(roots, "row long, n long, " + ", ".join(f"{b} double" for b in sums))
            .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", *sums))).orderBy("row").toArrow())
