@@ -1,10 +1,9 @@
 """Score the quality of texts by how well they compress with good and with bad examples.
 
-Two zstandard dictionaries are built, one from good and one from bad labelled texts. A text like
-the good ones becomes smaller with the first. The difference of the two compressed sizes, divided by
-their sum, is turned into the probability of a good label by logistic regression on labelled
-texts that are in neither dictionary; as text that repeats itself is small with either, the
-regression also gets the compressed share and the length.
+Two zstandard dictionaries are trained, one on good and one on bad labelled texts; each holds the passages
+that help most over all its texts. A text like the good ones becomes smaller with the first. The
+difference of the two compressed sizes, as a share of their sum and of the text's length, is turned into the
+probability of a good label by logistic regression on labelled texts that are in neither dictionary.
 """
 
 from __future__ import annotations
@@ -27,17 +26,25 @@ SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 112_640
 
 
-def compressed_sizes(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
-    """For each text: how much smaller it becomes with the good examples than with the bad (from -1
-    to 1), its compressed share, and the logarithm of its length."""
+def trained_dictionary(texts: list[bytes]) -> bytes:
+    """A dictionary of the passages that most texts share; too few texts to train on are the dictionary themselves."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"\n".join(texts)
+
+
+def size_differences(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """For each text: how much smaller it becomes with the good examples than with the bad, as a share of both
+    compressed sizes and of its length."""
     sizes = []
     for examples in (good, bad):
-        d = zstandard.ZstdCompressionDict(examples, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        d = zstandard.ZstdCompressionDict(examples, dict_type=zstandard.DICT_TYPE_AUTO)
         d.precompute_compress(level=3)
         compress = zstandard.ZstdCompressor(dict_data=d, write_content_size=False, write_dict_id=False).compress
         sizes.append(np.array([len(compress(t)) for t in texts], float))
     length = np.array([len(t) + 1 for t in texts], float)
-    return np.column_stack([(sizes[1] - sizes[0]) / (sizes[0] + sizes[1]), sizes[0] / length, np.log(length)])
+    return np.column_stack([(sizes[1] - sizes[0]) / (sizes[0] + sizes[1]), (sizes[1] - sizes[0]) / length])
 
 
 def calibrated(x: np.ndarray, y: np.ndarray):
@@ -69,13 +76,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     samples = {q: [r.text.encode() for r in sorted(known) if r.quality == q] for q in (0, 1)}
     if min(map(len, samples.values())) < 2:
         return docs.select("doc_id", "held_out", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
-    bad, good = (b"\n".join(samples[q][::2])[-DICTIONARY_BYTES:] for q in (0, 1))
-    rest = [compressed_sizes(samples[q][1::2], good, bad) for q in (0, 1)]
+    bad, good = (trained_dictionary(samples[q][::2]) for q in (0, 1))
+    rest = [size_differences(samples[q][1::2], good, bad) for q in (0, 1)]
     probability = calibrated(np.concatenate(rest), np.repeat([0.0, 1.0], [len(x) for x in rest]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            p = probability(compressed_sizes(raw_texts(batch), good, bad))
+            p = probability(size_differences(raw_texts(batch), good, bad))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(p),
                                               pa.array((p >= 0.5).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
 

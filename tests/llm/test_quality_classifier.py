@@ -2,7 +2,7 @@
 
 import random
 
-from tablesmith.llm.quality_classifier import score_quality
+from tablesmith.llm.quality_classifier import score_quality, size_differences, trained_dictionary
 
 
 def test_held_out_accuracy(spark):
@@ -17,3 +17,14 @@ def test_held_out_accuracy(spark):
     assert len(new) > 90 and sum(r.predicted == r.doc_id % 2 for r in new) > 0.97 * len(new)
     assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_dictionary_covers_all_texts():
+    draw = random.Random(2)
+    word = lambda letters: "".join(draw.choices(letters, k=6))
+    usual, rare = [word("abcdefgh") for _ in range(300)], [word("stuvwxyz") for _ in range(40)]
+    text = lambda words: " ".join(draw.choices(words, k=400)).encode()
+    common = [text(usual) for _ in range(300)]
+    with_rare = trained_dictionary([text(rare) for _ in range(15)] + common)
+    assert size_differences([text(rare)], with_rare, trained_dictionary(common))[0, 0] > 0.05
+    assert trained_dictionary([b"one", b"two"]) == b"one\ntwo"
