@@ -2,7 +2,7 @@
 
 import random
 
-from tablesmith.llm.licenses import scan_licenses
+from tablesmith.llm.licenses import NOTICES, scan_licenses
 from tablesmith.llm.secrets import scan_secrets, secret_candidates
 
 
@@ -18,6 +18,26 @@ def test_licenses(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_usual_notices(spark):
+    gnu = ("/* A tool.\n *\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General "
+           "Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any "
+           "later version.\n */\nint main() {{}}\n")
+    grant, full = [text for name, text in NOTICES if name == "MIT" and text.startswith("Permission")]
+    two, three = [text for _, text in NOTICES if text.startswith("Redistribution")]
+    comment = lambda text: "# Copyright 2020 The Authors\n#\n# " + text.replace("\n", "\n# ") + "\n\nx = 1\n"
+    files = [("mit-tag.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("apache-tag.py", "# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+             ("gpl-tag.c", "// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("gpl2.c", gnu.format(2), "GPL-2.0"), ("gpl3.c", gnu.format(3), "GPL-3.0"),
+             ("gpl2.txt", "Distributed under the GNU General Public License, version 2.", "GPL-2.0"),
+             ("bsd.md", "BSD 3-Clause License", "BSD-3-Clause"), ("grant.js", "Copyright (c) 2020 A\n\n" + grant + "\n\nThe end", "MIT"),
+             ("a/LICENSE", "Copyright (c) 2020 A\n\n" + full, "MIT"), ("b/LICENSE", "Copyright (c) 2020 B\n\n" + two, "BSD-2-Clause"),
+             ("c/LICENSE", "Copyright (c) 2020 C\n\n" + three, "BSD-3-Clause"), ("two.py", comment(two), "BSD-2-Clause"), ("three.py", comment(three), "BSD-3-Clause"),
+             ("d/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nEveryone is permitted to copy.", "GPL-2.0"),
+             ("other.c", "// SPDX-License-Identifier: Zlib", None), ("talk.txt", "The licence of my dog costs 3 euros, the license of my car 2.", None),
+             ("blank.txt", "\n" * 100_000 + "# \n" * 100_000, None)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()}
+    assert found == {path: license for path, _, license in files}
+
+
 def test_unknown_licence_file_ends_inheritance(spark):
     files = [("LICENSE", "Released under the MIT License."), ("a.txt", "x"), ("vendor/LICENSE", "All rights reserved by the owner."),
              ("vendor/lib/b.txt", "x"), ("src/license.py", "x = 1"), ("src/NOTICE", "Thanks to all."), ("src/c.txt", "x"),
