@@ -77,3 +77,16 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     assert set(found) == {("env", a), ("one.json", b), ("packed.js", c), ("packed.js", d)}
     assert [found[k].named for k in (("env", a), ("one.json", b), ("packed.js", c), ("packed.js", d))] == [1, 1, 0, 1]
     assert found["one.json", b].assigned == found["one.json", b].quoted == 1
+
+
+def test_neighbouring_words_are_learnt(spark):
+    draw = random.Random(3)  # all values are made up for the test
+    code = lambda: "".join(draw.choices("0123456789abcdef", k=32))
+    rows = [(f"p{i}", code(), code()) for i in range(200)]
+    files = spark.createDataFrame([(p, f"zugangswort {a} then pruefsumme {b} end") for p, a, b in rows], "path string, text string")
+    words = spark.createDataFrame([("then",)], "word string")
+    for first in (True, False):  # the same texts, with either word naming the secret
+        findings = spark.createDataFrame([x for p, a, b in rows[:120] for x in ((p, a, first), (p, b, not first))],
+                                         "path string, value string, is_secret boolean")
+        found = {(r.path, r.value) for r in scan_secrets(files, findings, words).collect()}
+        assert found == {(p, a if first else b) for p, a, b in rows}
