@@ -3,7 +3,8 @@
 Two zstandard dictionaries are trained, one on good and one on bad labelled texts; each holds the passages
 that help most over all its texts. A text like the good ones becomes smaller with the first. The
 difference of the two compressed sizes, as a share of their sum and of the text's length, is turned into the
-probability of a good label by logistic regression on labelled texts that are in neither dictionary.
+probability of a good label by logistic regression on labelled texts that are in neither dictionary. As text that
+repeats itself is small with either, the regression also gets the compressed share.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def trained_dictionary(texts: list[bytes]) -> bytes:
 
 def size_differences(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
     """For each text: how much smaller it becomes with the good examples than with the bad, as a share of both
-    compressed sizes and of its length."""
+    compressed sizes and of its length; and its compressed share."""
     sizes = []
     for examples in (good, bad):
         d = zstandard.ZstdCompressionDict(examples, dict_type=zstandard.DICT_TYPE_AUTO)
@@ -44,7 +45,7 @@ def size_differences(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
         compress = zstandard.ZstdCompressor(dict_data=d, write_content_size=False, write_dict_id=False).compress
         sizes.append(np.array([len(compress(t)) for t in texts], float))
     length = np.array([len(t) + 1 for t in texts], float)
-    return np.column_stack([(sizes[1] - sizes[0]) / (sizes[0] + sizes[1]), (sizes[1] - sizes[0]) / length])
+    return np.column_stack([(sizes[1] - sizes[0]) / (sizes[0] + sizes[1]), (sizes[1] - sizes[0]) / length, sizes[0] / length])
 
 
 def calibrated(x: np.ndarray, y: np.ndarray):
