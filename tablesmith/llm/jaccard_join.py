@@ -12,7 +12,10 @@ with the same hash bits. Any such order gives right results; a better one gives
 Only groups are asked for, so links inside a group that is already known are not searched. First each document is
 compared with the most typical one of those that share its prefix shingles. What this links is one component, and then
 candidates are only looked for between components. A family of a million near copies thus costs about
-a million comparisons. Every comparison is made on the words themselves.
+a million comparisons.
+
+Most candidates share a passage and little else. A small sketch of each set rules these out, and never a similar
+pair, so that only the texts of the others are sent. Every link is confirmed on the words themselves.
 """
 
 from __future__ import annotations
@@ -60,14 +63,36 @@ def _nodes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return _mixed(sums[begins[1:]] - sums[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """For each value of a hash's last bits, whether an odd number of the set's shingles has it.
+
+    Two sketches differ in no more bits than the sets differ in shingles. There are at least half as
+    many bits as shingles, and always a power of two.
+    """
+    bits = max(64, 1 << max(len(hashes) // 2 - 1, 0).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, sizes: int, percent: int) -> bool:
+    """Whether two sets with these sketches, and so many shingles together, can reach the similarity.
+
+    A longer sketch is folded to the length of the shorter one.
+    """
+    short = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, short), axis=0) for x in (a, b))
+    least_shared = -(-percent * sizes // (100 + percent))
+    return int(np.bitwise_count(a ^ b).sum()) <= sizes - 2 * least_shared
+
+
 def _digests(size: int):
-    """(doc_id, text_key, n_shingles, node) for every document; node is NULL for an empty set."""
+    """(doc_id, text_key, n_shingles, node, sketch) for every document; node is NULL for an empty set."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             hashes, begins = _sets(raw_texts(batch), size)
             n = np.diff(begins)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(n),
-                                              pa.array(_nodes(hashes, begins), mask=n == 0)], ["doc_id", "text_key", "n_shingles", "node"])
+            sketches = [sketch(hashes[i:j]) for i, j in zip(begins, begins[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(n), pa.array(_nodes(hashes, begins), mask=n == 0),
+                                              pa.array(sketches, pa.binary())], ["doc_id", "text_key", "n_shingles", "node", "sketch"])
     return digest
 
 
@@ -153,6 +178,15 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
     return stored(entries.join(shared, "token", "left_semi").distinct().withColumn("before", before), "shared-prefixes")
 
 
+def _not_ruled_out(percent: int):
+    """The pairs (a, b) whose sketches allow them to be similar."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*x, percent) for x in zip(*columns)], pa.bool_()))
+    return keep
+
+
 def _similar(size: int, percent: int):
     """The pairs (a, b) whose texts text_a and text_b have similar sets of shingles."""
     def shingles(text: bytes) -> set:
@@ -173,11 +207,19 @@ def _similar(size: int, percent: int):
     return verify
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
 def _verified(docs: DataFrame, digests: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The links among candidate pairs (a, b) of sets, stored; b is the one that many pairs may share."""
     pairs = stored(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = digests.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("wanted"))
+    sets = stored(digests.join(_ends(pairs), "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    a, b = (sets.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
+    sketched = pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b", F.expr("size_a + size_b").alias("sizes"))
+    pairs = stored(sketched.mapInArrow(_not_ruled_out(percent), "a long, b long"), "candidates")
+
+    wanted = sets.join(_ends(pairs), "node", "left_semi").select("node", F.col("text_key").alias("wanted"))
     wanted = broadcast_if_small(stored(wanted, "wanted"))
     texts = stored(docs.join(wanted, F.col("text_key") == F.col("wanted")).select("node", "text").dropDuplicates(["node"]), "compared")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -218,7 +260,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
         raise ValueError("percent must be from 1 to 100")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    digests = stored(docs.mapInArrow(_digests(shingle_words), "doc_id long, text_key long, n_shingles long, node long"), "digests")
+    digests = stored(docs.mapInArrow(_digests(shingle_words), "doc_id long, text_key long, n_shingles long, node long, sketch binary"), "digests")
 
     counted = docs.select("text").mapInArrow(_counted(shingle_words), "slot int, docs long").groupBy("slot").agg(F.sum("docs").alias("docs")).toArrow()
     counters = np.zeros(1 << COUNTER_BITS, np.int64)

@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tablesmith.llm.jaccard_join import similar_groups
+from tablesmith.llm.jaccard_join import may_be_similar, similar_groups, sketch
 
 SCHEMA = "doc_id long, text string, node string, size int"
 
@@ -58,3 +59,25 @@ def test_links_between_components_are_found(spark):
 
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_sketches_rule_out_no_similar_pair():
+    draw = np.random.default_rng(5)
+    ruled_out = 0
+    for n in [1, 2, 7, 63, 64, 65, 127, 128, 129, 130, 131, 500, 2047, 2050, 9000] * 8:
+        a = np.unique(draw.integers(0, 2**63, n).astype(np.uint64))
+        for shared in {n, n - n // 13, n - n // 12, n - n // 6, n // 2, 0}:
+            b = np.unique(np.concatenate([a[:shared], draw.integers(0, 2**63, draw.integers(0, n // 12 + 2)).astype(np.uint64)]))
+            both = len(np.intersect1d(a, b))
+            possible = may_be_similar(sketch(a), sketch(b), len(a) + len(b), 85)
+            assert possible or 100 * both < 85 * (len(a) + len(b) - both)
+            ruled_out += not possible
+    assert ruled_out > 100
+
+
+def test_sketches_rule_out_texts_that_share_half():
+    draw = np.random.default_rng(6)
+    for n in (60, 400, 5000, 70000):
+        a, b = (draw.integers(0, 2**63, n).astype(np.uint64) for _ in "ab")
+        b[:n // 2] = a[:n // 2]
+        assert not may_be_similar(sketch(a), sketch(b), 2 * n, 85)
