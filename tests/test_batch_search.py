@@ -33,6 +33,23 @@ def test_counts_equal_single_searches(spark):
     assert found == {n.lower(): substring_search(table, "id", text, n).count() for n in needles}
 
 
+def test_arrays_count_once_when_several_elements_match(spark):
+    arrays = [["testing", "contest", "test"], ["contest", "contest"], ["attest", None], ["retested", "detested", "x"], ["te", "sting"]]
+    table = spark.createDataFrame([(1, a) for a in arrays], "id long, array_column array<string>")
+    needles = ["test", "tested", "etested", "ntest", "sting", "testing", "null", "e,sti", "{testing", "x}"]
+    index = corpus.write_array_index(table, work_dir(spark, "small-index"))
+    found = {r.needle: r.arrays for r in corpus.search_array_index(spark, spark.createDataFrame([(n,) for n in needles], "word string"), index).collect()}
+    assert found == {n: substring_search(table, "id", corpus.render_literal("array_column"), n).count() for n in needles}
+
+
+def test_index_has_no_row_for_each_trigram_of_an_array(spark):
+    words = F.array(F.lit("harvest"), F.lit("moon"), F.lit("lantern"))
+    index = corpus.write_array_index(spark.range(1000).select("id", words.alias("array_column")), work_dir(spark, "small-index"))
+    stored = spark.read.option("recursiveFileLookup", "true").format("binaryFile").option("pathGlobFilter", "*.parquet").load(index)
+    folders = {r.path.rsplit("/", 1)[0] for r in stored.select("path").collect()}
+    assert sum(spark.read.parquet(folder).count() for folder in folders) < 2000
+
+
 def test_most_similar_equals_comparing_all_pairs(spark):
     draw = random.Random(2)
     text = lambda: "".join(draw.choice("aB1 ") for _ in range(draw.randint(0, 7)))
