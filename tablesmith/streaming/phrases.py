@@ -28,7 +28,7 @@ def index_phrases(spark: SparkSession, source: str, index_dir: str, checkpoint_d
     """
     def add(batch: DataFrame, batch_id: int) -> None:
         entries = lexeme_tokens(batch, "id", "description").groupBy("lexeme", "id").agg(F.count("*").alias("occurrences"))
-        (entries.repartitionByRange("lexeme", "id").sortWithinPartitions("lexeme", "id")
+        (entries.hint("rebalance", "lexeme").sortWithinPartitions("lexeme", "id")
          .write.mode("overwrite").parquet(f"{index_dir}/batch={batch_id}"))
 
     stream = spark.readStream.schema(PHRASE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)

@@ -83,6 +83,14 @@ def test_index_does_not_depend_on_how_phrases_arrive(spark, sf001):
             == {r.id for r in corpus.lexeme_search_job(spark, sf001, words).collect()})
 
 
+def test_batches_are_indexed_without_sampling_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", None)  # it sends a sample of every batch to the driver
+    base = work_dir(spark, "phrases")
+    spark.createDataFrame([(1, "The cats are running cats")], phrases.PHRASE_SCHEMA).write.parquet(f"{base}/landing")
+    phrases.index_phrases(spark, f"{base}/landing", f"{base}/index", f"{base}/checkpoint")
+    assert phrases.lexeme_index(spark, f"{base}/index").count() == 2
+
+
 def test_counts_phrases_and_occurrences(spark):
     base = work_dir(spark, "phrases")
     spark.createDataFrame([(1, "The cats are running cats"), (2, None), (3, "the")], phrases.PHRASE_SCHEMA).write.parquet(f"{base}/landing")
