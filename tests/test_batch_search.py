@@ -2,12 +2,13 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import python_word_trigrams
-from tablesmith.operators.search import most_similar, substring_search
+from tablesmith.functions.text import python_word_trigrams, word_trigrams
+from tablesmith.operators.search import likely_partners, most_similar, substring_search
 from tablesmith.plans import corpus, offences, reference_sql
 from tablesmith.session import work_dir
 from tablesmith.sources.tables import read_table
@@ -50,6 +51,13 @@ def test_index_has_no_row_for_each_trigram_of_an_array(spark):
     assert sum(spark.read.parquet(folder).count() for folder in folders) < 2000
 
 
+def test_few_texts_are_compared(spark):
+    plates = [(f"ABC{n:03}",) for n in range(1000)]
+    sides = [spark.createDataFrame(rows, f"{side} string").withColumn("grams", F.reverse(word_trigrams(side)))
+             for side, rows in (("name", plates[::10]), ("other", plates))]
+    assert likely_partners(*sides, Fraction(1, 2), 4).count() <= 100 * 120
+
+
 def test_most_similar_equals_comparing_all_pairs(spark):
     draw = random.Random(2)
     text = lambda: "".join(draw.choice("aB1 ") for _ in range(draw.randint(0, 7)))
