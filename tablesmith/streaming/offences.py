@@ -3,16 +3,19 @@
 Offence files land in a folder, in any order. Each micro-batch trims the plate of valid
 rows, drops rows that the batch or an earlier one already holds, and marks invalid rows with a
 reason and their file and row of origin. Repeats are looked up among the stored rows of the same load
-days, so a row is never too old to be accepted and the stream keeps no state. Everything a batch
-makes (rows, late rows, count deltas) goes to folders named by its id, and later batches read only those of
-earlier ones: a batch that is run again after a stop rewrites its own folders and
-neither loses, repeats nor counts a row twice.
+days, so a row is never too old to be accepted and the stream keeps no state. Rows lie in folders by load
+month, and a batch lists only the months it holds rows of, however many batches came before.
+Everything a batch makes (rows, late rows, count deltas) goes to folders named by its id, and later
+batches read only those of earlier ones: a batch that is run again after a stop rewrites its own
+folders and neither loses, repeats nor counts a row twice.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,29 +65,28 @@ def ingest_offences(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     Returns the streaming query.
     """
     stream = read_offence_stream(spark, source_dir, max_files_per_trigger)
-    reason = invalid_reason()
+    valid = invalid_reason().isNull()
     origin = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
-    staged = stream.select(
-        F.when(reason.isNull(), F.rtrim("patente")).otherwise(F.col("patente")).alias("patente"),
-        "fecha", "gravedad", "cargado", reason.alias("reason"), F.when(reason.isNotNull(), origin).alias("origin"),
-        F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
-        F.coalesce(F.date_format("cargado", "yyyy-MM-dd"), F.lit("none")).alias("day"))
+    staged = stream.select(F.when(valid, F.rtrim("patente")).otherwise(F.col("patente")).alias("patente"),
+                           "fecha", "gravedad", "cargado", F.when(~valid, origin).alias("origin"))
+    month = F.coalesce(F.trunc("cargado", "month").cast("string"), F.lit("none")).alias("month")
+    status = F.when(F.col("origin").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("status")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
-        days = [r.day for r in batch.select("day").distinct().collect()]
-        stored = (_read(batch.sparkSession, f"{out_dir}/rows", ROW_SCHEMA)
-                  .where((F.col("batch") < batch_id) & (F.col("status") == "kept") & F.col("day").isin(days)))
-        same = [batch[c].eqNullSafe(stored[c]) for c in [*OFFENCE_COLUMNS, "status", "day"]]
-        new = batch.join(stored, same, "left_anti")
-        new.hint("rebalance", "status", "day").write.mode("overwrite").partitionBy("status", "day").parquet(
-            f"{out_dir}/rows/batch={batch_id}")
-        written = (_read(batch.sparkSession, f"{out_dir}/rows", ROW_SCHEMA)
-                   .where((F.col("batch") == batch_id) & (F.col("status") == "kept")).withColumn("late", is_late(lag_days)))
+        spark, rows = batch.sparkSession, f"{out_dir}/rows"
+        day = F.to_date("cargado")
+        spans = batch.groupBy(month).agg(F.min(day).alias("first"), F.max(day).alias("last")).collect()
+        months = f"status=kept/month={{{','.join(s.month for s in spans)}}}"
+        stored = _read(spark, rows, ROW_SCHEMA, months).where((F.col("batch") < batch_id) & _loaded_in(spans))
+        # one grouping drops both the repeats within the batch and those of stored rows
+        both = batch.withColumn("new", F.lit(True)).union(stored.select(*OFFENCE_COLUMNS, "origin", F.lit(False)))
+        new = both.groupBy(*OFFENCE_COLUMNS, "origin").agg(F.min("new").alias("new")).where("new")
+        (new.select(*OFFENCE_COLUMNS, invalid_reason().alias("reason"), "origin", status, month, F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status", "month", "batch").parquet(rows))
+        written = _read(spark, rows, ROW_SCHEMA, f"{months}/batch={batch_id}").withColumn("late", is_late(lag_days))
         written.where("late").select(*OFFENCE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
         (written.groupBy("fecha", "gravedad").agg(F.count_if(~F.col("late")).alias("offences"), F.count_if("late").alias("late"))
          .write.mode("overwrite").parquet(f"{out_dir}/deltas/batch={batch_id}"))
-        batch.unpersist()
 
     query = (staged.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
              .foreachBatch(process).start())
@@ -94,14 +96,24 @@ def ingest_offences(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
 
 _OFFENCE_DDL = "patente string, fecha date, gravedad string, cargado timestamp"
-ROW_SCHEMA = f"{_OFFENCE_DDL}, reason string, origin string, batch bigint, status string, day string"
+ROW_SCHEMA = f"{_OFFENCE_DDL}, reason string, origin string, status string, month string, batch bigint"
 DELTA_SCHEMA = "fecha date, gravedad string, offences bigint, late bigint, batch bigint"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table of batch folders; no rows while there is none yet."""
+def _loaded_in(spans: list[Row]) -> Column:
+    """True for rows loaded from the ``first`` to the ``last`` day of a span, or without a load time."""
+    loaded = F.col("cargado")
+    within = loaded.isNull()
+    for span in spans:
+        if span.first is not None:
+            within |= (loaded >= F.lit(span.first)) & (loaded < F.lit(span.last + timedelta(days=1)))
+    return within
+
+
+def _read(spark: SparkSession, path: str, schema: str, folders: str = "") -> DataFrame:
+    """A table of batch folders, or those of its ``folders`` that fit a pattern; no rows while there is none yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,6 +1,6 @@
 """Offence stream: quarantine, de-duplication across files, restart without loss or repeats."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tablesmith.session import work_dir
 from tablesmith.streaming.offences import (OFFENCE_SCHEMA, ingest_offences, kept_offences, late_offences,
@@ -77,3 +77,21 @@ def test_rows_that_arrive_out_of_load_order_are_kept(spark):
     assert sorted(r.fecha.day for r in kept_offences(spark, ingested).collect()) == [1, 5, 10]
     assert [r.reason for r in quarantined_offences(spark, ingested).collect()] == ["patente_null"]
     assert {r.fecha.day: r.offences for r in offence_counts(spark, ingested).collect()} == {1: 1, 5: 1, 10: 1}
+
+
+def test_rows_are_stored_by_load_month_and_repeats_found_there(spark):
+    base = work_dir(spark, "stream-months")
+    landing, ingested, ckpt = (f"{base}/{n}" for n in ("landing", "ingested", "ckpt"))
+    first = datetime(2026, 1, 1)
+    rows = [("ABC123", date(2026, 1, 1), "GRAVE", first + timedelta(days=n)) for n in range(59)]   # January and February
+    rows += [("ABC123", date(2026, 1, 1), "GRAVE", None)]
+    later = ("ABC123", date(2026, 1, 1), "GRAVE", datetime(2026, 2, 28, 23, 59, 59, 999999))
+    files = []
+    for landed in ([], rows, [*rows[::20], rows[58], rows[59], later], rows):
+        _land(spark, landing, landed)
+        ingest_offences(spark, landing, ingested, ckpt)
+        files.append(len(kept_offences(spark, ingested).inputFiles()))
+    assert files == [0, 3, 4, 4]   # one for each month of a batch, one for the row without a load time
+    assert kept_offences(spark, ingested).count() == 61
+    # without a load time a row is neither in time nor late
+    assert [(r.offences + r.late) for r in offence_counts(spark, ingested).collect()] == [60]
